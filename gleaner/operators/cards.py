@@ -35,17 +35,28 @@ PAGE_CARD_SCHEMA = StructType(
     + CARD_SCHEMA.fields)
 
 
+def task_partitions(spark) -> int:
+    """Partitions for a Python-heavy stage: the session's shuffle partitions, and at
+    least one per core so that parsing is never left to a few tasks."""
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(shuffle, spark.sparkContext.defaultParallelism)
+
+
 def chosen_fetches(search_pages: DataFrame) -> DataFrame:
     """One fetch per ``(crawl_id, page_start)``: non-null html, latest ``fetched_at``,
     ties broken by the smallest html.
 
-    The row-number filter is planned as a per-partition group limit before the
-    shuffle, so repeated fetches of a page are mostly dropped map-side.
+    The pages are hash-partitioned by page once, into a fixed number of
+    partitions so that the parsing that follows stays spread over all cores; the
+    window reuses that partitioning, and its row-number filter runs as a group
+    limit inside each partition.
     """
     order = Window.partitionBy("crawl_id", "page_start").orderBy(
         F.col("fetched_at").desc(), F.col("html").asc())
+    n = task_partitions(search_pages.sparkSession)
     return (search_pages
             .filter(F.col("html").isNotNull())
+            .repartition(n, "crawl_id", "page_start")
             .withColumn("_rn", F.row_number().over(order))
             .filter(F.col("_rn") == 1)
             .drop("_rn"))

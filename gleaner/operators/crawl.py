@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gleaner.functions import records as R
-from gleaner.operators.cards import chosen_fetches, has_cards_container, page_cards
+from gleaner.operators.cards import (chosen_fetches, has_cards_container, page_cards,
+                                     task_partitions)
+from gleaner.sources.workspace import checkpoint_frame
 
 PAGE_KEY = ["crawl_id", "page_start"]
 LISTING_OUT = ["crawl_id", "page_start", "card_pos", "JobTitle", "Company", "Location", "Url",
@@ -39,8 +41,14 @@ def archive_listings(search_pages: DataFrame, origin: str = R.SITE_ORIGIN) -> Da
     Columns are those of :func:`crawl_extract_listings` plus ``search_id`` and
     ``fetched_at`` of the page's chosen fetch. The fields of a fingerprint come
     from its last card on the page and ``card_pos`` from its first.
+
+    Parsing is the costly step and its output is far smaller than the pages, so
+    the parsed cards are checkpointed at once: every report that reads the
+    listings several times parses each page only once, and a lost executor's
+    cards are read back rather than parsed again.
     """
-    cards = page_cards(chosen_fetches(search_pages))
+    spark = search_pages.sparkSession
+    cards = checkpoint_frame(spark, page_cards(chosen_fetches(search_pages)))
     good = cards.filter(F.col("error").isNull())
     title = R.strip_title_badge(F.col("raw_title"))
     url = R.absolute_link(F.col("href"), origin)
@@ -117,8 +125,12 @@ def broken_search_pages(search_pages: DataFrame) -> DataFrame:
     Only fetches with html and a 200 status are parsed, and only to look for the
     card list.
     """
-    fetches = search_pages.select("crawl_id", "page_start", "fetched_at", "http_status",
-                                  "html").dropDuplicates()
+    n = task_partitions(search_pages.sparkSession)
+    # Partitioning by page spreads the parsing over all cores and also serves the
+    # de-duplication of stored rows, which needs no shuffle of its own.
+    fetches = (search_pages.select("crawl_id", "page_start", "fetched_at", "http_status", "html")
+               .repartition(n, "crawl_id", "page_start")
+               .dropDuplicates())
     reason = (F.when(F.col("html").isNull(), F.lit("no_response"))
               .when(F.col("http_status").isNull() | (F.col("http_status") != 200),
                     F.lit("status"))
