@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from gleaner.functions import records as R
 from gleaner.operators.cards import (chosen_fetches, has_cards_container, page_cards,
                                      task_partitions)
+from gleaner.operators.ordered import with_previous
 from gleaner.sources.workspace import checkpoint_frame
 
 PAGE_KEY = ["crawl_id", "page_start"]
@@ -208,16 +209,16 @@ def listing_sightings(search_pages: DataFrame) -> DataFrame:
 def crawl_overlap(search_pages: DataFrame) -> DataFrame:
     """Per crawl with a previous crawl of its search: shared listings and Jaccard index.
 
-    The previous crawl comes from a window over crawl metadata (one row per
-    crawl); the set intersection is an equi-join on ``(crawl, fingerprint)``,
-    whose keys are unique on both sides.
+    The previous crawl is found on crawl metadata (one row per crawl), ordered
+    day by day within each search; the set intersection is an equi-join on
+    ``(crawl, fingerprint)``, whose keys are unique on both sides.
     """
     good = archive_listings(search_pages).filter(F.col("error").isNull())
     crawl_fps = good.select("crawl_id", "FingerPrint").distinct()
     sizes = crawl_fps.groupBy("crawl_id").agg(F.count(F.lit(1)).alias("_size"))
     starts = _crawl_starts(search_pages)
-    order = Window.partitionBy("search_id").orderBy("started_at", "crawl_id")
-    pairs = (starts.withColumn("prev_crawl_id", F.lag("crawl_id").over(order))
+    pairs = (with_previous(starts, ["search_id"], ["started_at", "crawl_id"],
+                           R.utc_day(F.col("started_at")), ["crawl_id"])
              .filter(F.col("prev_crawl_id").isNotNull())
              .select("crawl_id", "prev_crawl_id"))
     prev_fps = crawl_fps.select(F.col("crawl_id").alias("prev_crawl_id"), "FingerPrint")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from gleaner.functions import html as H
 from gleaner.functions import records as R
 from gleaner.operators.merge import latest_updates, merge_update_postings
+from gleaner.operators.ordered import with_previous
 from gleaner.session import ship_package
 
 OK_STATUS = 200
@@ -135,18 +136,16 @@ def failed_requests(requests: DataFrame, posting_pages: DataFrame) -> DataFrame:
 def posting_changes(posting_pages: DataFrame) -> DataFrame:
     """Successful fetches whose html differs from the previous successful fetch of the URL.
 
-    Pages are hashed where they are read, so the window that orders a URL's
-    fetches moves only narrow rows.
+    Pages are hashed where they are read, so only narrow rows are ordered; a
+    URL's fetches are ordered day by day, so a URL fetched very often is not
+    sorted in one task.
     """
     ok = (posting_pages
           .filter((F.col("http_status") == OK_STATUS) & F.col("html").isNotNull())
           .select("url", "fetch_id", "fetched_at",
                   R.posting_fingerprint(F.col("html")).alias("content_hash")))
-    order = Window.partitionBy("url").orderBy("fetched_at", "fetch_id")
-    with_prev = ok.select(
-        "url", "fetch_id", "fetched_at", "content_hash",
-        F.lag("fetch_id").over(order).alias("prev_fetch_id"),
-        F.lag("content_hash").over(order).alias("prev_content_hash"))
+    with_prev = with_previous(ok, ["url"], ["fetched_at", "fetch_id"],
+                              R.utc_day(F.col("fetched_at")), ["fetch_id", "content_hash"])
     return (with_prev.filter(F.col("prev_fetch_id").isNotNull()
                              & (F.col("content_hash") != F.col("prev_content_hash")))
             .select("url", "fetch_id", "fetched_at", "prev_fetch_id", "content_hash",

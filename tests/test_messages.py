@@ -59,3 +59,20 @@ def test_top_companies_are_the_most_frequent(spark, sf001):
     kth = sorted(counts.values(), reverse=True)[19]
     for r in got:
         assert counts[r["Company"]] == r["est_messages"] and r["est_messages"] >= kth
+
+
+def test_previous_row_across_buckets(spark):
+    from gleaner.operators.ordered import with_previous
+    import random
+    rng = random.Random(3)
+    data = [(f"k{rng.randrange(3)}", t, rng.randrange(1000)) for t in rng.sample(range(500), 200)]
+    df = spark.createDataFrame(data, "k string, t int, v int")
+    for width in (1, 7, 1000):
+        got = {(r["k"], r["t"]): r["prev_v"] for r in
+               with_previous(df, ["k"], ["t"], (F.col("t") / width).cast("int"), ["v"]).collect()}
+        expected = {}
+        for key in {d[0] for d in data}:
+            rows = sorted((t, v) for k, t, v in data if k == key)
+            for i, (t, v) in enumerate(rows):
+                expected[(key, t)] = rows[i - 1][1] if i else None
+        assert got == expected
