@@ -104,6 +104,22 @@ class JobsTable:
         return best.select("FingerPrint", F.col("_v.Posting").alias("Posting"),
                            F.col("_v.PostingFingerPrint").alias("PostingFingerPrint"))
 
+    def keys_with_posting(self, keys: DataFrame | None = None) -> DataFrame:
+        """Keys whose current posting is non-null, optionally only among ``keys``.
+
+        Only narrow columns are aggregated: the posting itself is reduced to a flag
+        before the shuffle, and the versions are first cut down to ``keys``.
+        """
+        versions = self.postings()
+        if keys is not None:
+            versions = versions.join(keys.select("FingerPrint").distinct(), "FingerPrint",
+                                     "left_semi")
+        current = (versions.groupBy("FingerPrint")
+                   .agg(F.max(F.struct("rank_offset", "rank_partition",
+                                       F.col("Posting").isNotNull().alias("has_posting")))
+                        .alias("_v")))
+        return current.filter(F.col("_v.has_posting")).select("FingerPrint")
+
     def read(self) -> DataFrame:
         """The jobs table: every listing with its current posting, or nulls."""
         return (self.listings().join(self.current_postings(), "FingerPrint", "left")

@@ -88,8 +88,7 @@ def ingest_stream(spark: SparkSession, messages: DataFrame, table: JobsTable, ch
 
 def pending_of(listings: DataFrame, table: JobsTable) -> DataFrame:
     """The listings of a batch that have no posting in the table now, as requests."""
-    with_posting = (table.current_postings().filter(F.col("Posting").isNotNull())
-                    .select("FingerPrint"))
+    with_posting = table.keys_with_posting(listings)
     return (listings.join(with_posting, "FingerPrint", "left_anti")
             .select(F.col("FingerPrint").alias("key"), F.col("Url").alias("value")))
 

@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 from pyspark.sql import functions as F
 
 from compare import diff
-from gleaner.operators import crawl, jobs as J, merge, postings
+from gleaner.operators import crawl, merge, postings
 from gleaner.plans import ingest, table
 from gleaner.sources.tables import read_table
 
