@@ -126,6 +126,15 @@ def enrich_jobs(jobs: DataFrame, requests: DataFrame, posting_pages: DataFrame)
     return merge_update_postings(jobs, normalized_updates(requests, posting_pages))
 
 
+def normalize_posting_pages(posting_pages: DataFrame) -> DataFrame:
+    """Every successful stored fetch with its normalized posting and the posting's hash:
+    ``fetch_id, url, fetched_at, Posting, PostingFingerPrint``."""
+    ok = posting_pages.filter((F.col("http_status") == OK_STATUS) & F.col("html").isNotNull())
+    normalized = ok.select("fetch_id", "url", "fetched_at",
+                           normalize_html(F.col("html")).alias("Posting"))
+    return normalized.withColumn("PostingFingerPrint", R.posting_fingerprint(F.col("Posting")))
+
+
 def failed_requests(requests: DataFrame, posting_pages: DataFrame) -> DataFrame:
     """Requests whose URL has no usable page: ``key, url, partition, offset, error``."""
     return (request_pages(requests, posting_pages)

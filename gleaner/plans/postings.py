@@ -38,6 +38,12 @@ def enrich_postings_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(os.path.join(work, "jobs"))
 
 
+def normalize_posting_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The normalized posting and its hash for every successful stored posting page."""
+    (pages,) = _inputs(spark, data_dir, "posting_pages")
+    return postings.normalize_posting_pages(pages)
+
+
 def posting_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Successful fetches whose content changed since the previous one of the URL."""
     (pages,) = _inputs(spark, data_dir, "posting_pages")

@@ -52,3 +52,17 @@ def test_company_name_variants(spark, odd):
     expected = {(k, len(v), sum(v)) for k, v in groups.items() if len(v) > 1}
     got = {tuple(r) for r in table.company_name_variants(spark, odd).collect()}
     assert got == expected
+
+
+def test_normalized_pages_match_the_page_helper(spark, odd):
+    import hashlib
+
+    from gleaner.functions import html as H
+    from gleaner.plans import postings as P
+    pages = {r["fetch_id"]: r["html"] for r in read_table(spark, odd, "posting_pages")
+             .filter("http_status = 200 AND html IS NOT NULL").collect()}
+    got = P.normalize_posting_pages(spark, odd).collect()
+    assert len(got) == len(pages)
+    for r in got:
+        assert r["Posting"] == H.normalize_html(pages[r["fetch_id"]])
+        assert r["PostingFingerPrint"] == hashlib.sha256(r["Posting"].encode()).hexdigest()
