@@ -94,7 +94,8 @@ def pending_of(listings: DataFrame, table: JobsTable) -> DataFrame:
 
 
 def dispatch_stream(spark: SparkSession, table: JobsTable, requests_path: str, checkpoint: str,
-                    topic: str = POSTING_REQUEST_TOPIC, partitions: int = 1) -> RunReport:
+                    topic: str = POSTING_REQUEST_TOPIC, partitions: int = 1,
+                    fmt: str = "parquet", **options) -> RunReport:
     """Stream the table's listings and publish one posting request per pending job.
 
     The listings dataset is append-only, so each listing is streamed exactly
@@ -103,7 +104,8 @@ def dispatch_stream(spark: SparkSession, table: JobsTable, requests_path: str, c
     listings = spark.readStream.schema(table.listings().schema).parquet(table.listings_path)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        append_to_topic(spark, pending_of(batch, table), requests_path, topic, partitions)
+        append_to_topic(spark, pending_of(batch, table), requests_path, topic, partitions,
+                        fmt, **options)
     return drain(_start(listings, handle, checkpoint))
 
 
