@@ -102,6 +102,11 @@ def _has_container(html: pd.Series) -> pd.Series:
 
 
 def has_cards_container(html: Column) -> Column:
-    """Whether a page holds the card list (null for a null page)."""
+    """Whether a page holds the card list (null for a null page).
+
+    Parsing is costly, so the function is marked non-deterministic: that keeps
+    the optimizer from copying a filter on it below a shuffle, which would parse
+    every page twice and the first time before the work is spread out.
+    """
     ship_package()
-    return F.pandas_udf(_has_container, "boolean")(html)
+    return F.pandas_udf(_has_container, "boolean").asNondeterministic()(html)
