@@ -206,6 +206,39 @@ def listing_sightings(search_pages: DataFrame) -> DataFrame:
                     F.col("_first.crawl_id").alias("first_crawl_id")))
 
 
+def _previous_crawls(search_pages: DataFrame) -> DataFrame:
+    """``(crawl_id, prev_crawl_id)`` for each crawl with an earlier crawl of its search,
+    crawls ordered by start time, then id, day by day within each search."""
+    starts = _crawl_starts(search_pages)
+    return (with_previous(starts, ["search_id"], ["started_at", "crawl_id"],
+                          R.utc_day(F.col("started_at")), ["crawl_id"])
+            .filter(F.col("prev_crawl_id").isNotNull())
+            .select("crawl_id", "prev_crawl_id"))
+
+
+def crawl_listing_changes(search_pages: DataFrame) -> DataFrame:
+    """Listings that appeared or disappeared between consecutive crawls of a search.
+
+    One row per crawl with a previous crawl of its search and per fingerprint in
+    exactly one of the two crawls' listing sets: ``change`` is ``added`` when only
+    the later crawl shows it and ``dropped`` when only the earlier one did (the
+    posting was likely filled or expired). Both sides are keyed by
+    ``(crawl pair, fingerprint)``, so the set differences are anti-joins on
+    unique keys.
+    """
+    good = archive_listings(search_pages).filter(F.col("error").isNull())
+    crawl_fps = good.select("crawl_id", "FingerPrint").distinct()
+    pairs = _previous_crawls(search_pages)
+    later = pairs.join(crawl_fps, "crawl_id")
+    earlier = pairs.join(crawl_fps.withColumnRenamed("crawl_id", "prev_crawl_id"),
+                         "prev_crawl_id")
+    key = ["crawl_id", "prev_crawl_id", "FingerPrint"]
+    added = later.join(earlier, key, "left_anti").select(*key, F.lit("added").alias("change"))
+    dropped = earlier.join(later, key, "left_anti").select(*key,
+                                                           F.lit("dropped").alias("change"))
+    return added.unionByName(dropped)
+
+
 def crawl_overlap(search_pages: DataFrame) -> DataFrame:
     """Per crawl with a previous crawl of its search: shared listings and Jaccard index.
 
@@ -216,11 +249,7 @@ def crawl_overlap(search_pages: DataFrame) -> DataFrame:
     good = archive_listings(search_pages).filter(F.col("error").isNull())
     crawl_fps = good.select("crawl_id", "FingerPrint").distinct()
     sizes = crawl_fps.groupBy("crawl_id").agg(F.count(F.lit(1)).alias("_size"))
-    starts = _crawl_starts(search_pages)
-    pairs = (with_previous(starts, ["search_id"], ["started_at", "crawl_id"],
-                           R.utc_day(F.col("started_at")), ["crawl_id"])
-             .filter(F.col("prev_crawl_id").isNotNull())
-             .select("crawl_id", "prev_crawl_id"))
+    pairs = _previous_crawls(search_pages)
     prev_fps = crawl_fps.select(F.col("crawl_id").alias("prev_crawl_id"), "FingerPrint")
     shared = (pairs.join(crawl_fps, "crawl_id")
               .join(prev_fps, ["prev_crawl_id", "FingerPrint"])

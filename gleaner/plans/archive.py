@@ -69,6 +69,11 @@ def crawl_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawl.crawl_overlap(_pages(spark, data_dir))
 
 
+def crawl_listing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings added and dropped between consecutive crawls of each search."""
+    return crawl.crawl_listing_changes(_pages(spark, data_dir))
+
+
 def sponsored_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listings shown on at least half the readable pages of a crawl."""
     return crawl.sponsored_listings(_pages(spark, data_dir))

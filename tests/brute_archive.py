@@ -220,3 +220,15 @@ def export_lines(pages):
                                                    "FingerPrint"]) + '"'
             out.append((c, p, i, value))
     return out
+
+
+def listing_changes(pages):
+    fps = defaultdict(set)
+    for r in listings(pages):
+        if r["error"] is None:
+            fps[r["crawl_id"]].add(r["FingerPrint"])
+    out = []
+    for c, prev, _, _ in overlap(pages):
+        out += [(c, prev, fp, "added") for fp in fps[c] - fps[prev]]
+        out += [(c, prev, fp, "dropped") for fp in fps[prev] - fps[c]]
+    return out

@@ -54,6 +54,11 @@ def test_crawl_overlap(spark, data):
     assert_same(B.overlap(pages), archive.crawl_overlap(spark, data_dir))
 
 
+def test_crawl_listing_changes(spark, data):
+    data_dir, pages = data
+    assert_same(B.listing_changes(pages), archive.crawl_listing_changes(spark, data_dir))
+
+
 def test_sponsored_listings(spark, data):
     data_dir, pages = data
     assert_same(B.sponsored(pages), archive.sponsored_listings(spark, data_dir))

@@ -1,4 +1,7 @@
-"""The HTML tree walk: card extraction rules and page normalization."""
+"""The HTML tree walk: card extraction rules and page normalization.
+
+The pages, companies and links below are made up for the tests.
+"""
 
 from gleaner.functions import html as H
 
