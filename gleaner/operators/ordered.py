@@ -39,3 +39,35 @@ def with_previous(df: DataFrame, keys: list[str], order: list[str], bucket: Colu
         *[F.when(F.col("_pos") == 1, F.col(f"_carry._p_{c}")).otherwise(F.col(f"_in_{c}"))
           .alias(f"{prefix}{c}") for c in payload])
     return out
+
+
+def with_next_match(df: DataFrame, keys: list[str], order: list[str], bucket: Column,
+                    is_match: Column, payload: list[str], prefix: str = "next_") -> DataFrame:
+    """``df`` with, for each row, the ``payload`` of the first later row of its key for
+    which ``is_match`` holds (a forward as-of lookup).
+
+    "Later" follows ``order``, which must be unique within a key; ``bucket`` must
+    not decrease along it. Rows of two kinds (say requests and fetches) can be
+    put in one frame, with the kind in ``order`` deciding which comes first at
+    equal times. No pairs of rows are formed: a window finds the match within
+    each ``(key, bucket)``, and a per-bucket summary finds it in later buckets.
+    """
+    parts = df.withColumn("_bucket", bucket).withColumn("_match", is_match)
+    fields = [F.col(c).alias(f"_o{i}") for i, c in enumerate(order)] + [
+        F.col(c).alias(f"_p_{c}") for c in payload]
+    candidate = F.when(F.col("_match"), F.struct(*fields))
+    following = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(
+        1, Window.unboundedFollowing)
+    within = parts.withColumn("_within", F.first(candidate, ignorenulls=True).over(following))
+    # One summary row per key and bucket, null where the bucket holds no match.
+    first_per_bucket = (parts.groupBy(*keys, "_bucket")
+                        .agg(F.min(candidate).alias("_first")))
+    later = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(
+        1, Window.unboundedFollowing)
+    carry = first_per_bucket.select(*keys, "_bucket",
+                                    F.first("_first", ignorenulls=True).over(later)
+                                    .alias("_carry"))
+    joined = within.join(carry, [*keys, "_bucket"], "left")
+    best = F.coalesce(F.col("_within"), F.col("_carry"))
+    return joined.select(*df.columns, *[best.getField(f"_p_{c}").alias(f"{prefix}{c}")
+                                        for c in payload])

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from gleaner.functions import html as H
 from gleaner.functions import records as R
 from gleaner.operators.merge import latest_updates, merge_update_postings
-from gleaner.operators.ordered import with_previous
+from gleaner.operators.ordered import with_next_match, with_previous
 from gleaner.session import ship_package
 
 OK_STATUS = 200
@@ -161,6 +161,39 @@ def posting_changes(posting_pages: DataFrame) -> DataFrame:
                     "prev_content_hash"))
 
 
+def posting_request_latency(requests: DataFrame, posting_pages: DataFrame) -> DataFrame:
+    """Per request message, the first successful fetch of its URL at or after the request.
+
+    Columns: ``topic, partition, offset, key, url, requested_at, fetch_id, fetched_at,
+    latency_us`` (the last three null while no such fetch exists). Requests and
+    fetches are merged into one time line per URL and each request looks forward
+    for the next successful fetch, day by day, so no request is paired with every
+    fetch of its URL.
+    """
+    reqs = decoded_requests(requests).select(
+        "url", F.col("timestamp").alias("_time"), F.lit(0).alias("_kind"),
+        F.col("partition").cast("bigint").alias("_s1"), F.col("offset").alias("_s2"),
+        "topic", "partition", "offset", "key", F.lit(None).cast("bigint").alias("fetch_id"))
+    fetches = (posting_pages
+               .filter((F.col("http_status") == OK_STATUS) & F.col("html").isNotNull())
+               .select("url", F.col("fetched_at").alias("_time"), F.lit(1).alias("_kind"),
+                       F.lit(0).cast("bigint").alias("_s1"), F.col("fetch_id").alias("_s2"),
+                       F.lit(None).cast("string").alias("topic"),
+                       F.lit(None).cast("int").alias("partition"),
+                       F.lit(None).cast("bigint").alias("offset"),
+                       F.lit(None).cast("string").alias("key"), "fetch_id"))
+    events = reqs.unionByName(fetches)
+    matched = with_next_match(events, ["url"], ["_time", "_kind", "_s1", "_s2"],
+                              R.utc_day(F.col("_time")), F.col("_kind") == 1,
+                              ["fetch_id", "_time"])
+    return (matched.filter(F.col("_kind") == 0)
+            .select("topic", "partition", "offset", "key", "url",
+                    F.col("_time").alias("requested_at"),
+                    F.col("next_fetch_id").alias("fetch_id"),
+                    F.col("next__time").alias("fetched_at"),
+                    (F.unix_micros("next__time") - F.unix_micros("_time")).alias("latency_us")))
+
+
 def posting_fetch_outcomes(posting_pages: DataFrame) -> DataFrame:
     """Per UTC day and outcome: fetches and distinct URLs."""
     outcome = F.when(F.col("html").isNull(), F.lit("no_response")).otherwise(

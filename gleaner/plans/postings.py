@@ -50,6 +50,12 @@ def posting_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return postings.posting_changes(pages)
 
 
+def posting_request_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each posting request waited for a successful fetch of its URL."""
+    requests, pages = _inputs(spark, data_dir, "posting_requests", "posting_pages")
+    return postings.posting_request_latency(requests, pages)
+
+
 def posting_fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetches and distinct URLs per day and outcome."""
     (pages,) = _inputs(spark, data_dir, "posting_pages")

@@ -66,3 +66,22 @@ def test_normalized_pages_match_the_page_helper(spark, odd):
     for r in got:
         assert r["Posting"] == H.normalize_html(pages[r["fetch_id"]])
         assert r["PostingFingerPrint"] == hashlib.sha256(r["Posting"].encode()).hexdigest()
+
+
+def test_posting_request_latency_against_a_scan(spark, odd):
+    from gleaner.plans import postings as P
+    requests = read_table(spark, odd, "posting_requests").collect()
+    fetches = [r for r in read_table(spark, odd, "posting_pages").collect()
+               if r["http_status"] == 200 and r["html"] is not None]
+    by_url = defaultdict(list)
+    for f in fetches:
+        by_url[f["url"]].append((f["fetched_at"], f["fetch_id"]))
+    expected = set()
+    for r in requests:
+        url = bytes(r["value"]).decode("utf-8")
+        later = sorted(x for x in by_url.get(url, []) if x[0] >= r["timestamp"])
+        first = later[0] if later else (None, None)
+        expected.add((r["partition"], r["offset"], first[1], first[0]))
+    got = {(r["partition"], r["offset"], r["fetch_id"], r["fetched_at"])
+           for r in P.posting_request_latency(spark, odd).collect()}
+    assert got == expected

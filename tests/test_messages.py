@@ -76,3 +76,21 @@ def test_previous_row_across_buckets(spark):
             for i, (t, v) in enumerate(rows):
                 expected[(key, t)] = rows[i - 1][1] if i else None
         assert got == expected
+
+
+def test_next_match_across_buckets(spark):
+    from gleaner.operators.ordered import with_next_match
+    import random
+    rng = random.Random(5)
+    data = [(f"k{rng.randrange(3)}", t, rng.random() < 0.3, rng.randrange(1000))
+            for t in rng.sample(range(400), 150)]
+    df = spark.createDataFrame(data, "k string, t int, m boolean, v int")
+    for width in (1, 9, 1000):
+        out = with_next_match(df, ["k"], ["t"], (F.col("t") / width).cast("int"), F.col("m"),
+                              ["v", "t"]).collect()
+        got = {(r["k"], r["t"]): (r["next_v"], r["next_t"]) for r in out}
+        expected = {}
+        for k, t, _, _ in data:
+            later = sorted((tt, v) for kk, tt, m, v in data if kk == k and tt > t and m)
+            expected[(k, t)] = (later[0][1], later[0][0]) if later else (None, None)
+        assert got == expected
