@@ -110,7 +110,8 @@ def publish_listing_files_from(spark: SparkSession, folder: str, topic_path: str
     """Publish every line of the ``*.csv`` files in ``folder`` as an unkeyed message."""
     lines = scan_listing_files(spark, folder)
     append_to_topic(spark, lines.select(F.lit(None).cast("binary").alias("key"),
-                                        F.col("value")), topic_path, topic, partitions)
+                                        F.col("value")), topic_path, topic, partitions,
+                    keyed=False)
     return read_topic(spark, topic_path)
 
 

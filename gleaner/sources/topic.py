@@ -58,35 +58,32 @@ def next_offsets(spark: SparkSession, path: str) -> dict[int, int]:
 
 
 def append_to_topic(spark: SparkSession, messages: DataFrame, path: str, topic: str,
-                    partitions: int = 1, fmt: str = "parquet", **options) -> None:
+                    partitions: int = 1, keyed: bool = True, fmt: str = "parquet",
+                    **options) -> None:
     """Publish ``(key, value)`` rows (binary or string) as messages on ``topic``.
 
-    Keyed messages go to the partition their key hashes to, unkeyed ones are
-    spread round-robin. Each Spark task writes one topic partition and numbers
-    its messages from that partition's next free offset upward, so offsets rise
-    within a partition, possibly with gaps. Delivery is at least once: a retried
-    write may publish a batch again.
+    With ``keyed``, a message goes to the partition its key hashes to (so one
+    key's messages stay in order); otherwise messages are spread round-robin.
+    Each Spark task writes one topic partition and numbers its messages from
+    that partition's next free offset upward, so offsets rise within a
+    partition, possibly with gaps. Delivery is at least once: a retried write
+    may publish a batch again.
     """
     msgs = messages.select(F.col("key").cast("binary").alias("key"),
                            F.col("value").cast("binary").alias("value"))
     if fmt == "kafka":
         (msgs.write.format("kafka").option("topic", topic).options(**options).save())
         return
-    base = next_offsets(spark, path)
-    keyed = msgs.filter(F.col("key").isNotNull()).repartition(partitions, "key")
-    unkeyed = msgs.filter(F.col("key").isNull()).repartition(partitions)
-    for part in (keyed, unkeyed):
-        start = F.lit(0).cast("bigint")
-        for p, nxt in base.items():
-            start = F.when(F.spark_partition_id() == p, F.lit(nxt)).otherwise(start)
-        numbered = part.select(
-            F.lit(topic).alias("topic"),
-            F.spark_partition_id().alias("partition"),
-            (start + (F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_BITS))))
-            .alias("offset"),
-            F.current_timestamp().alias("timestamp"),
-            F.lit(0).alias("timestampType"),
-            "key", "value")
-        numbered.write.mode("append").parquet(path)
-        # The unkeyed rows start after what the keyed rows just took.
-        base = next_offsets(spark, path) if files.exists(spark, path) else base
+    base = next_offsets(spark, path) if files.exists(spark, path) else {}
+    spread = msgs.repartition(partitions, "key") if keyed else msgs.repartition(partitions)
+    start = F.lit(0).cast("bigint")
+    for p, nxt in base.items():
+        start = F.when(F.spark_partition_id() == p, F.lit(nxt)).otherwise(start)
+    numbered = spread.select(
+        F.lit(topic).alias("topic"),
+        F.spark_partition_id().alias("partition"),
+        (start + F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_BITS))).alias("offset"),
+        F.current_timestamp().alias("timestamp"),
+        F.lit(0).alias("timestampType"),
+        "key", "value")
+    numbered.write.mode("append").parquet(path)

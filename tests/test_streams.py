@@ -128,9 +128,11 @@ def test_topic_append_numbers_offsets(spark):
     path = fresh("topic")
     df = spark.createDataFrame([(None, "a"), (None, "b"), ("k", "c")], "key string, value string")
     append_to_topic(spark, df, path, "t", partitions=2)
-    append_to_topic(spark, df, path, "t", partitions=2)
+    append_to_topic(spark, df, path, "t", partitions=2, keyed=False)
     msgs = read_topic(spark, path)
     assert msgs.count() == 6
+    ends = msgs.groupBy("partition").agg(F.min("offset"), F.max("offset"), F.count("*")).collect()
+    assert all(r[0] in (0, 1) for r in ends)
     assert msgs.groupBy("partition", "offset").count().filter("count > 1").count() == 0
     assert msgs.filter(F.col("key").isNull()).count() == 4
 
