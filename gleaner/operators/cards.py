@@ -10,8 +10,8 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, StructType,
-                               TimestampType)
+from pyspark.sql.types import (BooleanType, IntegerType, LongType, StringType, StructField,
+                               StructType, TimestampType)
 
 from gleaner.functions import html as H
 from gleaner.session import ship_package
@@ -29,10 +29,12 @@ CARD_SCHEMA = StructType([
 
 CARD_COLUMNS = [f.name for f in CARD_SCHEMA.fields]
 
-# Card rows with the page's search and fetch time carried next to them.
+# Card rows with the page's search and fetch time carried next to them, plus one
+# row per parsed page (``is_page``) so that later steps know which pages had
+# html without reading it again.
 PAGE_CARD_SCHEMA = StructType(
     [StructField("search_id", LongType(), True), StructField("fetched_at", TimestampType(), True)]
-    + CARD_SCHEMA.fields)
+    + CARD_SCHEMA.fields + [StructField("is_page", BooleanType(), False)])
 
 
 def task_partitions(spark) -> int:
@@ -71,17 +73,19 @@ def _cards_of_batches(batches):
                 pdf["html"]):
             page = (search_id, fetched_at, crawl_id, page_start)
             error, cards = H.extract_cards(html)
+            rows.append(page + (None, None, None, None, None, None, True))
             if error is not None:
-                rows.append(page + (None, None, None, None, None, error))
+                rows.append(page + (None, None, None, None, None, error, False))
             for card in cards:
-                rows.append(page + card)
+                rows.append(page + card + (False,))
         out = pd.DataFrame(rows, columns=columns)
         out["card_pos"] = out["card_pos"].astype("Int32")
         yield out
 
 
 def page_cards(pages: DataFrame) -> DataFrame:
-    """Cards of each page in ``pages``, with the page's crawl, search and fetch time."""
+    """Cards of each page in ``pages``, with the page's crawl, search and fetch time, and
+    one row with ``is_page`` set for each page."""
     ship_package(pages.sparkSession)
     return (pages.select("search_id", "fetched_at", "crawl_id", "page_start", "html")
             .mapInPandas(_cards_of_batches, PAGE_CARD_SCHEMA))
@@ -94,7 +98,7 @@ def extract_job_cards(pages: DataFrame) -> DataFrame:
     columns; a card missing a part gives an ``incomplete_card`` row at its
     position. Text keeps its case and white space, entities decoded.
     """
-    return page_cards(pages).select(*CARD_COLUMNS)
+    return page_cards(pages).filter(~F.col("is_page")).select(*CARD_COLUMNS)
 
 
 def _has_container(html: pd.Series) -> pd.Series:

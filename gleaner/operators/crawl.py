@@ -37,11 +37,19 @@ def search_page_urls(searches: DataFrame) -> DataFrame:
 
 
 def archive_listings(search_pages: DataFrame, origin: str = R.SITE_ORIGIN) -> DataFrame:
-    """Fingerprinted listings of the archive, one per fingerprint per page, plus error rows.
+    """Fingerprinted listings of the archive, one per fingerprint per page, plus error rows."""
+    return parse_archive(search_pages, origin)[0]
 
-    Columns are those of :func:`crawl_extract_listings` plus ``search_id`` and
+
+def parse_archive(search_pages: DataFrame,
+                  origin: str = R.SITE_ORIGIN) -> tuple[DataFrame, DataFrame]:
+    """``(listings, parsed_pages)`` of the archive.
+
+    ``listings`` has the columns of :func:`crawl_extract_listings` plus ``search_id`` and
     ``fetched_at`` of the page's chosen fetch. The fields of a fingerprint come
     from its last card on the page and ``card_pos`` from its first.
+    ``parsed_pages`` holds ``(crawl_id, page_start)`` of every page with a stored
+    html, that is every page that was parsed.
 
     Parsing is the costly step and its output is far smaller than the pages, so
     the parsed cards are checkpointed at once: every report that reads the
@@ -49,7 +57,9 @@ def archive_listings(search_pages: DataFrame, origin: str = R.SITE_ORIGIN) -> Da
     cards are read back rather than parsed again.
     """
     spark = search_pages.sparkSession
-    cards = checkpoint_frame(spark, page_cards(chosen_fetches(search_pages)))
+    parsed = checkpoint_frame(spark, page_cards(chosen_fetches(search_pages)))
+    pages = parsed.filter(F.col("is_page")).select(*PAGE_KEY)
+    cards = parsed.filter(~F.col("is_page"))
     good = cards.filter(F.col("error").isNull())
     title = R.strip_title_badge(F.col("raw_title"))
     url = R.absolute_link(F.col("href"), origin)
@@ -73,7 +83,7 @@ def archive_listings(search_pages: DataFrame, origin: str = R.SITE_ORIGIN) -> Da
         *[F.lit(None).cast("string").alias(c)
           for c in ["JobTitle", "Company", "Location", "Url", "FingerPrint"]],
         "error")
-    return listings.unionByName(errors)
+    return listings.unionByName(errors), pages
 
 
 def crawl_extract_listings(search_pages: DataFrame, origin: str = R.SITE_ORIGIN) -> DataFrame:
@@ -81,27 +91,32 @@ def crawl_extract_listings(search_pages: DataFrame, origin: str = R.SITE_ORIGIN)
     return archive_listings(search_pages, origin).select(*LISTING_OUT)
 
 
-def _page_state(search_pages: DataFrame, listings: DataFrame) -> DataFrame:
-    """Per stored ``(crawl_id, page_start)``: whether it is broken, and its search."""
-    pages = search_pages.groupBy(*PAGE_KEY).agg(
-        F.count("html").alias("_with_html"),
-        F.min("search_id").alias("search_id"),
-        F.min("fetched_at").alias("_first_fetch"))
+def _page_state(search_pages: DataFrame, listings: DataFrame, parsed_pages: DataFrame
+                ) -> DataFrame:
+    """Per stored ``(crawl_id, page_start)``: whether it is broken, and its search.
+
+    A page is broken when it has no stored html (it was never parsed) or its
+    chosen fetch lacks the card list. Only narrow columns of the stored pages
+    are read here.
+    """
+    pages = search_pages.groupBy(*PAGE_KEY).agg(F.min("search_id").alias("search_id"))
+    parsed = parsed_pages.withColumn("_parsed", F.lit(True))
     no_container = (listings.filter(F.col("error") == "no_container")
                     .select(*PAGE_KEY).withColumn("_no_container", F.lit(True)))
-    return (pages.join(no_container, PAGE_KEY, "left")
-            .withColumn("broken", (F.col("_with_html") == 0) | F.col("_no_container").isNotNull())
-            .drop("_no_container"))
+    return (pages.join(parsed, PAGE_KEY, "left").join(no_container, PAGE_KEY, "left")
+            .withColumn("broken", F.col("_parsed").isNull() | F.col("_no_container").isNotNull())
+            .drop("_no_container", "_parsed"))
 
 
-def crawl_cutoff_pages(search_pages: DataFrame, listings: DataFrame) -> DataFrame:
+def crawl_cutoff_pages(search_pages: DataFrame, listings: DataFrame,
+                       parsed_pages: DataFrame) -> DataFrame:
     """Per stored page: ``n_new``, ``keep``, ``broken`` and page facts, from
-    precomputed :func:`archive_listings`."""
+    precomputed :func:`parse_archive` results."""
     good = listings.filter(F.col("error").isNull())
     first_page = (good.groupBy("crawl_id", "FingerPrint")
                   .agg(F.min("page_start").alias("page_start")))
     n_new = first_page.groupBy(*PAGE_KEY).agg(F.count(F.lit(1)).cast("int").alias("_n_new"))
-    state = _page_state(search_pages, listings).join(n_new, PAGE_KEY, "left")
+    state = _page_state(search_pages, listings, parsed_pages).join(n_new, PAGE_KEY, "left")
     state = state.withColumn(
         "n_new", F.when(F.col("broken"), F.lit(0)).otherwise(F.coalesce("_n_new", F.lit(0))))
     # A crawl spans at most 90 result pages, so this window's groups are bounded.
@@ -116,8 +131,8 @@ def crawl_cutoff_pages(search_pages: DataFrame, listings: DataFrame) -> DataFram
 def crawl_cutoff(search_pages: DataFrame) -> DataFrame:
     """Where each crawl would have stopped: pages up to the first page with no unseen
     fingerprint are kept; a broken stop page is not."""
-    listings = archive_listings(search_pages)
-    return crawl_cutoff_pages(search_pages, listings).select(*PAGE_KEY, "n_new", "keep")
+    listings, parsed = parse_archive(search_pages)
+    return crawl_cutoff_pages(search_pages, listings, parsed).select(*PAGE_KEY, "n_new", "keep")
 
 
 def broken_search_pages(search_pages: DataFrame) -> DataFrame:
@@ -166,8 +181,8 @@ def _crawl_starts(search_pages: DataFrame) -> DataFrame:
 def crawl_summary(search_pages: DataFrame) -> DataFrame:
     """Per crawl: pages stored, kept, broken, distinct listings and listings new to
     its search."""
-    listings = archive_listings(search_pages)
-    pages = crawl_cutoff_pages(search_pages, listings)
+    listings, parsed = parse_archive(search_pages)
+    pages = crawl_cutoff_pages(search_pages, listings, parsed)
     per_crawl_pages = pages.groupBy("crawl_id").agg(
         F.count(F.lit(1)).alias("pages"),
         F.count(F.when(F.col("keep"), 1)).alias("kept"),
@@ -272,8 +287,8 @@ def sponsored_listings(search_pages: DataFrame, min_share: float = 0.5,
                        min_pages: int = 4) -> DataFrame:
     """Fingerprints shown on at least ``min_share`` of the readable pages of a crawl
     with at least ``min_pages`` readable pages."""
-    listings = archive_listings(search_pages)
-    readable = _readable_pages(search_pages, listings)
+    listings, parsed = parse_archive(search_pages)
+    readable = _readable_pages(parsed, listings)
     shown = (listings.filter(F.col("error").isNull())
              .groupBy("crawl_id", "FingerPrint")
              .agg(F.countDistinct("page_start").alias("_shown")))
@@ -285,11 +300,10 @@ def sponsored_listings(search_pages: DataFrame, min_share: float = 0.5,
         F.max("share").cast("double").alias("max_share"))
 
 
-def _readable_pages(search_pages: DataFrame, listings: DataFrame) -> DataFrame:
+def _readable_pages(parsed_pages: DataFrame, listings: DataFrame) -> DataFrame:
     """Per crawl: distinct pages whose chosen fetch has the card list."""
-    chosen = chosen_fetches(search_pages).select(*PAGE_KEY)
     no_container = listings.filter(F.col("error") == "no_container").select(*PAGE_KEY)
-    return (chosen.join(no_container, PAGE_KEY, "left_anti")
+    return (parsed_pages.join(no_container, PAGE_KEY, "left_anti")
             .groupBy("crawl_id").agg(F.count(F.lit(1)).alias("_readable")))
 
 
@@ -317,8 +331,8 @@ def export_lines(search_pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     page with ``line_no`` its position by ``card_pos``; ``kept_pages`` lists every
     kept page, including those without listings (which get an empty file).
     """
-    listings = archive_listings(search_pages)
-    kept = (crawl_cutoff_pages(search_pages, listings)
+    listings, parsed = parse_archive(search_pages)
+    kept = (crawl_cutoff_pages(search_pages, listings, parsed)
             .filter(F.col("keep")).select(*PAGE_KEY))
     good = listings.filter(F.col("error").isNull()).join(kept, PAGE_KEY, "left_semi")
     # A page holds at most a few dozen cards, so numbering within a page is bounded.
