@@ -1,7 +1,7 @@
 """Schemas of the jobs table, topics and the other stored datasets."""
 
-from pyspark.sql.types import (BinaryType, IntegerType, LongType, StringType, StructField,
-                               StructType, TimestampType)
+from pyspark.sql.types import (BinaryType, BooleanType, IntegerType, LongType, StringType,
+                               StructField, StructType, TimestampType)
 
 LISTING_COLUMNS = ["JobTitle", "Company", "Location", "Url", "FingerPrint"]
 POSTING_COLUMNS = ["Posting", "PostingFingerPrint"]
@@ -17,12 +17,15 @@ JOBS_SCHEMA = StructType(
 LISTINGS_SCHEMA = StructType([StructField(c, StringType(), False) for c in LISTING_COLUMNS])
 
 # Posting versions: one row per stored posting; the highest rank per key wins.
+# ``has_posting`` repeats whether ``Posting`` is set, so that finding the pending
+# keys never reads the postings themselves.
 POSTINGS_SCHEMA = StructType([
     StructField("FingerPrint", StringType(), False),
     StructField("Posting", StringType(), True),
     StructField("PostingFingerPrint", StringType(), True),
     StructField("rank_offset", LongType(), False),
     StructField("rank_partition", IntegerType(), False),
+    StructField("has_posting", BooleanType(), False),
 ])
 
 # A topic's messages, with the columns a stream reader of a broker gets.

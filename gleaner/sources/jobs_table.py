@@ -115,8 +115,7 @@ class JobsTable:
             versions = versions.join(keys.select("FingerPrint").distinct(), "FingerPrint",
                                      "left_semi")
         current = (versions.groupBy("FingerPrint")
-                   .agg(F.max(F.struct("rank_offset", "rank_partition",
-                                       F.col("Posting").isNotNull().alias("has_posting")))
+                   .agg(F.max(F.struct("rank_offset", "rank_partition", "has_posting"))
                         .alias("_v")))
         return current.filter(F.col("_v.has_posting")).select("FingerPrint")
 
@@ -142,7 +141,8 @@ class JobsTable:
         ``updates`` has ``FingerPrint, Posting, PostingFingerPrint, rank_offset,
         rank_partition``.
         """
-        known = updates.join(self.listings().select("FingerPrint"), "FingerPrint", "left_semi")
+        known = (updates.join(self.listings().select("FingerPrint"), "FingerPrint", "left_semi")
+                 .withColumn("has_posting", F.col("Posting").isNotNull()))
         (known.select(*[F.col(f.name).cast(f.dataType) for f in POSTINGS_SCHEMA.fields])
          .write.mode("append").parquet(self.postings_path))
 
@@ -153,7 +153,8 @@ class JobsTable:
         seeded = rows.filter(F.col("Posting").isNotNull() | F.col("PostingFingerPrint").isNotNull())
         (seeded.select("FingerPrint", "Posting", "PostingFingerPrint",
                        F.lit(SEED_RANK[0]).cast("bigint").alias("rank_offset"),
-                       F.lit(SEED_RANK[1]).cast("int").alias("rank_partition"))
+                       F.lit(SEED_RANK[1]).cast("int").alias("rank_partition"),
+                       F.col("Posting").isNotNull().alias("has_posting"))
          .write.mode("append").parquet(self.postings_path))
 
 
