@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gleaner.functions import html as H
 from gleaner.functions import records as R
-from gleaner.operators.merge import latest_updates, merge_update_postings
+from gleaner.operators.merge import merge_update_postings
 from gleaner.operators.ordered import with_next_match, with_previous
 from gleaner.session import ship_package
 
@@ -39,30 +39,37 @@ def decoded_requests(requests: DataFrame) -> DataFrame:
 
 
 def usable_pages(posting_pages: DataFrame) -> DataFrame:
-    """The chosen page per URL: status 200 and html, latest ``fetched_at``, then highest
-    ``fetch_id``. The result is hash-partitioned by ``url``."""
-    order = Window.partitionBy("url").orderBy(F.col("fetched_at").desc(),
-                                              F.col("fetch_id").desc())
-    return (posting_pages
+    """The chosen fetch per URL: status 200 and html, latest ``fetched_at``, then highest
+    ``fetch_id``, as ``(url, fetch_id, fetched_at)``.
+
+    Only narrow columns are aggregated (partially, before the shuffle); the html
+    of a chosen fetch is joined in by ``fetch_id`` where it is needed.
+    """
+    best = (posting_pages
             .filter((F.col("http_status") == OK_STATUS) & F.col("html").isNotNull())
-            .select("url", "fetch_id", "fetched_at", "html")
-            .withColumn("_rn", F.row_number().over(order))
-            .filter(F.col("_rn") == 1)
-            .drop("_rn"))
+            .groupBy("url")
+            .agg(F.max(F.struct("fetched_at", "fetch_id")).alias("_best")))
+    return best.select("url", F.col("_best.fetch_id").alias("fetch_id"),
+                       F.col("_best.fetched_at").alias("fetched_at"))
 
 
-def resolve_urls(urls: DataFrame, posting_pages: DataFrame) -> DataFrame:
-    """For distinct ``url`` values: the chosen page's html and fetch time, or an error.
+def resolve_urls(urls: DataFrame, posting_pages: DataFrame, with_html: bool = True) -> DataFrame:
+    """For distinct ``url`` values: the chosen fetch and its html, or an error.
 
     ``error`` is ``not_fetched`` when the URL was never fetched and ``failed`` when
-    no fetch of it succeeded.
+    no fetch of it succeeded. The html is read only for the chosen fetches of
+    the given URLs.
     """
     fetched = posting_pages.select("url").distinct().withColumn("_fetched", F.lit(True))
-    best = usable_pages(posting_pages)
-    return (urls.join(best, "url", "left")
-            .join(fetched, "url", "left")
+    chosen = urls.join(usable_pages(posting_pages), "url", "left")
+    if with_html:
+        pages = posting_pages.select("fetch_id", "html")
+        chosen = chosen.join(pages, "fetch_id", "left")
+    else:
+        chosen = chosen.withColumn("html", F.lit(None).cast("string"))
+    return (chosen.join(fetched, "url", "left")
             .select("url", "fetch_id", "html", "fetched_at",
-                    F.when(F.col("html").isNotNull(), F.lit(None).cast("string"))
+                    F.when(F.col("fetch_id").isNotNull(), F.lit(None).cast("string"))
                     .when(F.col("_fetched").isNull(), F.lit("not_fetched"))
                     .otherwise(F.lit("failed")).alias("error")))
 
@@ -76,24 +83,40 @@ def fetch_posting_pages(requests: DataFrame, posting_pages: DataFrame) -> DataFr
                                                       "error")
 
 
-def request_pages(requests: DataFrame, posting_pages: DataFrame) -> DataFrame:
+def request_pages(requests: DataFrame, posting_pages: DataFrame,
+                  with_html: bool = True) -> DataFrame:
     """Every request message with the resolution of its URL.
 
     Columns: ``key, url, partition, offset, fetch_id, html, error``.
     """
     reqs = decoded_requests(requests)
-    resolved = resolve_urls(reqs.select("url").distinct(), posting_pages)
+    resolved = resolve_urls(reqs.select("url").distinct(), posting_pages, with_html)
     return reqs.join(resolved, "url", "left").select(
         "key", "url", "partition", "offset", "fetch_id", "html", "error")
 
 
+def winning_fetches(requests: DataFrame, posting_pages: DataFrame) -> DataFrame:
+    """Per requested key with a usable page: the fetch of its winning request, the one
+    with the highest offset, then partition. Columns ``key, offset, partition, fetch_id``.
+
+    Chosen on narrow columns only; pages are joined in afterwards by ``fetch_id``.
+    """
+    reqs = decoded_requests(requests)
+    resolved = resolve_urls(reqs.select("url").distinct(), posting_pages, with_html=False)
+    return (reqs.join(resolved.filter(F.col("error").isNull()).select("url", "fetch_id"), "url")
+            .groupBy("key")
+            .agg(F.max(F.struct("offset", "partition", "fetch_id")).alias("_best"))
+            .select("key", F.col("_best.offset").alias("offset"),
+                    F.col("_best.partition").alias("partition"),
+                    F.col("_best.fetch_id").alias("fetch_id")))
+
+
 def raw_posting_updates(requests: DataFrame, posting_pages: DataFrame) -> DataFrame:
-    """One update per key from the requests with a page: the raw html of the request
-    with the highest offset, then partition."""
-    ok = (request_pages(requests, posting_pages)
-          .filter(F.col("error").isNull())
-          .select("key", F.col("html").alias("Posting"), "partition", "offset"))
-    return latest_updates(ok)
+    """One ``(key, Posting, offset, partition)`` per requested key with a page: the raw
+    html of the winning request's page."""
+    win = winning_fetches(requests, posting_pages)
+    pages = posting_pages.select("fetch_id", F.col("html").alias("Posting"))
+    return win.join(pages, "fetch_id").select("key", "Posting", "offset", "partition")
 
 
 def merge_raw_postings(jobs: DataFrame, requests: DataFrame, posting_pages: DataFrame) -> DataFrame:
@@ -107,17 +130,10 @@ def normalized_updates(requests: DataFrame, posting_pages: DataFrame) -> DataFra
     The winning request of a key is chosen first, on narrow columns; only the
     pages of winning requests are then joined in and normalized, once per page.
     """
-    reqs = decoded_requests(requests)
-    resolved = resolve_urls(reqs.select("url").distinct(), posting_pages)
-    ok = (reqs.join(resolved.filter(F.col("error").isNull()).select("url", "fetch_id"), "url")
-          .groupBy("key")
-          .agg(F.max(F.struct("offset", "partition", "fetch_id")).alias("_best"))
-          .select("key", F.col("_best.offset").alias("offset"),
-                  F.col("_best.partition").alias("partition"),
-                  F.col("_best.fetch_id").alias("fetch_id")))
-    pages = (posting_pages.join(ok.select("fetch_id").distinct(), "fetch_id", "left_semi")
+    win = winning_fetches(requests, posting_pages)
+    pages = (posting_pages.join(win.select("fetch_id").distinct(), "fetch_id", "left_semi")
              .select("fetch_id", normalize_html(F.col("html")).alias("Posting")))
-    return ok.join(pages, "fetch_id").select("key", "Posting", "offset", "partition")
+    return win.join(pages, "fetch_id").select("key", "Posting", "offset", "partition")
 
 
 def enrich_jobs(jobs: DataFrame, requests: DataFrame, posting_pages: DataFrame) -> DataFrame:
@@ -137,7 +153,7 @@ def normalize_posting_pages(posting_pages: DataFrame) -> DataFrame:
 
 def failed_requests(requests: DataFrame, posting_pages: DataFrame) -> DataFrame:
     """Requests whose URL has no usable page: ``key, url, partition, offset, error``."""
-    return (request_pages(requests, posting_pages)
+    return (request_pages(requests, posting_pages, with_html=False)
             .filter(F.col("error").isNotNull())
             .select("key", "url", "partition", "offset", "error"))
 
