@@ -8,7 +8,7 @@ page HTML is normalized once per chosen page, not once per request.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleaner.functions import html as H

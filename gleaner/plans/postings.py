@@ -7,7 +7,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from gleaner.operators import postings
-from gleaner.sources.jobs_table import JobsTable
 from gleaner.sources.tables import read_table
 from gleaner.sources.workspace import run_folder
 
