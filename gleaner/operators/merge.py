@@ -54,15 +54,6 @@ def new_listings(jobs: DataFrame, listings: DataFrame) -> DataFrame:
         *LISTING_COLUMNS)
 
 
-def latest_updates(updates: DataFrame) -> DataFrame:
-    """One update per key: the highest offset, then highest partition."""
-    best = (updates.groupBy("key")
-            .agg(F.max(F.struct("offset", "partition", "Posting")).alias("_best")))
-    return best.select("key", F.col("_best.Posting").alias("Posting"),
-                       F.col("_best.offset").alias("offset"),
-                       F.col("_best.partition").alias("partition"))
-
-
 def merge_update_postings(jobs: DataFrame, updates: DataFrame) -> DataFrame:
     """Overwrite both posting columns of jobs whose key has an update.
 
