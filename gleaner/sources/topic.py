@@ -5,6 +5,11 @@ timestampType, key, value``. Writers append new files, readers read the folder
 in batch or as a file stream (new files become new micro-batches). With
 ``fmt="kafka"`` the same calls go to Spark's Kafka connector instead, with the
 options passed through.
+
+Next free offsets are kept beside the messages in ``_end_offsets/`` (Spark's
+readers skip names that start with ``_``): one small file per append, written
+before the messages, so a writer finds where to continue without reading the
+topic, and a write that fails after it leaves only a gap in the offsets.
 """
 
 from __future__ import annotations
@@ -50,10 +55,24 @@ def read_topic_stream(spark: SparkSession, path: str, max_per_trigger: int | Non
     return reader.parquet(stream_path(path))
 
 
+END_OFFSETS = "_end_offsets"
+
+
 def next_offsets(spark: SparkSession, path: str) -> dict[int, int]:
-    """The next free offset of each partition of a topic folder (partitions only)."""
-    rows = (read_topic(spark, path).groupBy("partition")
-            .agg((F.max("offset") + 1).alias("next")).collect())
+    """The next free offset of each partition of a topic folder (one entry per partition).
+
+    Read from the end-offset records when the folder has them, else from the
+    messages themselves (a topic written by another writer).
+    """
+    if not files.exists(spark, path):
+        return {}
+    ends = path.rstrip("/") + "/" + END_OFFSETS
+    if files.exists(spark, ends):
+        rows = (spark.read.parquet(ends).groupBy("partition")
+                .agg(F.max("next_offset").alias("next")).collect())
+    else:
+        rows = (read_topic(spark, path).groupBy("partition")
+                .agg((F.max("offset") + 1).alias("next")).collect())
     return {r["partition"]: r["next"] for r in rows}
 
 
@@ -74,7 +93,7 @@ def append_to_topic(spark: SparkSession, messages: DataFrame, path: str, topic:
     if fmt == "kafka":
         (msgs.write.format("kafka").option("topic", topic).options(**options).save())
         return
-    base = next_offsets(spark, path) if files.exists(spark, path) else {}
+    base = next_offsets(spark, path)
     spread = msgs.repartition(partitions, "key") if keyed else msgs.repartition(partitions)
     start = F.lit(0).cast("bigint")
     for p, nxt in base.items():
@@ -85,5 +104,11 @@ def append_to_topic(spark: SparkSession, messages: DataFrame, path: str, topic:
         (start + F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_BITS))).alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
-        "key", "value")
-    numbered.write.mode("append").parquet(path)
+        "key", "value").persist()
+    try:
+        ends = (numbered.groupBy("partition")
+                .agg((F.max("offset") + 1).alias("next_offset")))
+        ends.write.mode("append").parquet(path.rstrip("/") + "/" + END_OFFSETS)
+        numbered.write.mode("append").parquet(path)
+    finally:
+        numbered.unpersist()
