@@ -22,9 +22,7 @@ from gleaner.streaming import jobs as streams
 
 def seeded_table(spark: SparkSession, jobs: DataFrame, folder: str) -> JobsTable:
     """A new jobs table at ``folder`` holding the rows of ``jobs`` as they are."""
-    table = JobsTable.open_or_create(spark, folder)
-    table.import_rows(jobs)
-    return table
+    return JobsTable.create_from(spark, folder, jobs)
 
 
 def ingest_listings_batch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,6 +66,18 @@ class JobsTable:
             table.check()
         return table
 
+    @classmethod
+    def create_from(cls, spark: SparkSession, path: str, jobs: DataFrame) -> "JobsTable":
+        """A new table at ``path`` holding the rows of an existing 7-column jobs table.
+
+        Fails, writing nothing, when the path exists.
+        """
+        if files.exists(spark, path):
+            raise FileExistsError(path)
+        table = cls(spark, path)
+        table._write_rows(jobs, "errorifexists")
+        return table
+
     def _create(self) -> None:
         empty_listings = self.spark.createDataFrame([], LISTINGS_SCHEMA)
         empty_postings = self.spark.createDataFrame([], POSTINGS_SCHEMA)
@@ -148,14 +160,17 @@ class JobsTable:
 
     def import_rows(self, jobs: DataFrame) -> None:
         """Load the rows of an existing jobs table (7 columns) into this table as they are."""
+        self._write_rows(jobs, "append")
+
+    def _write_rows(self, jobs: DataFrame, mode: str) -> None:
         rows = jobs.select(*JOBS_COLUMNS)
-        self.append_listings(rows)
+        rows.select(*LISTING_COLUMNS).write.mode(mode).parquet(self.listings_path)
         seeded = rows.filter(F.col("Posting").isNotNull() | F.col("PostingFingerPrint").isNotNull())
         (seeded.select("FingerPrint", "Posting", "PostingFingerPrint",
                        F.lit(SEED_RANK[0]).cast("bigint").alias("rank_offset"),
                        F.lit(SEED_RANK[1]).cast("int").alias("rank_partition"),
                        F.col("Posting").isNotNull().alias("has_posting"))
-         .write.mode("append").parquet(self.postings_path))
+         .write.mode(mode).parquet(self.postings_path))
 
 
 def create_jobs_table(spark: SparkSession, path: str) -> DataFrame:
