@@ -33,7 +33,12 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not sc.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a shared folder for this job")
         root = tempfile.mkdtemp(prefix="gleaner-checkpoints-")
-        spark.conf.set(CHECKPOINT_SETTING, root)
+        try:
+            spark.conf.set(CHECKPOINT_SETTING, root)
+        except Exception:
+            # Some sessions refuse runtime changes to core settings; the
+            # context's checkpoint folder set below is what checkpoints use.
+            pass
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root
