@@ -60,8 +60,11 @@ def resolve_urls(urls: DataFrame, posting_pages: DataFrame, with_html: bool = Tr
     no fetch of it succeeded. The html is read only for the chosen fetches of
     the given URLs.
     """
-    fetched = posting_pages.select("url").distinct().withColumn("_fetched", F.lit(True))
-    chosen = urls.join(usable_pages(posting_pages), "url", "left")
+    # Only fetches of the given URLs matter: cutting the page log down to them
+    # first keeps a small batch of requests from aggregating the whole log.
+    relevant = posting_pages.join(urls.select("url"), "url", "left_semi")
+    fetched = relevant.select("url").distinct().withColumn("_fetched", F.lit(True))
+    chosen = urls.join(usable_pages(relevant), "url", "left")
     if with_html:
         pages = posting_pages.select("fetch_id", "html")
         chosen = chosen.join(pages, "fetch_id", "left")
