@@ -67,33 +67,40 @@ def fingerprint_collisions(messages: DataFrame, jobs: DataFrame) -> DataFrame:
             .filter(F.col("tuples") > 1))
 
 
-def connected_components(spark: SparkSession, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     """Connected components of a graph given as ``(node, link)`` memberships.
 
     Nodes are strings; a link joins all nodes that share it. Every node gets the
-    smallest node of its component as ``component``. Labels spread by minimum
-    over nodes and links in alternating rounds, each a partially aggregated
-    group-by and a join on unique keys, until no label changes. Each round's
-    labels are checkpointed to the shared checkpoint folder, which cuts the
-    lineage and lets a lost executor's work be read back instead of recomputed.
+    smallest node of its component as ``component``. Each round spreads the
+    smallest label over links (a partially aggregated group-by per link, then
+    per node) and then lets every node take its label's label (pointer
+    jumping), which halves the remaining distance to the smallest node, so the
+    number of rounds grows with the logarithm of a component's diameter. Rounds
+    repeat until no label changes; labels only ever decrease, so this ends.
+    Each round's labels are checkpointed to the shared checkpoint folder, which
+    cuts the lineage and lets a lost executor's work be read back.
     """
     memberships = checkpoint_frame(spark, edges.select("node", "link").distinct())
     labels = memberships.select("node").distinct().withColumn("component", F.col("node"))
-    for _ in range(max_rounds):
+    while True:
         link_labels = (memberships.join(labels, "node")
                        .groupBy("link").agg(F.min("component").alias("_link_min")))
         spread = (memberships.join(link_labels, "link")
                   .groupBy("node").agg(F.min("_link_min").alias("_new")))
-        updated = (labels.join(spread, "node", "left")
-                   .select("node", F.least("component", F.coalesce("_new", "component"))
-                           .alias("component"), (F.col("_new") < F.col("component"))
-                           .alias("_changed")))
-        updated = checkpoint_frame(spark, updated)
+        stepped = (labels.join(spread, "node", "left")
+                   .select("node", "component",
+                           F.least("component", F.coalesce("_new", "component")).alias("_next")))
+        parents = stepped.select(F.col("node").alias("_parent"), F.col("_next").alias("_jump"))
+        jumped = (stepped.join(parents, stepped["_next"] == parents["_parent"], "left")
+                  .select("node", "component",
+                          F.least("_next", F.coalesce("_jump", "_next")).alias("_final")))
+        updated = checkpoint_frame(spark, jumped.select(
+            "node", F.col("_final").alias("component"),
+            (F.col("_final") < F.col("component")).alias("_changed")))
         changed = updated.filter(F.col("_changed")).limit(1).count()
         labels = updated.drop("_changed")
         if changed == 0:
             return labels
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
 
 
 def canonical_listing_groups(spark: SparkSession, jobs: DataFrame) -> DataFrame:

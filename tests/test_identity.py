@@ -50,9 +50,9 @@ def union_find_groups(edges):
 def test_connected_components_match_union_find(spark):
     rng = random.Random(7)
     edges = [(f"n{rng.randrange(60):02d}", f"l{rng.randrange(45)}") for _ in range(80)]
-    # A long chain needs many rounds of label spreading.
-    edges += [(f"c{i:03d}", f"chain{i}") for i in range(30)]
-    edges += [(f"c{i + 1:03d}", f"chain{i}") for i in range(30)]
+    # A long chain, which label spreading alone would take a round per link to cross.
+    edges += [(f"c{i:03d}", f"chain{i}") for i in range(120)]
+    edges += [(f"c{i + 1:03d}", f"chain{i}") for i in range(120)]
     df = spark.createDataFrame(edges, "node string, link string")
     got = {r["node"]: r["component"] for r in I.connected_components(spark, df).collect()}
     expected = union_find_groups(edges)
