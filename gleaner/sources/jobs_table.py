@@ -173,6 +173,30 @@ class JobsTable:
          .write.mode(mode).parquet(self.postings_path))
 
 
+def snapshot(table: JobsTable, path: str) -> JobsTable:
+    """A new table at ``path`` holding ``table``'s current rows, one posting version per key.
+
+    Posting versions pile up as postings are replaced; reading a table joins
+    every listing to the highest-ranked version, so a table with many versions
+    reads slowly. The snapshot keeps only current versions (at their ranks, so
+    later updates still win) and leaves the old table untouched; readers move
+    to the new path when it is written.
+    """
+    spark = table.spark
+    if files.exists(spark, path):
+        raise FileExistsError(path)
+    new = JobsTable(spark, path)
+    table.listings().write.mode("errorifexists").parquet(new.listings_path)
+    # The rank comes first in the struct, so the maximum is the current version.
+    current = (table.postings().groupBy("FingerPrint")
+               .agg(F.max(F.struct("rank_offset", "rank_partition", "Posting",
+                                   "PostingFingerPrint", "has_posting")).alias("_v")))
+    (current.select("FingerPrint", *[F.col(f"_v.{c}").alias(c)
+                                     for c in POSTINGS_SCHEMA.fieldNames() if c != "FingerPrint"])
+     .write.mode("errorifexists").parquet(new.postings_path))
+    return new
+
+
 def create_jobs_table(spark: SparkSession, path: str) -> DataFrame:
     """Open the jobs table at ``path`` (creating an empty one when absent) and read it.
 

@@ -142,3 +142,25 @@ def test_stream_path_of_a_single_file_table(spark, sf001):
     assert os.path.isfile(path)
     stream = read_topic_stream(spark, path)
     assert stream.isStreaming
+
+
+def test_refuses_a_table_with_other_columns(spark):
+    path = fresh("jobs")
+    spark.range(2).write.parquet(os.path.join(path, "listings"))
+    spark.range(2).write.parquet(os.path.join(path, "postings"))
+    with pytest.raises(NotAJobsTable):
+        create_jobs_table(spark, path)
+
+
+def test_snapshot_keeps_the_table_and_one_version_per_key(spark, odd):
+    from gleaner.sources.jobs_table import snapshot
+    jobs = read_table(spark, odd, "jobs")
+    requests = read_table(spark, odd, "posting_requests")
+    pages = read_table(spark, odd, "posting_pages")
+    table = ingest.seeded_table(spark, jobs, fresh("jobs"))
+    for _ in range(2):
+        streams.enrich_batch(requests, table, pages, None)
+    copy = snapshot(table, fresh("snapshot"))
+    assert_same(table.read(), copy.read())
+    versions = copy.postings()
+    assert versions.count() == versions.select("FingerPrint").distinct().count()
