@@ -164,3 +164,23 @@ def test_snapshot_keeps_the_table_and_one_version_per_key(spark, odd):
     assert_same(table.read(), copy.read())
     versions = copy.postings()
     assert versions.count() == versions.select("FingerPrint").distinct().count()
+
+
+def test_stream_ingest_from_a_published_topic(spark, sf001):
+    messages = read_table(spark, sf001, "listing_messages")
+    work = fresh("work")
+    topic = os.path.join(work, "topic")
+    values = messages.select(F.lit(None).cast("binary").alias("key"), "value")
+    # Published in three appends, so the stream sees several files.
+    for part in range(3):
+        append_to_topic(spark, values.filter(F.col("offset") % 3 == part), topic, "job-listing",
+                        partitions=2, keyed=False)
+    published = read_topic(spark, topic)
+    assert published.count() == messages.count()
+    table = ingest.seeded_table(spark, read_table(spark, sf001, "jobs"), os.path.join(work, "jobs"))
+    report = streams.ingest_stream(spark, read_topic_stream(spark, topic, max_per_trigger=2),
+                                   table, os.path.join(work, "ck"))
+    assert report.rows_read == messages.count()
+    expected = merge.merge_insert_new(read_table(spark, sf001, "jobs"),
+                                      merge.listing_candidates(published))
+    assert_same(expected, table.read())
