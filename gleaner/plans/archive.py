@@ -11,7 +11,7 @@ from gleaner.operators import cards, crawl
 from gleaner.sources.listing_files import scan_listing_files, write_listing_files
 from gleaner.sources.tables import read_table
 from gleaner.sources.topic import append_to_topic, read_topic
-from gleaner.sources.workspace import checkpoint_frame, run_folder
+from gleaner.sources.workspace import run_folder
 
 LISTING_TOPIC = "job-listing"
 
@@ -89,11 +89,11 @@ def export_listing_files(spark: SparkSession, search_pages: DataFrame,
                          folder: str) -> DataFrame:
     """Write the kept pages' listing files into ``folder`` and return the written lines.
 
-    The lines are computed once and checkpointed, so the files and the returned
-    rows come from the same result.
+    The lines come from the checkpointed parse of the pages and are numbered by
+    card position, so the files and the returned rows are the same lines.
     """
     lines, kept = crawl.export_lines(search_pages)
-    lines = checkpoint_frame(spark, lines.select("crawl_id", "page_start", "line_no", "value"))
+    lines = lines.select("crawl_id", "page_start", "line_no", "value")
     written = write_listing_files(spark, lines, kept, folder)
     written.agg(F.count(F.lit(1))).collect()
     return lines
