@@ -82,3 +82,27 @@ def test_parse_inverts_encode(spark, records):
                         F.lit(None).cast("binary").alias("key"), "value")
     back = [tuple(r)[2:] for r in M.parse_listing_records(msgs).collect()]
     assert sorted(back) == sorted(records)
+
+
+def test_inspect_decodes_and_flags_invalid_bytes(spark):
+    # Made-up messages: one with a Windows code page byte in its value.
+    data = [("t", 0, 0, None, b"k", '"a","b","c","d","e"\r\n'.encode()),
+            ("t", 0, 1, None, None, b"caf\xe9"),
+            ("t", 1, 0, None, b"\xff", None)]
+    df = spark.createDataFrame(data, SCHEMA)
+    got = {(r["partition"], r["offset"]): (r["key"], r["value"], r["invalid_utf8"])
+           for r in M.inspect_topic(df).collect()}
+    assert got[(0, 0)] == ("k", '"a","b","c","d","e"\r\n', False)
+    assert got[(0, 1)] == (None, None, True)
+    assert got[(1, 0)] == (None, None, True)
+    later = M.inspect_topic(df, {0: 1}).collect()
+    assert {(r["partition"], r["offset"]) for r in later} == {(0, 1), (1, 0)}
+
+
+def test_end_offsets_count_messages_and_gaps(spark):
+    data = [("t", 0, 5, None, None, b"x"), ("t", 0, 9, None, None, b"y"),
+            ("u", 2, 0, None, None, b"z")]
+    df = spark.createDataFrame(data, SCHEMA)
+    got = {(r["topic"], r["partition"]): (r["next_offset"], r["messages"])
+           for r in M.topic_end_offsets(df).collect()}
+    assert got == {("t", 0): (10, 2), ("u", 2): (1, 1)}
