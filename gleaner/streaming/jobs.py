@@ -9,7 +9,9 @@ stop; data arriving later waits for the next run.
 
 Every batch merge is idempotent on the table (inserts anti-join on the key,
 posting versions are ranked by their request), so a batch replayed after a
-failure changes nothing it had already written.
+failure changes nothing it had already written. Side outputs (quarantined
+messages, failed fetches, published requests) are at least once: a replayed
+batch may write its rows there again.
 """
 
 from __future__ import annotations
