@@ -122,17 +122,17 @@ def _stream_into(spark: SparkSession, source: DataFrame, name: str) -> DataFrame
 
 def read_topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listing topic read as a stream from its earliest message, every message once."""
-    source = read_topic_stream_source(spark, data_dir, "listing_messages")
+    source = _topic_source(spark, data_dir, "listing_messages")
     return _stream_into(spark, source, "read_topic_stream")
 
 
 def read_topic_throttled(spark: SparkSession, data_dir: str) -> DataFrame:
     """The request topic read as a stream at most one file per micro-batch."""
-    source = read_topic_stream_source(spark, data_dir, "posting_requests", max_per_trigger=1)
+    source = _topic_source(spark, data_dir, "posting_requests", max_per_trigger=1)
     return _stream_into(spark, source, "read_topic_throttled")
 
 
-def read_topic_stream_source(spark: SparkSession, data_dir: str, name: str,
+def _topic_source(spark: SparkSession, data_dir: str, name: str,
                              max_per_trigger: int | None = None) -> DataFrame:
     return topics.read_topic_stream(spark, table_path(data_dir, name), max_per_trigger)
 
