@@ -9,9 +9,10 @@ stop; data arriving later waits for the next run.
 
 Every batch merge is idempotent on the table (inserts anti-join on the key,
 posting versions are ranked by their request), so a batch replayed after a
-failure changes nothing it had already written. Side outputs (quarantined
-messages, failed fetches, published requests) are at least once: a replayed
-batch may write its rows there again.
+failure changes nothing it had already written. Dispatch marks each batch it
+has published in its checkpoint folder, so a replayed batch publishes no
+request again. The other side outputs (quarantined messages, failed fetches)
+are at least once: a replayed batch may write its rows there again.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from gleaner.functions import records as R
 from gleaner.operators.merge import listing_candidates
 from gleaner.operators.messages import quarantine_malformed_messages
 from gleaner.operators.postings import failed_requests, normalized_updates
+from gleaner.sources import files
 from gleaner.sources.jobs_table import JobsTable
 from gleaner.sources.topic import append_to_topic
 
@@ -104,10 +106,17 @@ def dispatch_stream(spark: SparkSession, table: JobsTable, requests_path: str, c
     once and a pending job is requested once, however its posting changes later.
     """
     listings = spark.readStream.schema(table.listings().schema).parquet(table.listings_path)
+    published = checkpoint.rstrip("/") + "/published"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        # A batch replayed after it was published but before it was committed
+        # finds its marker and publishes nothing again.
+        marker = f"{published}/{batch_id}"
+        if files.exists(spark, marker):
+            return
         append_to_topic(spark, pending_of(batch, table), requests_path, topic, partitions,
                         fmt, **options)
+        spark.createDataFrame([(batch_id,)], "batch_id long").write.parquet(marker)
     return drain(_start(listings, handle, checkpoint))
 
 
