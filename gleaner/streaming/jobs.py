@@ -9,10 +9,10 @@ stop; data arriving later waits for the next run.
 
 Every batch merge is idempotent on the table (inserts anti-join on the key,
 posting versions are ranked by their request), so a batch replayed after a
-failure changes nothing it had already written. Dispatch marks each batch it
-has published in its checkpoint folder, so a replayed batch publishes no
-request again. The other side outputs (quarantined messages, failed fetches)
-are at least once: a replayed batch may write its rows there again.
+failure changes nothing it had already written. Side outputs (quarantined
+messages, failed fetches, published requests) are marked per batch in the
+checkpoint folder once written, so a replayed batch does not write them again;
+only a failure between a write and its mark repeats it.
 """
 
 from __future__ import annotations
@@ -64,17 +64,34 @@ def _start(source: DataFrame, handler, checkpoint: str) -> StreamingQuery:
 
 # Ingest -------------------------------------------------------------------
 
-def ingest_batch(messages: DataFrame, table: JobsTable, quarantine_path: str | None) -> None:
+def _once(spark: SparkSession, marker: str | None, write) -> None:
+    """Run ``write`` unless ``marker`` shows it already ran, then leave the marker."""
+    if marker is not None and files.exists(spark, marker):
+        return
+    write()
+    if marker is not None:
+        spark.createDataFrame([(1,)], "done int").write.parquet(marker)
+
+
+def _marker(checkpoint: str, output: str, batch_id: int) -> str:
+    return f"{checkpoint.rstrip('/')}/{output}/{batch_id}"
+
+
+def ingest_batch(messages: DataFrame, table: JobsTable, quarantine_path: str | None,
+                 marker: str | None = None) -> None:
     """Merge one batch of listing messages into the table.
 
     Rejected messages go to the quarantine with their reason; of the accepted
     ones, the lowest-offset message per fingerprint is inserted as pending when
-    the table lacks its key. The stated fingerprint is trusted.
+    the table lacks its key. The stated fingerprint is trusted. With a
+    ``marker``, a batch run again does not quarantine its messages twice.
     """
+    spark = messages.sparkSession
     messages = messages.persist()
     try:
         if quarantine_path is not None:
-            quarantine_malformed_messages(messages).write.mode("append").parquet(quarantine_path)
+            _once(spark, marker, lambda: quarantine_malformed_messages(messages)
+                  .write.mode("append").parquet(quarantine_path))
         table.insert_new(listing_candidates(messages))
     finally:
         messages.unpersist()
@@ -84,7 +101,7 @@ def ingest_stream(spark: SparkSession, messages: DataFrame, table: JobsTable, ch
                   quarantine_path: str | None = None) -> RunReport:
     """Stream listing messages into the jobs table until the backlog is drained."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        ingest_batch(batch, table, quarantine_path)
+        ingest_batch(batch, table, quarantine_path, _marker(checkpoint, "quarantined", batch_id))
     return drain(_start(messages, handle, checkpoint))
 
 
@@ -106,34 +123,33 @@ def dispatch_stream(spark: SparkSession, table: JobsTable, requests_path: str, c
     once and a pending job is requested once, however its posting changes later.
     """
     listings = spark.readStream.schema(table.listings().schema).parquet(table.listings_path)
-    published = checkpoint.rstrip("/") + "/published"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # A batch replayed after it was published but before it was committed
         # finds its marker and publishes nothing again.
-        marker = f"{published}/{batch_id}"
-        if files.exists(spark, marker):
-            return
-        append_to_topic(spark, pending_of(batch, table), requests_path, topic, partitions,
-                        fmt, **options)
-        spark.createDataFrame([(batch_id,)], "batch_id long").write.parquet(marker)
+        _once(spark, _marker(checkpoint, "published", batch_id),
+              lambda: append_to_topic(spark, pending_of(batch, table), requests_path, topic,
+                                      partitions, fmt, **options))
     return drain(_start(listings, handle, checkpoint))
 
 
 # Enrich -------------------------------------------------------------------
 
 def enrich_batch(requests: DataFrame, table: JobsTable, posting_pages: DataFrame,
-                 failures_path: str | None) -> None:
+                 failures_path: str | None, marker: str | None = None) -> None:
     """Store the normalized page and its hash on each requested job with a page.
 
     Requests whose URL has no usable page are written to ``failures_path``; their
     jobs keep their state. Each posting version is ranked by its request's
     offset and partition, so the latest request of a key wins across batches.
+    With a ``marker``, a batch run again does not report its failures twice.
     """
+    spark = requests.sparkSession
     requests = requests.persist()
     try:
         if failures_path is not None:
-            failed_requests(requests, posting_pages).write.mode("append").parquet(failures_path)
+            _once(spark, marker, lambda: failed_requests(requests, posting_pages)
+                  .write.mode("append").parquet(failures_path))
         updates = normalized_updates(requests, posting_pages)
         table.append_postings(updates.select(
             F.col("key").alias("FingerPrint"), "Posting",
@@ -148,5 +164,6 @@ def enrich_stream(spark: SparkSession, requests: DataFrame, table: JobsTable,
                   failures_path: str | None = None) -> RunReport:
     """Stream posting requests into the table until the backlog is drained."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        enrich_batch(batch, table, posting_pages, failures_path)
+        enrich_batch(batch, table, posting_pages, failures_path,
+                     _marker(checkpoint, "failures", batch_id))
     return drain(_start(requests, handle, checkpoint))

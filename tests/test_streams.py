@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import diff
+from gleaner.functions import records as R
 from gleaner.operators import merge, postings
 from gleaner.plans import ingest
 from gleaner.schemas import JOBS_COLUMNS
@@ -184,3 +185,18 @@ def test_stream_ingest_from_a_published_topic(spark, sf001):
     expected = merge.merge_insert_new(read_table(spark, sf001, "jobs"),
                                       merge.listing_candidates(published))
     assert_same(expected, table.read())
+
+
+def test_a_batch_run_twice_writes_its_side_outputs_once(spark, odd):
+    messages = read_table(spark, odd, "listing_messages")
+    work = fresh("work")
+    table = ingest.seeded_table(spark, read_table(spark, odd, "jobs"), os.path.join(work, "jobs"))
+    quarantine = os.path.join(work, "quarantine")
+    marker = os.path.join(work, "ck", "quarantined", "0")
+    for _ in range(2):
+        streams.ingest_batch(messages, table, quarantine, marker)
+    rejected = spark.read.parquet(quarantine)
+    assert rejected.count() == messages.filter(
+        F.col("value").isNull() | ~F.is_valid_utf8(F.col("value").cast("string"))
+        | ~F.col("value").cast("string").rlike(R.LISTING_PATTERN)).count()
+    assert rejected.count() == rejected.select("partition", "offset").distinct().count()
