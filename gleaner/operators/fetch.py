@@ -4,7 +4,9 @@ Live fetching is per-URL I/O, so it runs in ``mapInPandas``: each task builds
 its fetcher once (a browser, an HTTP session) and fetches the URLs of its
 partition. Each distinct URL is fetched once, however many requests name it,
 and URLs are hash-partitioned so that the work is spread over the tasks.
-Failures become an ``error`` value instead of failing the job.
+Failures become an ``error`` value instead of failing the job. The fetched
+pages are checkpointed as soon as they are fetched, so using the result
+several times, or losing an executor afterwards, never fetches a page again.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from gleaner.session import ship_package
+from gleaner.sources.workspace import checkpoint_frame
 
 FETCHED_SCHEMA = StructType([
     StructField("url", StringType(), True),
@@ -54,6 +57,7 @@ def fetch_pages(requests: DataFrame, make_fetcher: Callable[[], Fetcher],
     urls = requests.select("url").distinct()
     if partitions:
         urls = urls.repartition(partitions, "url")
-    fetched = urls.mapInPandas(_fetch_batches(make_fetcher), FETCHED_SCHEMA)
+    fetched = checkpoint_frame(requests.sparkSession,
+                               urls.mapInPandas(_fetch_batches(make_fetcher), FETCHED_SCHEMA))
     return requests.select("key", "url").join(fetched, "url", "left").select(
         "key", "url", "http_status", "html", "error")

@@ -20,8 +20,9 @@ def test_fetch_each_url_once(spark):
     requests = spark.createDataFrame(
         [("k1", "https://s.test/a"), ("k2", "https://s.test/a"), ("k3", "https://s.test/b"),
          ("k4", "https://s.test/c"), ("k5", "https://s.test/missing")], "key string, url string")
-    out = {r["key"]: (r["http_status"], r["html"], r["error"])
-           for r in fetch_pages(requests, make_fetcher, partitions=3).collect()}
+    result = fetch_pages(requests, make_fetcher, partitions=3)
+    out = {r["key"]: (r["http_status"], r["html"], r["error"]) for r in result.collect()}
+    assert result.count() == 5
     assert out["k1"] == out["k2"] == (200, "<p>a</p>", None)
     assert out["k3"] == (429, "slow down", "failed")
     assert out["k4"] == (200, None, "failed")
