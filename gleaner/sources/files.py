@@ -27,3 +27,9 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     """Names directly inside a folder (the folder's own metadata, not data)."""
     fs, hpath = _fs_path(spark, path)
     return [s.getPath().getName() for s in fs.listStatus(hpath)]
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file at ``path`` (and its parent folders)."""
+    fs, hpath = _fs_path(spark, path)
+    fs.create(hpath, True).close()

@@ -70,7 +70,7 @@ def _once(spark: SparkSession, marker: str | None, write) -> None:
         return
     write()
     if marker is not None:
-        spark.createDataFrame([(1,)], "done int").write.parquet(marker)
+        files.touch(spark, marker)
 
 
 def _marker(checkpoint: str, output: str, batch_id: int) -> str:
