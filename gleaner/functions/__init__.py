@@ -1,0 +1 @@
+"""Column expressions (``records``) and the per-page HTML helpers (``html``)."""

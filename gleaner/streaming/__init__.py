@@ -1,0 +1 @@
+"""Restartable streaming jobs that merge topics into the jobs table."""
