@@ -55,3 +55,20 @@ def test_a_broken_page_ends_the_crawl_unwritten(spark):
 def test_a_crawl_without_a_stop_keeps_every_page(spark):
     got = cutoff(spark, pages_of(5, page("a"), page("b"), page("c")))
     assert all(keep for _, keep in got.values()) and len(got) == 3
+
+
+def test_one_listing_per_fingerprint_per_page_first_position_last_values(spark):
+    def titled(title, company):
+        # A made-up card whose title and company are given.
+        return (f'<li><table class="jobCard_mainContent big6_visualChanges"><tr>'
+                f'<td class="resultContent"><h2 class="jobTitle"><a href="/v?jk=1">{title}</a>'
+                f'</h2><span class="companyName">{company}</span>'
+                f'<div class="companyLocation">x</div></td></tr></table></li>')
+    html = (f'<div id="mosaic-provider-jobcards"><ul class="jobsearch-ResultsList">'
+            f'<li>ad</li>{titled("ab", "c")}{titled("other", "z")}{titled("a", "bc")}</ul></div>')
+    rows = [(9, 1, 0, "u", dt.datetime(2026, 1, 5), 200, html)]
+    out = crawl.crawl_extract_listings(spark.createDataFrame(rows, SCHEMA)).collect()
+    collided = [r for r in out if r["JobTitle"] in ("a", "ab")]
+    assert len(out) == 2 and len(collided) == 1
+    assert collided[0]["card_pos"] == 1
+    assert (collided[0]["JobTitle"], collided[0]["Company"]) == ("a", "bc")
