@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import os
+import tempfile
+import threading
+import zipfile
+
 from pyspark.sql import SparkSession
 
 # Adaptive execution re-plans joins and shuffle partitions from runtime sizes and
@@ -34,6 +39,7 @@ def get_session(master: str | None = None, app_name: str = "gleaner",
 
 
 _SHIPPED: set[str] = set()
+_SHIP_LOCK = threading.Lock()
 
 
 def ship_package(spark: SparkSession | None = None) -> None:
@@ -44,17 +50,18 @@ def ship_package(spark: SparkSession | None = None) -> None:
     added to the session's Python files once per application, as ``--py-files``
     would.
     """
-    import os
-    import tempfile
-    import zipfile
-
     spark = spark or SparkSession.getActiveSession()
     if spark is None:
         return
     sc = spark.sparkContext
     app = sc.applicationId
-    if app in _SHIPPED:
-        return
+    with _SHIP_LOCK:
+        if app not in _SHIPPED:
+            _ship(sc)
+            _SHIPPED.add(app)
+
+
+def _ship(sc) -> None:
     package_dir = os.path.dirname(os.path.abspath(__file__))
     archive = os.path.join(tempfile.mkdtemp(prefix="gleaner-py-"), "gleaner.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
@@ -64,4 +71,3 @@ def ship_package(spark: SparkSession | None = None) -> None:
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     sc.addPyFile(archive)
-    _SHIPPED.add(app)
