@@ -11,10 +11,10 @@ from pyspark.sql import SparkSession
 
 # Adaptive execution re-plans joins and shuffle partitions from runtime sizes and
 # splits skewed join partitions; UTC keeps timestamps readable as stored. Arrow
-# batches for Python steps are kept to 1,000 rows: the rows are whole HTML pages,
-# and 10,000 of them would hold hundreds of megabytes in one worker.
+# batches sent to Python are capped at 64 MB: their rows are whole HTML pages,
+# and a batch of 10,000 of them could hold hundreds of megabytes in one worker.
 SETTINGS = {
-    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(64 << 20),
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
