@@ -24,6 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gleaner.llm.store import stored
 from gleaner.llm.text import as_bytes, id_and_text, record_batch, slices
 from gleaner.session import ship_package
 
@@ -32,8 +33,7 @@ _UNIT = re.compile(rb"[^\n]*?[.?!]+(?=[\x20\x09-\x0d])|[^\n]+")
 _WORD = re.compile(rb"[^\x20\x09-\x0d]+")
 # Sentences of more words are cut further.
 LONG_SENTENCE = 12
-_UNITS = pa.schema([("digest", pa.int64()), ("words", pa.int32()), ("doc_id", pa.int64()),
-                    ("start", pa.int32()), ("stop", pa.int32())])
+_UNITS = pa.schema([("digest", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int32())])
 _SPANS = "array<struct<start:int,stop:int,words:int>>"
 
 
@@ -55,61 +55,50 @@ def _spans(text: bytes) -> Iterator[tuple[int, int, list[bytes]]]:
             yield start, unit.end(), own
 
 
-def units(text: bytes) -> list[tuple[int, int, int, int]]:
-    """(digest, words, start, stop) of each unit with a word; offsets are bytes of the text."""
-    return [(xxhash.xxh3_64_intdigest(b" ".join(words)), len(words), start, stop)
-            for start, stop, words in _spans(text)]
-
-
 def unit_table(docs: DataFrame) -> DataFrame:
-    """One row per unit of every document with an id."""
+    """``digest``, ``doc_id`` and ``start`` (in bytes) of each unit of every document with an id."""
     ship_package(docs.sparkSession)
 
     def run(batches):
         for part in slices(batches, max_bytes=2 << 20):
-            ids, rows = [], []
+            digests, ids, starts = [], [], []
             for doc_id, text in zip(part.column("doc_id").to_pylist(), as_bytes(part)):
-                rows += (found := units(text))
-                ids += [doc_id] * len(found)
-            if rows:
-                digest, words, start, stop = zip(*rows)
-                yield record_batch(_UNITS, digest=pa.array(np.array(digest, np.uint64).view(np.int64)),
-                                   words=list(words), doc_id=ids, start=list(start), stop=list(stop))
+                for start, _, words in _spans(text):
+                    digests.append(xxhash.xxh3_64_intdigest(b" ".join(words)))
+                    starts.append(start)
+                ids += [doc_id] * (len(starts) - len(ids))
+            yield record_batch(_UNITS, digest=pa.array(np.array(digests, np.uint64).view(np.int64)),
+                               doc_id=ids, start=starts)
 
     return id_and_text(docs).filter("doc_id IS NOT NULL").mapInArrow(
-        run, "digest bigint, words int, doc_id bigint, start int, stop int")
+        run, "digest bigint, doc_id bigint, start int")
 
 
-def repeated_passages(docs: DataFrame, min_words: int = 25) -> DataFrame:
-    """``doc_id`` and ``removed``: the byte spans of its text that repeat earlier text.
+def repeated_units(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``repeats``: where its units start that repeat an earlier one.
 
-    Documents without a repeated passage have no row. ``removed`` holds the spans
-    in order, each with its number of words. Units with the same digest and number
-    of words count as equal.
+    Documents without such a unit have no row. Units with the same 64-bit digest
+    count as equal. The first occurrences are written out before the join, so that
+    Spark can split the rows of a unit that very many documents hold.
     """
     all_units = unit_table(docs)
-    place = F.struct("doc_id", "start")
-    firsts = (all_units.groupBy("digest", "words")
-              .agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("times"))
-              .filter("times > 1").drop("times"))
-    repeats = (all_units.join(firsts, ["digest", "words"])
-               .filter(F.struct("doc_id", "start") > F.col("first"))
-               .select("doc_id", "start", "stop", "words"))
-    return (repeats.distinct().groupBy("doc_id")
-            .agg(F.sort_array(F.collect_list(F.struct("start", "stop", "words"))).alias("repeats"))
-            .withColumn("total", F.expr("aggregate(repeats, 0, (n, x) -> n + x.words)"))
-            .filter(F.col("total") >= min_words).drop("total"))
-
-
-def _passages(text: bytes, repeats: list[dict], min_words: int) -> list[dict]:
+    firsts = stored(all_units.groupBy("digest")
+                    .agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count(F.lit(1)).alias("times"))
+                    .filter("times > 1").select("digest", "first"), "first-units")
+    return (all_units.join(firsts, "digest").filter(F.struct("doc_id", "start") > F.col("first"))
+            .groupBy("doc_id").agg(F.collect_set("start").alias("repeats")))
+
+
+def passages(text: bytes, repeats: set[int], min_words: int) -> list[dict[str, int]]:
     """Neighbouring repeated units joined; those of at least ``min_words`` words."""
-    runs: list[dict] = []
-    for x in repeats:
-        if runs and not text[runs[-1]["stop"]:x["start"]].strip():
-            runs[-1] = {"start": runs[-1]["start"], "stop": x["stop"],
-                        "words": runs[-1]["words"] + x["words"]}
-        else:
-            runs.append(dict(x))
+    runs, neighbours = [], False
+    for start, stop, words in _spans(text):
+        if start in repeats:
+            if not neighbours:
+                runs.append({"start": start, "stop": stop, "words": 0})
+            runs[-1]["stop"] = stop
+            runs[-1]["words"] += len(words)
+        neighbours = start in repeats
     return [x for x in runs if x["words"] >= min_words]
 
 
@@ -144,7 +133,7 @@ def _cut(docs: DataFrame, min_words: int) -> DataFrame:
         for part in slices(batches):
             texts, removed = part.column("text").cast(pa.binary()).to_pylist(), []
             for i, repeats in enumerate(part.column("repeats").to_pylist()):
-                gone = _passages(texts[i], repeats, min_words) if repeats and texts[i] else []
+                gone = passages(texts[i], set(repeats), min_words) if repeats and texts[i] else []
                 for x in reversed(gone):
                     texts[i] = texts[i][:x["start"]] + texts[i][x["stop"]:].lstrip(b" ")
                 removed.append(gone)
@@ -154,5 +143,5 @@ def _cut(docs: DataFrame, min_words: int) -> DataFrame:
                 names=["doc_id", "text", "removed", "removed_words", "rest"])
 
     kind = docs.schema["rest"].dataType.simpleString()
-    return docs.join(repeated_passages(docs, min_words), "doc_id", "left").mapInArrow(
+    return docs.join(repeated_units(docs), "doc_id", "left").mapInArrow(
         cut, f"doc_id bigint, text string, removed {_SPANS}, removed_words bigint, rest {kind}")
