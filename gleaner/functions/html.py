@@ -16,8 +16,7 @@ siblings. Character references are decoded in text and attribute values.
 
 from __future__ import annotations
 
-import re
-from html import escape, unescape
+from html import escape
 from html.parser import HTMLParser
 
 # Elements that never have content or an end tag.
@@ -45,26 +44,15 @@ class Comment(str):
 
 
 class Element:
-    """An element; its attributes are parsed from their source text when first read."""
+    """An element with its attributes and children."""
 
-    __slots__ = ("tag", "_attrs", "_raw_attrs", "children")
+    __slots__ = ("tag", "attrs", "children")
 
-    def __init__(self, tag, attrs, raw_attrs=None):
+    def __init__(self, tag, attrs):
         self.tag = tag
-        self._attrs = attrs
-        self._raw_attrs = raw_attrs
+        self.attrs = attrs
         self.children = []
 
-    @property
-    def attrs(self):
-        if self._attrs is None:
-            self._attrs = _attributes(self._raw_attrs)
-        return self._attrs
-
-    def may_have(self, name):
-        """False when the element surely lacks attribute ``name``."""
-        return self._attrs is not None or name in self._raw_attrs.lower()
-
     def classes(self):
         return self.attrs.get("class", "").split()
 
@@ -98,19 +86,14 @@ class Element:
 
 
 def class_matches(node, wanted):
-    """A class selector: one token of the attribute, or the whole token list."""
-    tokens = node.classes()
-    if wanted in tokens:
-        return True
-    return " ".join(tokens) == wanted
+    """A class selector: one token of the attribute, or the whole attribute as written."""
+    return wanted in node.classes() or node.attrs.get("class") == wanted
 
 
 def matches(node, tag, class_, id_, attr):
     if tag is not None and node.tag != tag:
         return False
-    if id_ is not None and (not node.may_have("id") or node.attrs.get("id") != id_):
-        return False
-    if class_ is not None and not node.may_have("class"):
+    if id_ is not None and node.attrs.get("id") != id_:
         return False
     if attr is not None and attr not in node.attrs:
         return False
@@ -172,149 +155,14 @@ class _TreeBuilder(HTMLParser):
         self.stack[-1].children.append(Comment(data))
 
 
-def _parse_with_html_parser(html):
+def parse(html):
+    """Parse a page into an :class:`Element` tree whose root has no tag."""
     builder = _TreeBuilder()
     builder.feed(html)
     builder.close()
     return builder.root
 
 
-# A direct tokenizer for the plain markup that most pages consist of: start tags
-# with simple names and plainly written attributes, end tags, comments, a doctype
-# and text. It makes exactly the tokens ``html.parser`` makes for that markup;
-# anything else (processing instructions, odd declarations, unusual spacing or
-# names inside tags) sends the whole page to ``html.parser`` instead.
-_WS = r"[ \t\n\r\f]"
-_TAG = re.compile(
-    r"<(?:(?P<start>[a-zA-Z][a-zA-Z0-9-]*)"
-    r"(?P<attrs>(?:" + _WS + r"+[a-zA-Z_:][-a-zA-Z0-9_:.]*"
-    r"(?:" + _WS + r"*=" + _WS + r"""*(?:"[^"]*"|'[^']*'|[^\s"'=<>`]+))?)*)"""
-    + _WS + r"*(?P<slash>/?)>"
-    r"|/(?P<end>[a-zA-Z][-.a-zA-Z0-9:_]*)" + _WS + r"*>"
-    r"|(?P<comment>!--)"
-    r"|(?P<doctype>![dD][oO][cC][tT][yY][pP][eE]))")
-_ATTR = re.compile(
-    r"([a-zA-Z_:][-a-zA-Z0-9_:.]*)(?:" + _WS + r"*=" + _WS
-    + r"""*("[^"]*"|'[^']*'|[^\s"'=<>`]+))?""")
-_COMMENT_END = re.compile(r"--\s*>")
-_RAW_TEXT_END = {tag: re.compile(r"</\s*%s\s*>" % tag, re.I) for tag in ("script", "style")}
-_ASCII_LETTERS = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ")
-
-
-class _Unsupported(Exception):
-    """Markup outside the direct tokenizer's grammar."""
-
-
-def _attributes(text):
-    values = {}
-    for m in _ATTR.finditer(text):
-        value = m.group(2)
-        if value is None:
-            value = ""
-        elif value[:1] in "\"'" and value[:1] == value[-1:] and len(value) >= 2:
-            value = value[1:-1]
-        if value:
-            value = unescape(value)
-        values[m.group(1).lower()] = value
-    return values
-
-
-def _parse_direct(html):
-    root = Element(None, {})
-    stack = [root]
-    open_count = {}
-    n = len(html)
-    pos = 0
-    while pos < n:
-        j = html.find("<", pos)
-        if j < 0:
-            j = n
-        if j > pos:
-            text = html[pos:j]
-            if "&" in text:
-                text = unescape(text)
-            children = stack[-1].children
-            if children and type(children[-1]) is str:
-                children[-1] = children[-1] + text
-            else:
-                children.append(text)
-        if j >= n:
-            break
-        m = _TAG.match(html, j)
-        if m is None:
-            nxt = html[j + 1:j + 2]
-            if nxt in _ASCII_LETTERS or nxt in ("/", "!", "?"):
-                raise _Unsupported(j)
-            children = stack[-1].children
-            if children and type(children[-1]) is str:
-                children[-1] = children[-1] + "<"
-            else:
-                children.append("<")
-            pos = j + 1
-            continue
-        tag = m.group("start")
-        if tag is not None:
-            tag = tag.lower()
-            raw = m.group("attrs")
-            node = Element(tag, None if raw else {}, raw)
-            stack[-1].children.append(node)
-            pos = m.end()
-            if m.group("slash") or tag in VOID_ELEMENTS:
-                continue
-            stack.append(node)
-            open_count[tag] = open_count.get(tag, 0) + 1
-            raw_end = _RAW_TEXT_END.get(tag)
-            if raw_end is not None:
-                close = raw_end.search(html, pos)
-                if close is None:
-                    raise _Unsupported(pos)
-                if close.start() > pos:
-                    node.children.append(html[pos:close.start()])
-                while stack[-1] is not node:
-                    popped = stack.pop()
-                    open_count[popped.tag] -= 1
-                stack.pop()
-                open_count[tag] -= 1
-                pos = close.end()
-            continue
-        end = m.group("end")
-        if end is not None:
-            end = end.lower()
-            if open_count.get(end):
-                while len(stack) > 1:
-                    popped = stack.pop()
-                    open_count[popped.tag] -= 1
-                    if popped.tag == end:
-                        break
-            pos = m.end()
-            continue
-        if m.group("comment") is not None:
-            close = _COMMENT_END.search(html, j + 4)
-            if close is None:
-                raise _Unsupported(j)
-            stack[-1].children.append(Comment(html[j + 4:close.start()]))
-            pos = close.end()
-            continue
-        gt = html.find(">", j + 9)
-        if gt < 0:
-            raise _Unsupported(j)
-        stack[-1].children.append(Comment(html[j + 2:gt]))
-        pos = gt + 1
-    return root
-
-
-def parse(html):
-    """Parse a page into an :class:`Element` tree whose root has no tag.
-
-    Plain markup goes through a direct tokenizer; a page with anything else is
-    parsed with ``html.parser``. Both give the same tree for plain markup.
-    """
-    try:
-        return _parse_direct(html)
-    except _Unsupported:
-        return _parse_with_html_parser(html)
-
-
 def find_results_list(root, container_id=CARDS_CONTAINER_ID, list_class=RESULTS_LIST_CLASS):
     """The card list of a parsed page: the first matching ``ul`` under the container."""
     container = root.find(id_=container_id)

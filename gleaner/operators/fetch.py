@@ -50,13 +50,12 @@ def _fetch_batches(make_fetcher: Callable[[], Fetcher]):
 
 
 def fetch_pages(requests: DataFrame, make_fetcher: Callable[[], Fetcher],
-                partitions: int | None = None) -> DataFrame:
+                partitions: int = 64) -> DataFrame:
     """Each ``(key, url)`` request with the fetched page: ``key, url, http_status, html,
-    error``. ``make_fetcher`` is called once per task on the executors."""
+    error``. ``make_fetcher`` is called once per task on the executors; the URLs are
+    spread over ``partitions`` tasks."""
     ship_package(requests.sparkSession)
-    urls = requests.select("url").distinct()
-    if partitions:
-        urls = urls.repartition(partitions, "url")
+    urls = requests.select("url").distinct().repartition(partitions, "url")
     fetched = checkpoint_frame(requests.sparkSession,
                                urls.mapInPandas(_fetch_batches(make_fetcher), FETCHED_SCHEMA))
     return requests.select("key", "url").join(fetched, "url", "left").select(

@@ -106,12 +106,18 @@ def crawl_export_listing_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_listing_files_from(spark: SparkSession, folder: str, topic_path: str,
-                               topic: str = LISTING_TOPIC, partitions: int = 1) -> DataFrame:
-    """Publish every line of the ``*.csv`` files in ``folder`` as an unkeyed message."""
-    lines = scan_listing_files(spark, folder)
-    append_to_topic(spark, lines.select(F.lit(None).cast("binary").alias("key"),
-                                        F.col("value")), topic_path, topic, partitions,
-                    keyed=False)
+                               topic: str = LISTING_TOPIC) -> DataFrame:
+    """Publish every line of the ``*.csv`` files in ``folder`` as an unkeyed message.
+
+    Messages follow the crawl and page numbers in the files' names, then the lines.
+    """
+    name = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1)
+    number = lambda group: F.regexp_extract(name, r"^(\d+)-(\d+)", group).try_cast("bigint")
+    lines = scan_listing_files(spark, folder).select(
+        F.lit(None).cast("binary").alias("key"), "value", number(1).alias("crawl"),
+        number(2).alias("page"), name.alias("file"), F.monotonically_increasing_id().alias("line"))
+    append_to_topic(spark, lines, topic_path, topic,
+                    order=[F.col(c) for c in ("crawl", "page", "file", "line")])
     return read_topic(spark, topic_path)
 
 

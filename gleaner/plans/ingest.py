@@ -15,10 +15,13 @@ from gleaner.operators.merge import listing_candidates, merge_insert_new, pendin
 from gleaner.plans.archive import export_listing_files, publish_listing_files_from
 from gleaner.sources.jobs_table import JobsTable
 from gleaner.sources.tables import read_table, table_path
-from gleaner.sources.topic import append_to_topic, next_offsets, read_topic, read_topic_stream
+from gleaner.sources.topic import append_to_topic, in_small_files, read_topic, read_topic_stream
 from gleaner.sources.workspace import run_folder
 from gleaner.streaming import jobs as streams
 
+# Requests that one micro-batch of enrichment reads at most.
+MAX_REQUESTS = 10_000
+
 
 def seeded_table(spark: SparkSession, jobs: DataFrame, folder: str) -> JobsTable:
     """A new jobs table at ``folder`` holding the rows of ``jobs`` as they are."""
@@ -121,24 +124,26 @@ def dispatch_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = os.path.join(work, "request_topic")
     checkpoint = os.path.join(work, "checkpoint")
     streams.dispatch_stream(spark, table, topic, checkpoint)
-    after_first = next_offsets(spark, topic)
+    last = read_topic(spark, topic).agg(F.max("offset")).first()[0]
     streams.ingest_batch(read_table(spark, data_dir, "listing_messages"), table,
                          os.path.join(work, "quarantine"))
     streams.dispatch_stream(spark, table, topic, checkpoint)
-    first_end = F.lit(0).cast("bigint")
-    for partition, nxt in after_first.items():
-        first_end = F.when(F.col("partition") == partition, F.lit(nxt)).otherwise(first_end)
     return read_topic(spark, topic).select(
-        F.when(F.col("offset") < first_end, F.lit(1)).otherwise(F.lit(2)).alias("run"),
+        F.when(F.col("offset") <= F.lit(-1 if last is None else last), F.lit(1)).otherwise(F.lit(2)).alias("run"),
         F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
 
 
 def enrich_postings_stream(spark: SparkSession, data_dir: str,
-                           max_per_trigger: int | None = None) -> DataFrame:
-    """Stream posting requests, store each requested job's normalized page, return the table."""
+                           max_requests: int = MAX_REQUESTS) -> DataFrame:
+    """Stream posting requests, store each requested job's normalized page, return the table.
+
+    A micro-batch reads at most ``max_requests`` requests.
+    """
     work = run_folder(spark, "enrich_postings_stream")
     table = seeded_table(spark, read_table(spark, data_dir, "jobs"), os.path.join(work, "jobs"))
-    source = read_topic_stream(spark, table_path(data_dir, "posting_requests"), max_per_trigger)
+    source = read_topic_stream(spark, in_small_files(
+        spark, read_table(spark, data_dir, "posting_requests"), os.path.join(work, "requests"),
+        max_requests), max_per_trigger=1)
     streams.enrich_stream(spark, source, table, read_table(spark, data_dir, "posting_pages"),
                           os.path.join(work, "checkpoint"), os.path.join(work, "failed_fetches"))
     return table.read()

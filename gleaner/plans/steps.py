@@ -111,10 +111,7 @@ def _stream_into(spark: SparkSession, source: DataFrame, name: str) -> DataFrame
     def append(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("append").parquet(out)
 
-    query = (source.writeStream.foreachBatch(append)
-             .option("checkpointLocation", os.path.join(work, "checkpoint"))
-             .trigger(availableNow=True).start())
-    drain(query)
+    drain(source, append, os.path.join(work, "checkpoint"))
     if not files.exists(spark, out):
         return spark.createDataFrame([], source.schema)
     return spark.read.schema(source.schema).parquet(out)
@@ -126,9 +123,11 @@ def read_topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stream_into(spark, source, "read_topic_stream")
 
 
-def read_topic_throttled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The request topic read as a stream at most one file per micro-batch."""
-    source = _topic_source(spark, data_dir, "posting_requests", max_per_trigger=1)
+def read_topic_throttled(spark: SparkSession, data_dir: str, max_messages: int = 10_000) -> DataFrame:
+    """The request topic read as a stream of at most ``max_messages`` per micro-batch."""
+    folder = topics.in_small_files(spark, read_table(spark, data_dir, "posting_requests"),
+                                   os.path.join(run_folder(spark, "throttled_topic"), "topic"), max_messages)
+    source = topics.read_topic_stream(spark, folder, max_per_trigger=1)
     return _stream_into(spark, source, "read_topic_throttled")
 
 

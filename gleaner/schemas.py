@@ -23,6 +23,7 @@ POSTINGS_SCHEMA = StructType([
     StructField("FingerPrint", StringType(), False),
     StructField("Posting", StringType(), True),
     StructField("PostingFingerPrint", StringType(), True),
+    StructField("rank_run", LongType(), False),
     StructField("rank_offset", LongType(), False),
     StructField("rank_partition", IntegerType(), False),
     StructField("has_posting", BooleanType(), False),

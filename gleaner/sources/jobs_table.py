@@ -6,8 +6,9 @@ replaces the previous posting of its key. So the table is kept as
 * ``listings/``: one row per fingerprint, appended by ingest after an anti-join
   on the key, so a replayed batch finds its keys and adds nothing;
 * ``postings/``: posting versions ``(FingerPrint, Posting, PostingFingerPrint,
-  rank_offset, rank_partition)``, appended by enrichment; the version with the
-  highest rank (the request's offset, then partition) is the current one.
+  rank_run, rank_offset, rank_partition)``, appended by enrichment; the version with
+  the highest rank (the enrichment run, then the request's offset and partition) is
+  the current one.
 
 The table as users see it is ``listings`` left-joined to the current posting of
 each key. Writers append new files and never rewrite old ones, so a batch that
@@ -21,6 +22,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 from gleaner.schemas import (JOBS_COLUMNS, JOBS_SCHEMA, LISTING_COLUMNS, LISTINGS_SCHEMA,
                              POSTINGS_SCHEMA)
@@ -30,7 +32,8 @@ LISTINGS = "listings"
 POSTINGS = "postings"
 
 # Rank of postings that were in a table before any request updated it.
-SEED_RANK = (-1, -1)
+SEED_RANK = {"rank_run": -1, "rank_offset": -1, "rank_partition": -1}
+RANK = list(SEED_RANK)
 
 
 class NotAJobsTable(Exception):
@@ -110,11 +113,25 @@ class JobsTable:
 
     def current_postings(self) -> DataFrame:
         """The current posting per key: ``FingerPrint, Posting, PostingFingerPrint``."""
-        best = (self.postings().groupBy("FingerPrint")
-                .agg(F.max(F.struct("rank_offset", "rank_partition", "Posting",
-                                    "PostingFingerPrint")).alias("_v")))
-        return best.select("FingerPrint", F.col("_v.Posting").alias("Posting"),
-                           F.col("_v.PostingFingerPrint").alias("PostingFingerPrint"))
+        return self.current_versions().select("FingerPrint", "Posting", "PostingFingerPrint")
+
+    def current_versions(self) -> DataFrame:
+        """The highest-ranked posting version per key, with its rank.
+
+        The version is chosen on narrow columns and its text joined in afterwards;
+        versions of equal rank hold one request's page, and any of them will do.
+        """
+        rank = F.struct(*RANK, "PostingFingerPrint")
+        versions = self.postings()
+        best = versions.groupBy("FingerPrint").agg(F.max(rank).alias("_best"))
+        return (versions.withColumn("_rank", rank).join(best, "FingerPrint")
+                .filter(F.col("_rank").eqNullSafe(F.col("_best"))).drop("_rank", "_best")
+                .dropDuplicates(["FingerPrint"]))
+
+    def next_run(self) -> int:
+        """The number of a new enrichment run: one above all runs that stored postings."""
+        last = self.postings().agg(F.max("rank_run")).first()[0]
+        return max(0, -1 if last is None else last) + 1
 
     def keys_with_posting(self, keys: DataFrame | None = None) -> DataFrame:
         """Keys whose current posting is non-null, optionally only among ``keys``.
@@ -127,7 +144,7 @@ class JobsTable:
             versions = versions.join(keys.select("FingerPrint").distinct(), "FingerPrint",
                                      "left_semi")
         current = (versions.groupBy("FingerPrint")
-                   .agg(F.max(F.struct("rank_offset", "rank_partition", "has_posting"))
+                   .agg(F.max(F.struct(*RANK, "has_posting"))
                         .alias("_v")))
         return current.filter(F.col("_v.has_posting")).select("FingerPrint")
 
@@ -150,7 +167,7 @@ class JobsTable:
     def append_postings(self, updates: DataFrame) -> None:
         """Append posting versions for keys the table holds; other keys are dropped.
 
-        ``updates`` has ``FingerPrint, Posting, PostingFingerPrint, rank_offset,
+        ``updates`` has ``FingerPrint, Posting, PostingFingerPrint, rank_run, rank_offset,
         rank_partition``.
         """
         known = (updates.join(self.listings().select("FingerPrint"), "FingerPrint", "left_semi")
@@ -167,8 +184,8 @@ class JobsTable:
         rows.select(*LISTING_COLUMNS).write.mode(mode).parquet(self.listings_path)
         seeded = rows.filter(F.col("Posting").isNotNull() | F.col("PostingFingerPrint").isNotNull())
         (seeded.select("FingerPrint", "Posting", "PostingFingerPrint",
-                       F.lit(SEED_RANK[0]).cast("bigint").alias("rank_offset"),
-                       F.lit(SEED_RANK[1]).cast("int").alias("rank_partition"),
+                       *[F.lit(x).cast(POSTINGS_SCHEMA[c].dataType).alias(c)
+                         for c, x in SEED_RANK.items()],
                        F.col("Posting").isNotNull().alias("has_posting"))
          .write.mode(mode).parquet(self.postings_path))
 
@@ -187,12 +204,7 @@ def snapshot(table: JobsTable, path: str) -> JobsTable:
         raise FileExistsError(path)
     new = JobsTable(spark, path)
     table.listings().write.mode("errorifexists").parquet(new.listings_path)
-    # The rank comes first in the struct, so the maximum is the current version.
-    current = (table.postings().groupBy("FingerPrint")
-               .agg(F.max(F.struct("rank_offset", "rank_partition", "Posting",
-                                   "PostingFingerPrint", "has_posting")).alias("_v")))
-    (current.select("FingerPrint", *[F.col(f"_v.{c}").alias(c)
-                                     for c in POSTINGS_SCHEMA.fieldNames() if c != "FingerPrint"])
+    (table.current_versions().select(*POSTINGS_SCHEMA.fieldNames())
      .write.mode("errorifexists").parquet(new.postings_path))
     return new
 
@@ -200,8 +212,18 @@ def snapshot(table: JobsTable, path: str) -> JobsTable:
 def create_jobs_table(spark: SparkSession, path: str) -> DataFrame:
     """Open the jobs table at ``path`` (creating an empty one when absent) and read it.
 
-    Fails, writing nothing, when the path holds something that is not a jobs table.
+    A plain Parquet table with the seven columns is returned unchanged. Fails, writing
+    nothing, when the path holds something that is not a jobs table.
     """
+    if files.exists(spark, path) and not (
+            files.is_dir(spark, path) and {LISTINGS, POSTINGS} <= set(files.child_names(spark, path))):
+        try:
+            plain = spark.read.parquet(path)
+        except AnalysisException as exc:
+            raise NotAJobsTable(f"{path} holds no jobs table") from exc
+        if [(f.name, f.dataType) for f in plain.schema] != [(f.name, f.dataType) for f in JOBS_SCHEMA]:
+            raise NotAJobsTable(f"{path} has columns {plain.schema.simpleString()}")
+        return plain
     table = JobsTable.open_or_create(spark, path)
     return table.read().select(
         *[F.col(f.name) for f in JOBS_SCHEMA.fields])

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 def table_path(folder: str, name: str) -> str:
     """Path of table ``name`` in ``folder``: ``name.parquet`` or a ``name`` directory."""
     single = os.path.join(folder, f"{name}.parquet")
-    if folder.startswith(("s3:", "s3a:", "gs:", "abfs:", "hdfs:")) or os.path.exists(single):
+    if "://" in folder or os.path.exists(single):
         return single
     return os.path.join(folder, name)
 

@@ -5,16 +5,11 @@ timestampType, key, value``. Writers append new files, readers read the folder
 in batch or as a file stream (new files become new micro-batches). With
 ``fmt="kafka"`` the same calls go to Spark's Kafka connector instead, with the
 options passed through.
-
-Next free offsets are kept beside the messages in ``_end_offsets/`` (Spark's
-readers skip names that start with ``_``): one small file per append, written
-before the messages, so a writer finds where to continue without reading the
-topic, and a write that fails after it leaves only a gap in the offsets.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleaner.schemas import MESSAGE_SCHEMA
@@ -23,8 +18,10 @@ from gleaner.sources.tables import stream_path
 
 MESSAGE_COLUMNS = [f.name for f in MESSAGE_SCHEMA.fields]
 
-# Bits of monotonically_increasing_id() that count rows within one Spark partition.
-_ROW_BITS = (1 << 33) - 1
+# monotonically_increasing_id() numbers the rows of a task in its lowest 33 bits; ordered
+# appends keep the task's number too, which leaves room for 32,768 appends of 32,768 tasks.
+_ROW_BITS = 33
+_ORDERED_BITS = 48
 
 
 def read_topic(spark: SparkSession, path: str, fmt: str = "parquet", **options) -> DataFrame:
@@ -55,60 +52,42 @@ def read_topic_stream(spark: SparkSession, path: str, max_per_trigger: int | Non
     return reader.parquet(stream_path(path))
 
 
-END_OFFSETS = "_end_offsets"
-
-
-def next_offsets(spark: SparkSession, path: str) -> dict[int, int]:
-    """The next free offset of each partition of a topic folder (one entry per partition).
-
-    Read from the end-offset records when the folder has them, else from the
-    messages themselves (a topic written by another writer).
-    """
-    if not files.exists(spark, path):
-        return {}
-    ends = path.rstrip("/") + "/" + END_OFFSETS
-    if files.exists(spark, ends):
-        rows = (spark.read.parquet(ends).groupBy("partition")
-                .agg(F.max("next_offset").alias("next")).collect())
-    else:
-        rows = (read_topic(spark, path).groupBy("partition")
-                .agg((F.max("offset") + 1).alias("next")).collect())
-    return {r["partition"]: r["next"] for r in rows}
-
-
 def append_to_topic(spark: SparkSession, messages: DataFrame, path: str, topic: str,
-                    partitions: int = 1, keyed: bool = True, fmt: str = "parquet",
+                    append: int = 0, order: list[Column] | None = None, fmt: str = "parquet",
                     **options) -> None:
     """Publish ``(key, value)`` rows (binary or string) as messages on ``topic``.
 
-    With ``keyed``, a message goes to the partition its key hashes to (so one
-    key's messages stay in order); otherwise messages are spread round-robin.
-    Each Spark task writes one topic partition and numbers its messages from
-    that partition's next free offset upward, so offsets rise within a
-    partition, possibly with gaps. Delivery is at least once: a retried write
-    may publish a batch again.
+    The tasks that hold the rows write them, each its own topic partition, whose
+    offsets rise. ``append`` numbers the appends to one topic: messages of a higher
+    one have higher offsets than all earlier ones. With ``order`` the messages are
+    sorted by it and lie in one topic partition, still written in parallel. Delivery
+    is at least once: a retried write may publish a batch again.
     """
+    if order:
+        messages = messages.repartitionByRange(*order).sortWithinPartitions(*order)
     msgs = messages.select(F.col("key").cast("binary").alias("key"),
                            F.col("value").cast("binary").alias("value"))
     if fmt == "kafka":
         (msgs.write.format("kafka").option("topic", topic).options(**options).save())
         return
-    base = next_offsets(spark, path)
-    spread = msgs.repartition(partitions, "key") if keyed else msgs.repartition(partitions)
-    start = F.lit(0).cast("bigint")
-    for p, nxt in base.items():
-        start = F.when(F.spark_partition_id() == p, F.lit(nxt)).otherwise(start)
-    numbered = spread.select(
-        F.lit(topic).alias("topic"),
-        F.spark_partition_id().alias("partition"),
-        (start + F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_BITS))).alias("offset"),
-        F.current_timestamp().alias("timestamp"),
-        F.lit(0).alias("timestampType"),
-        "key", "value").persist()
-    try:
-        ends = (numbered.groupBy("partition")
-                .agg((F.max("offset") + 1).alias("next_offset")))
-        ends.write.mode("append").parquet(path.rstrip("/") + "/" + END_OFFSETS)
-        numbered.write.mode("append").parquet(path)
-    finally:
-        numbered.unpersist()
+    row = F.monotonically_increasing_id()
+    if order:
+        partition, offset = F.lit(0), F.lit(append << _ORDERED_BITS) + row
+    else:
+        partition = F.spark_partition_id()
+        offset = F.lit(append << _ROW_BITS) + row.bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
+    (msgs.select(F.lit(topic).alias("topic"), partition.alias("partition"),
+                 offset.cast("bigint").alias("offset"), F.current_timestamp().alias("timestamp"),
+                 F.lit(0).alias("timestampType"), "key", "value")
+     .write.mode("append").parquet(path))
+
+
+def in_small_files(spark: SparkSession, topic: DataFrame, path: str, max_messages: int) -> str:
+    """Write a topic's messages to a new folder in offset order, ``max_messages`` a file at most.
+
+    A file is the least that a stream over a folder can read at once, so this bounds its
+    micro-batches: read the folder with ``max_per_trigger=1``.
+    """
+    (topic.select(*MESSAGE_COLUMNS).repartitionByRange("offset").sortWithinPartitions("offset")
+     .write.option("maxRecordsPerFile", max_messages).parquet(path))
+    return path

@@ -21,7 +21,6 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from gleaner.functions import records as R
 from gleaner.operators.merge import listing_candidates
@@ -36,30 +35,30 @@ POSTING_REQUEST_TOPIC = "get-posting"
 
 @dataclass
 class RunReport:
-    """What one run of a streaming job did."""
+    """What one run of a streaming job did: its batches that held rows, and those rows."""
     batches: int = 0
     rows_read: int = 0
-    progress: list = field(default_factory=list)
+    batch_rows: list[int] = field(default_factory=list)
 
 
-def drain(query: StreamingQuery) -> RunReport:
-    """Wait for an ``availableNow`` query to work off its backlog and stop."""
-    query.awaitTermination()
+def drain(source: DataFrame, handler, checkpoint: str) -> RunReport:
+    """Work off the backlog of ``source`` batch by batch and stop.
+
+    Rows are counted as each batch is handled, since a query keeps the progress of
+    its latest batches only.
+    """
     report = RunReport()
-    for p in query.recentProgress:
-        report.progress.append(p)
-        report.rows_read += int(p.numInputRows or 0)
-        if p.numInputRows:
-            report.batches += 1
-    return report
 
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        handler(batch, batch_id)
+        if rows := batch.count():
+            report.batches += 1
+            report.rows_read += rows
+            report.batch_rows.append(rows)
 
-def _start(source: DataFrame, handler, checkpoint: str) -> StreamingQuery:
-    return (source.writeStream
-            .foreachBatch(handler)
-            .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True)
-            .start())
+    (source.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+     .trigger(availableNow=True).start().awaitTermination())
+    return report
 
 
 # Ingest -------------------------------------------------------------------
@@ -102,7 +101,7 @@ def ingest_stream(spark: SparkSession, messages: DataFrame, table: JobsTable, ch
     """Stream listing messages into the jobs table until the backlog is drained."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         ingest_batch(batch, table, quarantine_path, _marker(checkpoint, "quarantined", batch_id))
-    return drain(_start(messages, handle, checkpoint))
+    return drain(messages, handle, checkpoint)
 
 
 # Dispatch -----------------------------------------------------------------
@@ -115,7 +114,7 @@ def pending_of(listings: DataFrame, table: JobsTable) -> DataFrame:
 
 
 def dispatch_stream(spark: SparkSession, table: JobsTable, requests_path: str, checkpoint: str,
-                    topic: str = POSTING_REQUEST_TOPIC, partitions: int = 1,
+                    topic: str = POSTING_REQUEST_TOPIC,
                     fmt: str = "parquet", **options) -> RunReport:
     """Stream the table's listings and publish one posting request per pending job.
 
@@ -129,19 +128,22 @@ def dispatch_stream(spark: SparkSession, table: JobsTable, requests_path: str, c
         # finds its marker and publishes nothing again.
         _once(spark, _marker(checkpoint, "published", batch_id),
               lambda: append_to_topic(spark, pending_of(batch, table), requests_path, topic,
-                                      partitions, fmt, **options))
-    return drain(_start(listings, handle, checkpoint))
+                                      append=batch_id, fmt=fmt, **options))
+    return drain(listings, handle, checkpoint)
 
 
 # Enrich -------------------------------------------------------------------
 
 def enrich_batch(requests: DataFrame, table: JobsTable, posting_pages: DataFrame,
-                 failures_path: str | None, marker: str | None = None) -> None:
+                 failures_path: str | None, marker: str | None = None,
+                 run: int | None = None) -> None:
     """Store the normalized page and its hash on each requested job with a page.
 
     Requests whose URL has no usable page are written to ``failures_path``; their
-    jobs keep their state. Each posting version is ranked by its request's
-    offset and partition, so the latest request of a key wins across batches.
+    jobs keep their state. Each posting version is ranked by its enrichment run,
+    then by its request's offset and partition: a later run replaces earlier
+    postings, and within a run the latest request of a key wins in any order of batches.
+    ``run`` is the run's number; by default the batch is a run of its own.
     With a ``marker``, a batch run again does not report its failures twice.
     """
     spark = requests.sparkSession
@@ -154,16 +156,30 @@ def enrich_batch(requests: DataFrame, table: JobsTable, posting_pages: DataFrame
         table.append_postings(updates.select(
             F.col("key").alias("FingerPrint"), "Posting",
             R.posting_fingerprint(F.col("Posting")).alias("PostingFingerPrint"),
+            F.lit(table.next_run() if run is None else run).cast("bigint").alias("rank_run"),
             F.col("offset").alias("rank_offset"), F.col("partition").alias("rank_partition")))
     finally:
         requests.unpersist()
 
 
+def _run_of(spark: SparkSession, table: JobsTable, checkpoint: str) -> int:
+    """The number of the enrichment run that a checkpoint belongs to, noted beside it."""
+    folder = f"{checkpoint.rstrip('/')}/enrichment-run"
+    if not files.exists(spark, folder):
+        files.touch(spark, f"{folder}/{table.next_run()}")
+    return max(int(x) for x in files.child_names(spark, folder) if x.isdigit())
+
+
 def enrich_stream(spark: SparkSession, requests: DataFrame, table: JobsTable,
                   posting_pages: DataFrame, checkpoint: str,
                   failures_path: str | None = None) -> RunReport:
-    """Stream posting requests into the table until the backlog is drained."""
+    """Stream posting requests into the table until the backlog is drained.
+
+    A checkpoint is one enrichment run, however often it is resumed.
+    """
+    run = _run_of(spark, table, checkpoint)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         enrich_batch(batch, table, posting_pages, failures_path,
-                     _marker(checkpoint, "failures", batch_id))
-    return drain(_start(requests, handle, checkpoint))
+                     _marker(checkpoint, "failures", batch_id), run)
+    return drain(requests, handle, checkpoint)

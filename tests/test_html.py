@@ -103,80 +103,10 @@ def test_normalize_handles_deep_nesting_without_recursion():
     assert H.normalize_html(html).count("\n") == 2 * 5000
 
 
-def dump(node):
-    """A structural dump of a tree, comments and text nodes included."""
-    out = []
-    stack = [(node, 0)]
-    while stack:
-        cur, depth = stack.pop()
-        if isinstance(cur, H.Element):
-            out.append((depth, "E", cur.tag, tuple(cur.attrs.items())))
-            stack.extend((c, depth + 1) for c in reversed(cur.children))
-        elif isinstance(cur, H.Comment):
-            out.append((depth, "C", str(cur)))
-        else:
-            out.append((depth, "T", cur))
-    return out
-
-
-def both_trees(html):
-    return dump(H._parse_with_html_parser(html)), dump(H.parse(html))
-
-
-def test_direct_tokenizer_matches_html_parser_on_stored_pages():
-    import os
-
-    import pyarrow.parquet as pq
-    root = os.environ["TEST_DATA_DIR"]
-    direct = 0
-    for folder in ("sf0.001", "sf0.01", "odd"):
-        for table in ("search_pages", "posting_pages"):
-            path = os.path.join(root, folder, f"{table}.parquet")
-            for html in pq.read_table(path, columns=["html"]).column("html").to_pylist():
-                if html is None:
-                    continue
-                slow, fast = both_trees(html)
-                assert fast == slow
-                try:
-                    H._parse_direct(html)
-                    direct += 1
-                except H._Unsupported:
-                    pass
-    assert direct > 0
-
-
-ODD_MARKUP = [
-    "<a href=x/>t</a>", "<br/><br>x</br>", "<p>a < b &amp; c &foo; &#233;</p>",
-    "<div a=1 b='2' c=\"3\" d>x</div>", "<DIV CLASS='X'>y</Div>", "<a href=\"a>b\">q</a>",
-    "<script>if (a < b) { x = '</p>'; }</script>after", "<style>p > a {}</style>",
-    "<script>never closed", "<!-- c -- >x<!---->", "<!doctype html><p>x", "<!DOCTYPE", "<?pi x?>y",
-    "<![CDATA[z]]>", "</ p>", "</>", "<a/b>", "<a =b>", "<a href==x>", "<a\x0bb=1>",
-    "<img src=a.png/>", "<p>x</span></p>", "tail <", "<li>one<li>two</ul>", "&amp", "<a b=c d=e>",
-    "<fb:like>x</fb:like>", "<p\xa0class=x>y</p>", "<a title='x\"y'>z</a>", "<p>\r\n</p>",
-]
-
-
-def test_direct_tokenizer_matches_html_parser_on_odd_markup():
-    for html in ODD_MARKUP:
-        slow, fast = both_trees(html)
-        assert fast == slow, html
-
-
-try:
-    from hypothesis import given, settings
-    from hypothesis import strategies as st
-
-    PIECES = st.sampled_from([
-        "<div>", "</div>", "<p class='a b'>", "</p>", "<li>", "</li>", "<br>", "<br/>", "<ul>",
-        "</ul>", "<a href=\"/x?a=1&amp;b=2\">", "</a>", "<script>", "</script>", "<!-- c -->",
-        "text", " ", "\n", "&amp;", "&lt;", "<", ">", "&", "'", '"', "=", "<span id=s>",
-        "</span>", "<h2 class=jobTitle>", "</h2>", "<!doctype html>", "</ div>", "<a/>"])
-
-    @settings(max_examples=300, deadline=None)
-    @given(st.lists(PIECES, max_size=30))
-    def test_direct_tokenizer_matches_html_parser_on_random_markup(pieces):
-        html = "".join(pieces)
-        slow, fast = both_trees(html)
-        assert fast == slow
-except ImportError:
-    pass
+def test_card_class_is_compared_as_written():
+    card = '<table class="{}"></table>'
+    wanted = H.CARD_TABLE_CLASS
+    assert H.parse(card.format(wanted)).find("table", class_=wanted)
+    # Made-up variants of the class attribute that are not a card's.
+    for other in (wanted.replace(" ", "  "), wanted + " ", " ".join(reversed(wanted.split()))):
+        assert H.parse(card.format(other)).find("table", class_=wanted) is None

@@ -59,3 +59,13 @@ def test_publish_sends_every_line_once(spark, sf001):
     assert published == file_lines
     assert sum(file_lines.values()) >= lines.count()
     assert topic.groupBy("partition", "offset").count().filter(F.col("count") > 1).count() == 0
+
+
+def test_scan_reads_only_listing_files_of_the_folder(spark, tmp_path):
+    (tmp_path / "old.csv").mkdir()
+    (tmp_path / "old.csv" / "0.csv").write_text("nested\n")
+    assert listing_files.scan_listing_files(spark, str(tmp_path / "old.csv")).count() == 1
+    (tmp_path / "1.csv").write_text("a\nb\n")
+    assert [r.value for r in listing_files.scan_listing_files(spark, str(tmp_path)).collect()] == ["a", "b"]
+    (tmp_path / "none").mkdir()
+    assert listing_files.scan_listing_files(spark, str(tmp_path / "none")).count() == 0

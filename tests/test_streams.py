@@ -1,6 +1,7 @@
 """The jobs table store and the streaming jobs that write it."""
 
 import os
+from datetime import datetime
 import tempfile
 
 import pytest
@@ -13,7 +14,8 @@ from gleaner.plans import ingest
 from gleaner.schemas import JOBS_COLUMNS
 from gleaner.sources.jobs_table import JobsTable, NotAJobsTable, create_jobs_table
 from gleaner.sources.tables import read_table, table_path
-from gleaner.sources.topic import append_to_topic, read_topic, read_topic_stream
+from gleaner.schemas import JOBS_SCHEMA, MESSAGE_SCHEMA
+from gleaner.sources.topic import append_to_topic, in_small_files, read_topic, read_topic_stream
 from gleaner.streaming import jobs as streams
 
 
@@ -128,12 +130,12 @@ def test_enrich_stream_equals_batch_whatever_the_batches(spark, odd):
 def test_topic_append_numbers_offsets(spark):
     path = fresh("topic")
     df = spark.createDataFrame([(None, "a"), (None, "b"), ("k", "c")], "key string, value string")
-    append_to_topic(spark, df, path, "t", partitions=2)
-    append_to_topic(spark, df, path, "t", partitions=2, keyed=False)
+    append_to_topic(spark, df, path, "t")
+    first = read_topic(spark, path).agg(F.max("offset")).first()[0]
+    append_to_topic(spark, df, path, "t", append=1)
     msgs = read_topic(spark, path)
     assert msgs.count() == 6
-    ends = msgs.groupBy("partition").agg(F.min("offset"), F.max("offset"), F.count("*")).collect()
-    assert all(r[0] in (0, 1) for r in ends)
+    assert msgs.filter(F.col("offset") > first).count() == 3
     assert msgs.groupBy("partition", "offset").count().filter("count > 1").count() == 0
     assert msgs.filter(F.col("key").isNull()).count() == 4
 
@@ -175,7 +177,7 @@ def test_stream_ingest_from_a_published_topic(spark, sf001):
     # Published in three appends, so the stream sees several files.
     for part in range(3):
         append_to_topic(spark, values.filter(F.col("offset") % 3 == part), topic, "job-listing",
-                        partitions=2, keyed=False)
+                        append=part)
     published = read_topic(spark, topic)
     assert published.count() == messages.count()
     table = ingest.seeded_table(spark, read_table(spark, sf001, "jobs"), os.path.join(work, "jobs"))
@@ -200,3 +202,57 @@ def test_a_batch_run_twice_writes_its_side_outputs_once(spark, odd):
         F.col("value").isNull() | ~F.is_valid_utf8(F.col("value").cast("string"))
         | ~F.col("value").cast("string").rlike(R.LISTING_PATTERN)).count()
     assert rejected.count() == rejected.select("partition", "offset").distinct().count()
+
+
+def test_rows_read_counts_more_batches_than_progress_keeps(spark):
+    work = fresh("work")
+    source = os.path.join(work, "rows")
+    spark.range(70).repartition(7).write.parquet(source)
+    kept = spark.conf.get("spark.sql.streaming.numRecentProgressUpdates")
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "3")
+    try:
+        stream = spark.readStream.schema("id bigint").option("maxFilesPerTrigger", 1).parquet(source)
+        report = streams.drain(stream, lambda batch, number: None, os.path.join(work, "ck"))
+    finally:
+        spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", kept)
+    assert (report.rows_read, report.batches) == (70, 7)
+
+
+def test_ordered_publishing_is_parallel_and_in_order(spark):
+    path = fresh("topic")
+    rows = spark.range(1000).repartition(5).selectExpr("CAST(NULL AS STRING) key", "CAST(id AS STRING) value", "id")
+    append_to_topic(spark, rows, path, "t", order=[F.desc("id")])
+    found = [int(r.value) for r in read_topic(spark, path).orderBy("offset").collect()]
+    assert found == list(range(999, -1, -1))
+
+
+def test_small_files_cap_the_messages_of_a_batch(spark, odd):
+    requests = read_table(spark, odd, "posting_requests")
+    work = fresh("work")
+    source = in_small_files(spark, requests, os.path.join(work, "requests"), 50)
+    report = streams.drain(read_topic_stream(spark, source, max_per_trigger=1), lambda batch, number: None,
+                           os.path.join(work, "ck"))
+    assert report.rows_read == requests.count()
+    assert max(report.batch_rows) <= 50
+
+
+def test_a_later_run_replaces_postings_of_higher_offsets(spark):
+    # Made-up job, requests and pages.
+    job = [("t", "c", "l", "u", "f", None, None)]
+    work = fresh("work")
+    table = ingest.seeded_table(spark, spark.createDataFrame(job, JOBS_SCHEMA), os.path.join(work, "jobs"))
+    columns = "fetch_id bigint, url string, fetched_at timestamp, http_status int, html string"
+    old = (1, "u", datetime(2026, 1, 5), 200, "<p>old</p>")
+    new = (2, "u", datetime(2026, 1, 6), 200, "<p>new</p>")
+    for offset, pages in ((500, [old]), (0, [old, new])):
+        request = [("t", 0, offset, datetime(2026, 1, 7), 0, b"f", b"u")]
+        streams.enrich_batch(spark.createDataFrame(request, MESSAGE_SCHEMA), table,
+                             spark.createDataFrame(pages, columns), None)
+    assert "new" in table.read().first()["Posting"]
+
+
+def test_opens_a_plain_table_of_the_seven_columns(spark, odd):
+    path = fresh("plain")
+    jobs = read_table(spark, odd, "jobs")
+    jobs.write.parquet(path)
+    assert_same(jobs, create_jobs_table(spark, path))
