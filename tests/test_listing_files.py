@@ -64,8 +64,8 @@ def test_publish_sends_every_line_once(spark, sf001):
 def test_scan_reads_only_listing_files_of_the_folder(spark, tmp_path):
     (tmp_path / "old.csv").mkdir()
     (tmp_path / "old.csv" / "0.csv").write_text("nested\n")
-    assert listing_files.scan_listing_files(spark, str(tmp_path / "old.csv")).count() == 1
+    assert scan_listing_files(spark, str(tmp_path / "old.csv")).count() == 1
     (tmp_path / "1.csv").write_text("a\nb\n")
-    assert [r.value for r in listing_files.scan_listing_files(spark, str(tmp_path)).collect()] == ["a", "b"]
+    assert [r.value for r in scan_listing_files(spark, str(tmp_path)).collect()] == ["a", "b"]
     (tmp_path / "none").mkdir()
-    assert listing_files.scan_listing_files(spark, str(tmp_path / "none")).count() == 0
+    assert scan_listing_files(spark, str(tmp_path / "none")).count() == 0
