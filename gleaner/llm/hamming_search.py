@@ -92,7 +92,8 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFram
         apart = [F.bit_count(_segment(differ, j, width)) for j in numbers]
         # A code shows in every segment within the radius; the first of the nearest ones reports it.
         first = F.array_position(F.array(*apart), F.array_min(F.array(*apart))) - 1
-        new = (probes.join(index, ["segment", "value"])
+        # Spark takes the probes for as small as the queries they come from; they must not be broadcast.
+        new = (probes.hint("merge").join(index, ["segment", "value"])
                .filter((F.array_min(F.array(*apart)) == radius) & (F.col("segment") == first))
                .select("query", F.bit_count(differ).alias("distance"), F.explode("ids").alias("id")))
         found = stored(_top(found.union(new) if found else new, ["query"], ["distance", "id"], k + 1), "nearest")
