@@ -78,23 +78,25 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFram
     numbers = range(parts)
     index = stored(entries.select("code", "ids", F.posexplode(F.array(*[
         _segment(F.col("code"), j, width) for j in numbers])).alias("segment", "value")), "segments")
-    open_queries = stored(queries.select(F.col("code").alias("query")).distinct(), "queries")
+    open_queries = stored(queries.select(F.col("code").alias("query")).distinct()
+                          .withColumn("bound", F.lit(BITS)), "queries")
     found = None
     answers = []
     for radius in range(width + 1):
         masks = [sum(1 << b for b in bits) for bits in itertools.combinations(range(width), radius)]
         probes = (open_queries
-                  .select("query", F.posexplode(F.array(*[_segment(F.col("query"), j, width) for j in numbers]))
+                  .select("query", "bound", F.posexplode(F.array(*[_segment(F.col("query"), j, width) for j in numbers]))
                           .alias("segment", "own"))
                   .withColumn("mask", F.explode(F.lit(np.array(masks, np.int64))))
-                  .select("query", "segment", F.col("own").bitwiseXOR(F.col("mask")).alias("value")))
+                  .select("query", "bound", "segment", F.col("own").bitwiseXOR(F.col("mask")).alias("value")))
         differ = F.col("query").bitwiseXOR(F.col("code"))
         apart = [F.bit_count(_segment(differ, j, width)) for j in numbers]
         # A code shows in every segment within the radius; the first of the nearest ones reports it.
         first = F.array_position(F.array(*apart), F.array_min(F.array(*apart))) - 1
         # Spark takes the probes for as small as the queries they come from; they must not be broadcast.
         new = (probes.hint("merge").join(index, ["segment", "value"])
-               .filter((F.array_min(F.array(*apart)) == radius) & (F.col("segment") == first))
+               .filter((F.bit_count(differ) <= F.col("bound"))
+                       & (F.array_min(F.array(*apart)) == radius) & (F.col("segment") == first))
                .select("query", F.bit_count(differ).alias("distance"), F.explode("ids").alias("id")))
         found = stored(_top(found.union(new) if found else new, ["query"], ["distance", "id"], k + 1), "nearest")
         covered = parts * (radius + 1) - 1
@@ -104,7 +106,11 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFram
             answers.append(found)
             break
         answers.append(found.join(done, "query", "left_semi"))
-        open_queries = stored(open_queries.join(done, "query", "left_anti"), "queries")
+        # With enough codes found, only those as near as the last of them can still matter.
+        bounds = (found.groupBy("query").agg(F.count(F.lit(1)).alias("n"), F.max("distance").alias("last"))
+                  .filter(F.col("n") > k).select("query", "last"))
+        open_queries = stored(open_queries.join(done, "query", "left_anti").join(bounds, "query", "left")
+                              .select("query", F.coalesce("last", F.lit(BITS)).alias("bound")), "queries")
         if open_queries.isEmpty():
             break
         found = found.join(done, "query", "left_anti")
