@@ -1,9 +1,11 @@
 """A small HTML tree walk on top of the standard library's ``html.parser``.
 
-Two per-row helpers live here, both pure Python and free of Spark so that
-executors can import them cheaply:
+The per-row helpers here are pure Python and free of Spark, so that executors
+can import them cheaply:
 
 * :func:`extract_cards` turns one search-result page into job-card tuples.
+* :func:`extract_salaries` gives the cards of a page that state a salary.
+* :func:`posting_details` gives the heading, description and date note of a posting.
 * :func:`normalize_html` rewrites a page one node per line, indented by depth.
 
 The tree follows the lenient rules of a naive HTML tree builder: a start tag
@@ -37,6 +39,11 @@ RESULT_CONTENT_CLASS = "resultContent"
 TITLE_CLASS = "jobTitle"
 COMPANY_CLASS = "companyName"
 LOCATION_CLASS = "companyLocation"
+SALARY_CLASS = "salary-snippet-container"
+
+# Selectors of a posting page.
+DESCRIPTION_ID = "jobDescriptionText"
+POSTED_CLASS = "date"
 
 
 class Comment(str):
@@ -84,6 +91,19 @@ class Element:
                 parts.append(node)
         return "".join(parts)
 
+    def text_lines(self):
+        """Each descendant text node outside scripts and styles, trimmed, one per line."""
+        lines = []
+        stack = [self]
+        while stack:
+            node = stack.pop()
+            if isinstance(node, Element):
+                if node.tag not in ("script", "style"):
+                    stack.extend(reversed(node.children))
+            elif not isinstance(node, Comment) and node.strip():
+                lines.append(node.strip())
+        return "\n".join(lines)
+
 
 def class_matches(node, wanted):
     """A class selector: one token of the attribute, or the whole attribute as written."""
@@ -169,6 +189,34 @@ def find_results_list(root, container_id=CARDS_CONTAINER_ID, list_class=RESULTS_
     return container.find("ul", class_=list_class) if container is not None else None
 
 
+def _card_contents(results, card_class=CARD_TABLE_CLASS, content_class=RESULT_CONTENT_CLASS):
+    """Position and content cell (``None`` if missing) of each item that holds a card table."""
+    items = [c for c in results.children if isinstance(c, Element) and c.tag == "li"]
+    for pos, item in enumerate(items):
+        table = item.find("table", class_=card_class)
+        if table is not None:
+            yield pos, table.find("td", class_=content_class)
+
+
+def read_cards(results, card_class=CARD_TABLE_CLASS, content_class=RESULT_CONTENT_CLASS,
+               title_class=TITLE_CLASS, company_class=COMPANY_CLASS,
+               location_class=LOCATION_CLASS):
+    """The cards of a card list, as :func:`extract_cards` describes them."""
+    cards = []
+    for pos, content in _card_contents(results, card_class, content_class):
+        heading = content.find("h2", class_=title_class) if content is not None else None
+        link = heading.find("a") if heading is not None else None
+        company = content.find("span", class_=company_class) if content is not None else None
+        location = content.find("div", class_=location_class) if content is not None else None
+        if (heading is None or link is None or "href" not in link.attrs
+                or company is None or location is None):
+            cards.append((pos, None, None, None, None, "incomplete_card"))
+            continue
+        cards.append((pos, heading.text(), company.text(), location.text(),
+                      link.attrs["href"], None))
+    return cards
+
+
 def extract_cards(html, container_id=CARDS_CONTAINER_ID, list_class=RESULTS_LIST_CLASS,
                   card_class=CARD_TABLE_CLASS, content_class=RESULT_CONTENT_CLASS,
                   title_class=TITLE_CLASS, company_class=COMPANY_CLASS,
@@ -186,24 +234,32 @@ def extract_cards(html, container_id=CARDS_CONTAINER_ID, list_class=RESULTS_LIST
     results = find_results_list(parse(html), container_id, list_class)
     if results is None:
         return "no_container", []
-    cards = []
-    items = [c for c in results.children if isinstance(c, Element) and c.tag == "li"]
-    for pos, item in enumerate(items):
-        table = item.find("table", class_=card_class)
-        if table is None:
-            continue
-        content = table.find("td", class_=content_class)
-        heading = content.find("h2", class_=title_class) if content is not None else None
-        link = heading.find("a") if heading is not None else None
-        company = content.find("span", class_=company_class) if content is not None else None
-        location = content.find("div", class_=location_class) if content is not None else None
-        if (heading is None or link is None or "href" not in link.attrs
-                or company is None or location is None):
-            cards.append((pos, None, None, None, None, "incomplete_card"))
-            continue
-        cards.append((pos, heading.text(), company.text(), location.text(),
-                      link.attrs["href"], None))
-    return None, cards
+    return None, read_cards(results, card_class, content_class, title_class, company_class,
+                            location_class)
+
+
+def extract_salaries(html, salary_class=SALARY_CLASS):
+    """The complete cards of a search-result page that state a salary.
+
+    Each is ``(card_pos, raw_title, company, location, href, salary_text)``.
+    """
+    results = find_results_list(parse(html))
+    if results is None:
+        return []
+    stated = {}
+    for pos, content in _card_contents(results):
+        salary = content.find("div", class_=salary_class) if content is not None else None
+        if salary is not None:
+            stated[pos] = salary.text()
+    return [card[:5] + (stated[card[0]],) for card in read_cards(results)
+            if card[5] is None and card[0] in stated]
+
+
+def posting_details(html):
+    """``(heading, description, posted)`` of a posting; a part that it lacks is ``None``."""
+    root = parse(html)
+    parts = (root.find("h1"), root.find(id_=DESCRIPTION_ID), root.find("span", class_=POSTED_CLASS))
+    return tuple(None if part is None else part.text_lines() for part in parts)
 
 
 def _start_tag(node):

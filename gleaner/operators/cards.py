@@ -101,6 +101,27 @@ def extract_job_cards(pages: DataFrame) -> DataFrame:
     return page_cards(pages).filter(~F.col("is_page")).select(*CARD_COLUMNS)
 
 
+SALARY_SCHEMA = ("crawl_id bigint, page_start int, fetched_at timestamp, card_pos int, raw_title string, "
+                 "Company string, Location string, href string, salary_text string")
+
+
+def _salaries_of_batches(batches):
+    for pdf in batches:
+        rows = [(crawl_id, page_start, fetched_at) + card
+                for crawl_id, page_start, fetched_at, html in zip(
+                    pdf["crawl_id"], pdf["page_start"], pdf["fetched_at"], pdf["html"])
+                for card in H.extract_salaries(html)]
+        yield pd.DataFrame(rows, columns=["crawl_id", "page_start", "fetched_at", "card_pos", "raw_title",
+                                          "Company", "Location", "href", "salary_text"])
+
+
+def salary_cards(pages: DataFrame) -> DataFrame:
+    """The complete cards of each page in ``pages`` that state a salary, with its text."""
+    ship_package(pages.sparkSession)
+    return (pages.select("crawl_id", "page_start", "fetched_at", "html")
+            .mapInPandas(_salaries_of_batches, SALARY_SCHEMA))
+
+
 def _has_container(html: pd.Series) -> pd.Series:
     return html.map(lambda h: None if h is None else H.find_results_list(H.parse(h)) is not None)
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gleaner.functions import records as R
 from gleaner.operators.cards import (chosen_fetches, has_cards_container, page_cards,
-                                     task_partitions)
+                                     salary_cards, task_partitions)
 from gleaner.operators.ordered import with_previous
 from gleaner.sources.workspace import checkpoint_frame
 
@@ -25,6 +25,12 @@ LISTING_OUT = ["crawl_id", "page_start", "card_pos", "JobTitle", "Company", "Loc
 FIRST_OFFSET, LAST_OFFSET, OFFSET_STEP = 0, 890, 10
 
 
+# Dollar amounts with commas between thousands and up to two decimals.
+AMOUNT_PATTERN = r"\$((?:\d{1,3}(?:,\d{3})+(?!\d)|\d+)(?:\.\d{1,2}(?!\d))?)"
+# The last word of a text, behind "a" or "an".
+PERIOD_PATTERN = r"(?U)(?:^|\s)an?\s+(\S+)\s*$"
+
+
 def search_page_urls(searches: DataFrame) -> DataFrame:
     """Every result-page URL of every saved search, active or not."""
     expanded = searches.select(
@@ -60,13 +66,7 @@ def parse_archive(search_pages: DataFrame,
     parsed = checkpoint_frame(spark, page_cards(chosen_fetches(search_pages)))
     pages = parsed.filter(F.col("is_page")).select(*PAGE_KEY)
     cards = parsed.filter(~F.col("is_page"))
-    good = cards.filter(F.col("error").isNull())
-    title = R.strip_title_badge(F.col("raw_title"))
-    url = R.absolute_link(F.col("href"), origin)
-    listed = good.select("crawl_id", "search_id", "page_start", "fetched_at", "card_pos",
-                         title.alias("JobTitle"), "Company", "Location", url.alias("Url"))
-    listed = listed.withColumn("FingerPrint", R.listing_fingerprint(
-        F.col("JobTitle"), F.col("Company"), F.col("Location"), F.col("Url")))
+    listed = _fingerprinted(cards.filter(F.col("error").isNull()), origin)
     per_page = (listed
                 .groupBy("crawl_id", "page_start", "FingerPrint")
                 .agg(F.min("card_pos").alias("card_pos"),
@@ -86,6 +86,33 @@ def parse_archive(search_pages: DataFrame,
     return listings.unionByName(errors), pages
 
 
+def _fingerprinted(cards: DataFrame, origin: str) -> DataFrame:
+    """Complete cards with the listing's title, URL and fingerprint."""
+    return (cards.withColumn("JobTitle", R.strip_title_badge(F.col("raw_title")))
+            .withColumn("Url", R.absolute_link(F.col("href"), origin))
+            .withColumn("FingerPrint", R.listing_fingerprint(
+                F.col("JobTitle"), F.col("Company"), F.col("Location"), F.col("Url"))))
+
+
+def listing_salaries(search_pages: DataFrame, origin: str = R.SITE_ORIGIN) -> DataFrame:
+    """The salary each listing last showed on a card: ``FingerPrint, shown_at, salary_text,
+    low, high, period``.
+
+    The latest card that states a salary counts; later cards without one don't
+    clear it. ``low`` and ``high`` are the smallest and greatest dollar amounts of the
+    text, and ``period`` is the word behind a final "a" or "an".
+    """
+    cards = _fingerprinted(salary_cards(chosen_fetches(search_pages)), origin)
+    last = (cards.groupBy("FingerPrint")
+            .agg(F.max(F.struct("fetched_at", "crawl_id", "page_start", "card_pos", "salary_text")).alias("last"))
+            .select("FingerPrint", F.col("last.fetched_at").alias("shown_at"), "last.salary_text"))
+    amounts = F.transform(F.regexp_extract_all("salary_text", F.lit(AMOUNT_PATTERN), 1),
+                          lambda x: F.replace(x, F.lit(",")).try_cast("decimal(12,2)"))
+    period = F.regexp_extract("salary_text", PERIOD_PATTERN, 1)
+    return last.select("FingerPrint", "shown_at", "salary_text", F.array_min(amounts).alias("low"),
+                       F.array_max(amounts).alias("high"), F.when(period != "", period).alias("period"))
+
+
 def crawl_extract_listings(search_pages: DataFrame, origin: str = R.SITE_ORIGIN) -> DataFrame:
     """Fingerprinted listings per page, with a row for each unreadable page or card."""
     return archive_listings(search_pages, origin).select(*LISTING_OUT)
@@ -150,7 +177,8 @@ def broken_search_pages(search_pages: DataFrame) -> DataFrame:
     reason = (F.when(F.col("html").isNull(), F.lit("no_response"))
               .when(F.col("http_status").isNull() | (F.col("http_status") != 200),
                     F.lit("status"))
-              .when(~has_cards_container(F.col("html")), F.lit("no_container")))
+              .when(~has_cards_container(F.when(F.col("http_status") == 200, F.col("html"))),
+                    F.lit("no_container")))
     return (fetches.select("crawl_id", "page_start", "fetched_at", "http_status",
                            reason.alias("reason"))
             .filter(F.col("reason").isNotNull()))

@@ -16,7 +16,7 @@ from gleaner.operators.messages import accepted_listings
 from gleaner.sources.workspace import checkpoint_frame
 
 # The value of the first 'jk' query parameter (at the start of the query or after '&').
-_JK_PARAMETER = r"^[^?#]*\?(?:[^&#]*&)*?jk=([^&#]*)"
+_JK_PARAMETER = r"^[^?#]*\?(?:[^&#]*&)*?jk=([^&]*)"
 # Sixteen lower-case hex digits after the last '-' of the path's last segment.
 _PATH_KEY = r"^[^?#]*/[^/?#]*-([0-9a-f]{16})(?:[?#].*)?$"
 

@@ -83,7 +83,12 @@ def fetch_posting_pages(requests: DataFrame, posting_pages: DataFrame) -> DataFr
     urls = pairs.select("url").distinct()
     resolved = resolve_urls(urls, posting_pages)
     return pairs.join(resolved, "url", "left").select("key", "url", "html", "fetched_at",
-                                                      "error")
+                                                      _error_of_request())
+
+
+def _error_of_request() -> Column:
+    """A request's error; a URL that isn't valid text matches no page and was never fetched."""
+    return F.when(F.col("url").isNull(), F.lit("not_fetched")).otherwise(F.col("error")).alias("error")
 
 
 def request_pages(requests: DataFrame, posting_pages: DataFrame,
@@ -95,7 +100,7 @@ def request_pages(requests: DataFrame, posting_pages: DataFrame,
     reqs = decoded_requests(requests)
     resolved = resolve_urls(reqs.select("url").distinct(), posting_pages, with_html)
     return reqs.join(resolved, "url", "left").select(
-        "key", "url", "partition", "offset", "fetch_id", "html", "error")
+        "key", "url", "partition", "offset", "fetch_id", "html", _error_of_request())
 
 
 def winning_fetches(requests: DataFrame, posting_pages: DataFrame) -> DataFrame:
@@ -154,6 +159,24 @@ def normalize_posting_pages(posting_pages: DataFrame) -> DataFrame:
     return normalized.withColumn("PostingFingerPrint", R.posting_fingerprint(F.col("Posting")))
 
 
+def _details(html: pd.Series) -> pd.DataFrame:
+    return pd.DataFrame([(None,) * 3 if h is None else H.posting_details(h) for h in html],
+                        columns=["heading", "description", "posted"], dtype=object)
+
+
+def posting_details(posting: Column) -> Column:
+    """``heading``, ``description`` and ``posted`` of a posting as plain text, in a struct."""
+    ship_package()
+    return F.pandas_udf(_details, "heading string, description string, posted string")(posting)
+
+
+def extract_posting_details(jobs: DataFrame) -> DataFrame:
+    """The plain text of each stored posting: ``FingerPrint, heading, description, posted``."""
+    return (jobs.filter(F.col("Posting").isNotNull())
+            .select("FingerPrint", posting_details(F.col("Posting")).alias("details"))
+            .select("FingerPrint", "details.*"))
+
+
 def failed_requests(requests: DataFrame, posting_pages: DataFrame) -> DataFrame:
     """Requests whose URL has no usable page: ``key, url, partition, offset, error``."""
     return (request_pages(requests, posting_pages, with_html=False)
@@ -242,9 +265,9 @@ def enrichment_backlog(requests: DataFrame, jobs: DataFrame, posting_pages: Data
                  .filter((F.col("http_status") == OK_STATUS) & F.col("html").isNotNull())
                  .select(F.col("url").alias("Url")).distinct()
                  .withColumn("_good", F.lit(True)))
-    job_state = (jobs.dropDuplicates(["FingerPrint"])
-                 .select(F.col("FingerPrint").alias("key"), "Url",
+    job_state = (jobs.select(F.col("FingerPrint").alias("key"), "Url",
                              F.col("Posting").isNull().alias("_pending"))
+                 .dropDuplicates(["key"])
                  .join(good_urls, "Url", "left")
                  .select("key", F.lit(True).alias("_known"), "_pending",
                          (F.col("_pending") & F.col("_good").isNotNull()).alias("_fetchable")))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleaner.operators import cards, crawl
+from gleaner.operators import cards, crawl, trace
 from gleaner.sources.listing_files import scan_listing_files, write_listing_files
 from gleaner.sources.tables import read_table
 from gleaner.sources.topic import append_to_topic, read_topic
@@ -85,6 +85,17 @@ def listings_per_search(spark: SparkSession, data_dir: str) -> DataFrame:
                                      read_table(spark, data_dir, "searches"))
 
 
+def listing_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The salary each listing last showed on its search card."""
+    return crawl.listing_salaries(_pages(spark, data_dir))
+
+
+def trace_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each listing got from the search archive to its stored posting."""
+    return trace.trace_listings(*[read_table(spark, data_dir, name) for name in (
+        "search_pages", "listing_messages", "jobs", "posting_requests", "posting_pages")])
+
+
 def export_listing_files(spark: SparkSession, search_pages: DataFrame,
                          folder: str) -> DataFrame:
     """Write the kept pages' listing files into ``folder`` and return the written lines.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gleaner.operators import identity, jobs
+from gleaner.operators import identity, jobs, postings, search
 from gleaner.sources.tables import read_table
 
 
@@ -45,3 +45,13 @@ def company_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 def canonical_listing_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Jobs grouped into postings by shared job key or identical URL."""
     return identity.canonical_listing_groups(spark, _jobs(spark, data_dir))
+
+
+def extract_posting_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Heading, description and date note of each stored posting, as plain text."""
+    return postings.extract_posting_details(_jobs(spark, data_dir))
+
+
+def search_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The jobs that each active saved search matches, scored by relevance."""
+    return search.search_jobs(read_table(spark, data_dir, "searches"), _jobs(spark, data_dir))
