@@ -66,7 +66,7 @@ def parse_archive(search_pages: DataFrame,
     parsed = checkpoint_frame(spark, page_cards(chosen_fetches(search_pages)))
     pages = parsed.filter(F.col("is_page")).select(*PAGE_KEY)
     cards = parsed.filter(~F.col("is_page"))
-    listed = _fingerprinted(cards.filter(F.col("error").isNull()), origin)
+    listed = fingerprinted(cards.filter(F.col("error").isNull()), origin)
     per_page = (listed
                 .groupBy("crawl_id", "page_start", "FingerPrint")
                 .agg(F.min("card_pos").alias("card_pos"),
@@ -86,7 +86,7 @@ def parse_archive(search_pages: DataFrame,
     return listings.unionByName(errors), pages
 
 
-def _fingerprinted(cards: DataFrame, origin: str) -> DataFrame:
+def fingerprinted(cards: DataFrame, origin: str = R.SITE_ORIGIN) -> DataFrame:
     """Complete cards with the listing's title, URL and fingerprint."""
     return (cards.withColumn("JobTitle", R.strip_title_badge(F.col("raw_title")))
             .withColumn("Url", R.absolute_link(F.col("href"), origin))
@@ -102,7 +102,7 @@ def listing_salaries(search_pages: DataFrame, origin: str = R.SITE_ORIGIN) -> Da
     clear it. ``low`` and ``high`` are the smallest and greatest dollar amounts of the
     text, and ``period`` is the word behind a final "a" or "an".
     """
-    cards = _fingerprinted(salary_cards(chosen_fetches(search_pages)), origin)
+    cards = fingerprinted(salary_cards(chosen_fetches(search_pages)), origin)
     last = (cards.groupBy("FingerPrint")
             .agg(F.max(F.struct("fetched_at", "crawl_id", "page_start", "card_pos", "salary_text")).alias("last"))
             .select("FingerPrint", F.col("last.fetched_at").alias("shown_at"), "last.salary_text"))

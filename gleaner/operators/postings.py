@@ -16,6 +16,7 @@ from gleaner.functions import records as R
 from gleaner.operators.merge import merge_update_postings
 from gleaner.operators.ordered import with_next_match, with_previous
 from gleaner.session import ship_package
+from gleaner.sources.workspace import checkpoint_frame
 
 OK_STATUS = 200
 GONE_STATUS = 410
@@ -38,31 +39,49 @@ def decoded_requests(requests: DataFrame) -> DataFrame:
                            R.utf8_text(F.col("value")).alias("url"))
 
 
-def usable_pages(posting_pages: DataFrame) -> DataFrame:
-    """The chosen fetch per URL: status 200 and html, latest ``fetched_at``, then highest
-    ``fetch_id``, as ``(url, fetch_id, fetched_at)``.
+def fetch_log(posting_pages: DataFrame) -> DataFrame:
+    """Every stored fetch without its page: ``url, fetch_id, fetched_at, usable``.
+
+    Telling whether a page is null reads the html column, so a job that needs the
+    log more than once should store it (see :func:`stored_fetch_log`).
+    """
+    usable = (F.col("http_status") == OK_STATUS) & F.col("html").isNotNull()
+    return posting_pages.select("url", "fetch_id", "fetched_at",
+                                F.coalesce(usable, F.lit(False)).alias("usable"))
+
+
+def stored_fetch_log(posting_pages: DataFrame) -> DataFrame:
+    """The fetch log in the shared checkpoint folder, so that pages are read for it only once."""
+    return checkpoint_frame(posting_pages.sparkSession, fetch_log(posting_pages))
+
+
+def usable_pages(log: DataFrame) -> DataFrame:
+    """The chosen fetch per URL of a fetch log: status 200 and html, latest ``fetched_at``,
+    then highest ``fetch_id``, as ``(url, fetch_id, fetched_at)``.
 
     Only narrow columns are aggregated (partially, before the shuffle); the html
     of a chosen fetch is joined in by ``fetch_id`` where it is needed.
     """
-    best = (posting_pages
-            .filter((F.col("http_status") == OK_STATUS) & F.col("html").isNotNull())
+    best = (log
+            .filter("usable")
             .groupBy("url")
             .agg(F.max(F.struct("fetched_at", "fetch_id")).alias("_best")))
     return best.select("url", F.col("_best.fetch_id").alias("fetch_id"),
                        F.col("_best.fetched_at").alias("fetched_at"))
 
 
-def resolve_urls(urls: DataFrame, posting_pages: DataFrame, with_html: bool = True) -> DataFrame:
+def resolve_urls(urls: DataFrame, posting_pages: DataFrame, with_html: bool = True,
+                 log: DataFrame | None = None) -> DataFrame:
     """For distinct ``url`` values: the chosen fetch and its html, or an error.
 
     ``error`` is ``not_fetched`` when the URL was never fetched and ``failed`` when
     no fetch of it succeeded. The html is read only for the chosen fetches of
-    the given URLs.
+    the given URLs. ``log`` is the pages' fetch log, if it is at hand.
     """
     # Only fetches of the given URLs matter: cutting the page log down to them
     # first keeps a small batch of requests from aggregating the whole log.
-    relevant = posting_pages.join(urls.select("url"), "url", "left_semi")
+    log = fetch_log(posting_pages) if log is None else log
+    relevant = log.join(urls.select("url"), "url", "left_semi")
     fetched = relevant.select("url").distinct().withColumn("_fetched", F.lit(True))
     chosen = urls.join(usable_pages(relevant), "url", "left")
     if with_html:
@@ -91,32 +110,33 @@ def _error_of_request() -> Column:
     return F.when(F.col("url").isNull(), F.lit("not_fetched")).otherwise(F.col("error")).alias("error")
 
 
-def request_pages(requests: DataFrame, posting_pages: DataFrame,
-                  with_html: bool = True) -> DataFrame:
+def request_pages(requests: DataFrame, posting_pages: DataFrame, with_html: bool = True,
+                  log: DataFrame | None = None) -> DataFrame:
     """Every request message with the resolution of its URL.
 
     Columns: ``key, url, partition, offset, fetch_id, html, error``.
     """
     reqs = decoded_requests(requests)
-    resolved = resolve_urls(reqs.select("url").distinct(), posting_pages, with_html)
+    resolved = resolve_urls(reqs.select("url").distinct(), posting_pages, with_html, log)
     return reqs.join(resolved, "url", "left").select(
         "key", "url", "partition", "offset", "fetch_id", "html", _error_of_request())
 
 
-def winning_fetches(requests: DataFrame, posting_pages: DataFrame) -> DataFrame:
+def winning_fetches(requests: DataFrame, posting_pages: DataFrame,
+                    log: DataFrame | None = None) -> DataFrame:
     """Per requested key with a usable page: the fetch of its winning request, the one
-    with the highest offset, then partition. Columns ``key, offset, partition, fetch_id``.
+    with the highest offset, then partition. Columns ``key, offset, partition, fetched_at,
+    fetch_id``.
 
     Chosen on narrow columns only; pages are joined in afterwards by ``fetch_id``.
     """
     reqs = decoded_requests(requests)
-    resolved = resolve_urls(reqs.select("url").distinct(), posting_pages, with_html=False)
-    return (reqs.join(resolved.filter(F.col("error").isNull()).select("url", "fetch_id"), "url")
+    resolved = resolve_urls(reqs.select("url").distinct(), posting_pages, False, log)
+    fetched = resolved.filter(F.col("error").isNull()).select("url", "fetched_at", "fetch_id")
+    return (reqs.join(fetched, "url")
             .groupBy("key")
-            .agg(F.max(F.struct("offset", "partition", "fetch_id")).alias("_best"))
-            .select("key", F.col("_best.offset").alias("offset"),
-                    F.col("_best.partition").alias("partition"),
-                    F.col("_best.fetch_id").alias("fetch_id")))
+            .agg(F.max(F.struct("offset", "partition", "fetched_at", "fetch_id")).alias("_best"))
+            .select("key", "_best.*"))
 
 
 def raw_posting_updates(requests: DataFrame, posting_pages: DataFrame) -> DataFrame:
@@ -132,22 +152,26 @@ def merge_raw_postings(jobs: DataFrame, requests: DataFrame, posting_pages: Data
     return merge_update_postings(jobs, raw_posting_updates(requests, posting_pages))
 
 
-def normalized_updates(requests: DataFrame, posting_pages: DataFrame) -> DataFrame:
-    """One ``(key, Posting, offset, partition)`` per requested key with a page.
+def normalized_updates(requests: DataFrame, posting_pages: DataFrame,
+                       log: DataFrame | None = None) -> DataFrame:
+    """One ``(key, Posting, offset, partition, fetched_at, fetch_id)`` per requested key with
+    a page.
 
     The winning request of a key is chosen first, on narrow columns; only the
     pages of winning requests are then joined in and normalized, once per page.
     """
-    win = winning_fetches(requests, posting_pages)
+    win = winning_fetches(requests, posting_pages, log)
     pages = (posting_pages.join(win.select("fetch_id").distinct(), "fetch_id", "left_semi")
              .select("fetch_id", normalize_html(F.col("html")).alias("Posting")))
-    return win.join(pages, "fetch_id").select("key", "Posting", "offset", "partition")
+    return win.join(pages, "fetch_id").select("key", "Posting", "offset", "partition", "fetched_at",
+                                              "fetch_id")
 
 
-def enrich_jobs(jobs: DataFrame, requests: DataFrame, posting_pages: DataFrame) -> DataFrame:
+def enrich_jobs(jobs: DataFrame, requests: DataFrame, posting_pages: DataFrame,
+                log: DataFrame | None = None) -> DataFrame:
     """The jobs table with every requested job that has a page given its normalized
     posting and hash, already enriched or not."""
-    return merge_update_postings(jobs, normalized_updates(requests, posting_pages))
+    return merge_update_postings(jobs, normalized_updates(requests, posting_pages, log))
 
 
 def normalize_posting_pages(posting_pages: DataFrame) -> DataFrame:
@@ -177,9 +201,10 @@ def extract_posting_details(jobs: DataFrame) -> DataFrame:
             .select("FingerPrint", "details.*"))
 
 
-def failed_requests(requests: DataFrame, posting_pages: DataFrame) -> DataFrame:
+def failed_requests(requests: DataFrame, posting_pages: DataFrame,
+                    log: DataFrame | None = None) -> DataFrame:
     """Requests whose URL has no usable page: ``key, url, partition, offset, error``."""
-    return (request_pages(requests, posting_pages, with_html=False)
+    return (request_pages(requests, posting_pages, False, log)
             .filter(F.col("error").isNotNull())
             .select("key", "url", "partition", "offset", "error"))
 

@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleaner.operators import cards, crawl, trace
-from gleaner.sources.listing_files import scan_listing_files, write_listing_files
+from gleaner.functions import records as R
+from gleaner.operators import cards, crawl, live_crawl, trace
+from gleaner.sources.listing_files import holds_listing_files, scan_listing_files, write_listing_files
 from gleaner.sources.tables import read_table
 from gleaner.sources.topic import append_to_topic, read_topic
 from gleaner.sources.workspace import run_folder
@@ -102,7 +103,12 @@ def export_listing_files(spark: SparkSession, search_pages: DataFrame,
 
     The lines come from the checkpointed parse of the pages and are numbered by
     card position, so the files and the returned rows are the same lines.
+
+    ``folder`` must not hold listing files yet: those of an earlier export may be of
+    pages that are no longer kept, and would be published again.
     """
+    if holds_listing_files(spark, folder):
+        raise FileExistsError(f"{folder} already holds listing files")
     lines, kept = crawl.export_lines(search_pages)
     lines = lines.select("crawl_id", "page_start", "line_no", "value")
     written = write_listing_files(spark, lines, kept, folder)
@@ -139,3 +145,21 @@ def publish_listing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     export_listing_files(spark, _pages(spark, data_dir), folder)
     topic = publish_listing_files_from(spark, folder, os.path.join(work, "topic"))
     return topic.select("topic", "key", "value")
+
+
+def crawl_to_files(searches: DataFrame, make_fetcher, work: str, **options) -> DataFrame:
+    """Crawl the active searches, write a listing file per readable page and report the rest.
+
+    The files go to ``files`` in the folder ``work``, the pages that failed or hold no card
+    list to ``broken_pages``. Returns the listings; ``options`` are those of the crawl.
+    """
+    spark = searches.sparkSession
+    listings, pages = live_crawl.crawl_searches(searches, make_fetcher, **options)
+    pages.filter("outcome != 'read'").write.parquet(os.path.join(work, "broken_pages"))
+    line = R.encode_listing_record(*[F.col(c) for c in ("JobTitle", "Company", "Location", "Url", "FingerPrint")])
+    written = write_listing_files(
+        spark, listings.select(F.col("search_id").alias("crawl_id"), "page_start",
+                               F.col("card_pos").alias("line_no"), line.alias("value")),
+        pages.filter("outcome = 'read'").withColumnRenamed("search_id", "crawl_id"), os.path.join(work, "files"))
+    written.agg(F.count(F.lit(1))).collect()
+    return listings

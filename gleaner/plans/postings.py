@@ -31,8 +31,9 @@ def enrich_postings_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich the jobs table in one batch; failed fetches are reported, the table written."""
     jobs, requests, pages = _inputs(spark, data_dir, "jobs", "posting_requests", "posting_pages")
     work = run_folder(spark, "enrich_postings_batch")
-    postings.failed_requests(requests, pages).write.parquet(os.path.join(work, "failed_fetches"))
-    enriched = postings.enrich_jobs(jobs, requests, pages)
+    log = postings.stored_fetch_log(pages)
+    postings.failed_requests(requests, pages, log).write.parquet(os.path.join(work, "failed_fetches"))
+    enriched = postings.enrich_jobs(jobs, requests, pages, log)
     enriched.write.parquet(os.path.join(work, "jobs"))
     return spark.read.parquet(os.path.join(work, "jobs"))
 

@@ -26,6 +26,8 @@ POSTINGS_SCHEMA = StructType([
     StructField("rank_run", LongType(), False),
     StructField("rank_offset", LongType(), False),
     StructField("rank_partition", IntegerType(), False),
+    StructField("rank_fetched_us", LongType(), False),
+    StructField("rank_fetch_id", LongType(), False),
     StructField("has_posting", BooleanType(), False),
 ])
 

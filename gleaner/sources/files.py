@@ -29,6 +29,18 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(hpath)]
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the file system it lies on, so that every process finds the same place."""
+    fs, hpath = _fs_path(spark, path)
+    return fs.makeQualified(hpath).toString()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents."""
+    fs, hpath = _fs_path(spark, path)
+    fs.mkdirs(hpath)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file at ``path`` (and its parent folders)."""
     fs, hpath = _fs_path(spark, path)

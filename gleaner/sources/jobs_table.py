@@ -6,9 +6,9 @@ replaces the previous posting of its key. So the table is kept as
 * ``listings/``: one row per fingerprint, appended by ingest after an anti-join
   on the key, so a replayed batch finds its keys and adds nothing;
 * ``postings/``: posting versions ``(FingerPrint, Posting, PostingFingerPrint,
-  rank_run, rank_offset, rank_partition)``, appended by enrichment; the version with
-  the highest rank (the enrichment run, then the request's offset and partition) is
-  the current one.
+  has_posting)`` with a rank, appended by enrichment; the version with the highest
+  rank (the enrichment run, then the request's offset and partition, then the page's
+  fetch time and number) is the current one.
 
 The table as users see it is ``listings`` left-joined to the current posting of
 each key. Writers append new files and never rewrite old ones, so a batch that
@@ -32,7 +32,8 @@ LISTINGS = "listings"
 POSTINGS = "postings"
 
 # Rank of postings that were in a table before any request updated it.
-SEED_RANK = {"rank_run": -1, "rank_offset": -1, "rank_partition": -1}
+SEED_RANK = {"rank_run": -1, "rank_offset": -1, "rank_partition": -1, "rank_fetched_us": -1,
+             "rank_fetch_id": -1}
 RANK = list(SEED_RANK)
 
 
@@ -167,8 +168,7 @@ class JobsTable:
     def append_postings(self, updates: DataFrame) -> None:
         """Append posting versions for keys the table holds; other keys are dropped.
 
-        ``updates`` has ``FingerPrint, Posting, PostingFingerPrint, rank_run, rank_offset,
-        rank_partition``.
+        ``updates`` has ``FingerPrint, Posting, PostingFingerPrint`` and the columns of ``RANK``.
         """
         known = (updates.join(self.listings().select("FingerPrint"), "FingerPrint", "left_semi")
                  .withColumn("has_posting", F.col("Posting").isNotNull()))

@@ -14,6 +14,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gleaner.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -47,8 +49,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, empty folder for one run of ``job`` under the checkpoint folder."""
     path = os.path.join(checkpoint_root(spark), "runs", f"{job}-{uuid.uuid4().hex[:12]}")
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=False)
+    files.make_folder(spark, path)
     return path
 
 

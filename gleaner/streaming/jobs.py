@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from gleaner.functions import records as R
 from gleaner.operators.merge import listing_candidates
 from gleaner.operators.messages import quarantine_malformed_messages
-from gleaner.operators.postings import failed_requests, normalized_updates
+from gleaner.operators.postings import failed_requests, normalized_updates, stored_fetch_log
 from gleaner.sources import files
 from gleaner.sources.jobs_table import JobsTable
 from gleaner.sources.topic import append_to_topic
@@ -136,28 +136,32 @@ def dispatch_stream(spark: SparkSession, table: JobsTable, requests_path: str, c
 
 def enrich_batch(requests: DataFrame, table: JobsTable, posting_pages: DataFrame,
                  failures_path: str | None, marker: str | None = None,
-                 run: int | None = None) -> None:
+                 run: int | None = None, log: DataFrame | None = None) -> None:
     """Store the normalized page and its hash on each requested job with a page.
 
     Requests whose URL has no usable page are written to ``failures_path``; their
     jobs keep their state. Each posting version is ranked by its enrichment run,
-    then by its request's offset and partition: a later run replaces earlier
-    postings, and within a run the latest request of a key wins in any order of batches.
-    ``run`` is the run's number; by default the batch is a run of its own.
+    then by its request's offset and partition, then by its page's fetch: a later run
+    replaces earlier postings, and within a run the latest request of a key wins in any
+    order of batches. ``run`` is the run's number; by default the batch is a run of its own.
+    ``log`` is the pages' stored fetch log; by default it is made for the batch.
     With a ``marker``, a batch run again does not report its failures twice.
     """
     spark = requests.sparkSession
+    log = stored_fetch_log(posting_pages) if log is None else log
     requests = requests.persist()
     try:
         if failures_path is not None:
-            _once(spark, marker, lambda: failed_requests(requests, posting_pages)
+            _once(spark, marker, lambda: failed_requests(requests, posting_pages, log)
                   .write.mode("append").parquet(failures_path))
-        updates = normalized_updates(requests, posting_pages)
+        updates = normalized_updates(requests, posting_pages, log)
         table.append_postings(updates.select(
             F.col("key").alias("FingerPrint"), "Posting",
             R.posting_fingerprint(F.col("Posting")).alias("PostingFingerPrint"),
             F.lit(table.next_run() if run is None else run).cast("bigint").alias("rank_run"),
-            F.col("offset").alias("rank_offset"), F.col("partition").alias("rank_partition")))
+            F.col("offset").alias("rank_offset"), F.col("partition").alias("rank_partition"),
+            F.unix_micros("fetched_at").alias("rank_fetched_us"),
+            F.col("fetch_id").alias("rank_fetch_id")))
     finally:
         requests.unpersist()
 
@@ -178,8 +182,9 @@ def enrich_stream(spark: SparkSession, requests: DataFrame, table: JobsTable,
     A checkpoint is one enrichment run, however often it is resumed.
     """
     run = _run_of(spark, table, checkpoint)
+    log = stored_fetch_log(posting_pages)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         enrich_batch(batch, table, posting_pages, failures_path,
-                     _marker(checkpoint, "failures", batch_id), run)
+                     _marker(checkpoint, "failures", batch_id), run, log)
     return drain(requests, handle, checkpoint)

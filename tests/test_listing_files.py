@@ -4,6 +4,7 @@ import os
 import tempfile
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from gleaner.plans import archive
@@ -58,6 +59,8 @@ def test_publish_sends_every_line_once(spark, sf001):
                 file_lines[("job-listing", None, line)] += 1
     assert published == file_lines
     assert sum(file_lines.values()) >= lines.count()
+    with pytest.raises(FileExistsError):
+        archive.export_listing_files(spark, read_table(spark, sf001, "search_pages"), folder)
     assert topic.groupBy("partition", "offset").count().filter(F.col("count") > 1).count() == 0
 
 

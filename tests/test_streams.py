@@ -256,3 +256,18 @@ def test_opens_a_plain_table_of_the_seven_columns(spark, odd):
     jobs = read_table(spark, odd, "jobs")
     jobs.write.parquet(path)
     assert_same(jobs, create_jobs_table(spark, path))
+
+
+def test_a_newer_fetch_wins_when_one_request_is_read_again_in_a_run(spark):
+    # Made-up job, request and pages.
+    jobs = spark.createDataFrame([("t", "c", "l", "u", "k", None, None)], JOBS_SCHEMA)
+    requests = spark.createDataFrame([("r", 0, 5, None, b"k", b"u")],
+                                     "topic string, partition int, offset bigint, timestamp timestamp, "
+                                     "key binary, value binary")
+    page = lambda n: spark.createDataFrame([(n, "u", datetime(2025, 1, n), 200, f"<p>{n}</p>")],
+                                           "fetch_id bigint, url string, fetched_at timestamp, "
+                                           "http_status int, html string")
+    table = ingest.seeded_table(spark, jobs, fresh("jobs"))
+    for n in (2, 3, 1):
+        streams.enrich_batch(requests, table, page(n), None, run=0)
+    assert "3" in table.read().first().Posting
