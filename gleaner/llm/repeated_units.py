@@ -7,9 +7,14 @@ same places wherever they stand. Units are normalised (ASCII letters
 lowered, white space runs to one space) and hashed. Over the whole corpus, the
 first occurrence of each digest by document id and position is the original; every
 later one is a repeat. Short sentences repeat by chance, so a repeat is cut only
-where neighbouring repeats make a passage of at least ``min_words`` words. Since a
-passage that was pasted into the middle of a line still holds whole sentences, it
-is found there too.
+where neighbouring repeats make a passage of at least ``min_words`` words.
+
+The units at both ends of a passage that was pasted into other text take in words
+around it, so they don't match, and the whole ones between may be too short. Hence
+windows of ``min_words`` words are hashed as well. Their places depend on the words
+alone: of any ``min_words + 1`` neighbouring windows, the one whose first word has
+the least checksum is taken. A repeated passage of ``2 * min_words`` words or more
+so shares at least one window with its original, wherever it stands.
 """
 
 from __future__ import annotations
@@ -33,7 +38,7 @@ _UNIT = re.compile(rb"[^\n]*?[.?!]+(?=[\x20\x09-\x0d])|[^\n]+")
 _WORD = re.compile(rb"[^\x20\x09-\x0d]+")
 # Sentences of more words are cut further.
 LONG_SENTENCE = 12
-_UNITS = pa.schema([("digest", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int32())])
+_UNITS = pa.schema([("digest", pa.int64()), ("doc_id", pa.int64()), ("place", pa.int64())])
 _SPANS = "array<struct<start:int,stop:int,words:int>>"
 
 
@@ -55,51 +60,96 @@ def _spans(text: bytes) -> Iterator[tuple[int, int, list[bytes]]]:
             yield start, unit.end(), own
 
 
-def unit_table(docs: DataFrame) -> DataFrame:
-    """``digest``, ``doc_id`` and ``start`` (in bytes) of each unit of every document with an id."""
+def _word_bounds(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word of a text starts and ends."""
+    raw = np.frombuffer(text, np.uint8)
+    inside = np.zeros(len(raw) + 2, np.int8)
+    inside[1:-1] = (raw != 32) & ((raw < 9) | (raw > 13))
+    change = np.diff(inside)
+    return np.flatnonzero(change == 1), np.flatnonzero(change == -1)
+
+
+def _windows(text: bytes, size: int) -> Iterator[tuple[int, list[bytes]]]:
+    """Start and lowered words of the windows that the words' checksums pick.
+
+    Windows of one repeated word are left out.
+    """
+    words = text.lower().split()
+    if len(words) < 2 * size:
+        return
+    n = len(words) - size + 1
+    # Checksum, then place: the least value of a group names its window, the first one of equals.
+    least = np.fromiter(map(crc32, words), np.int64, n) << 31 | np.arange(n)
+    width = 1
+    while width <= size:
+        step = min(width, size + 1 - width)
+        least = np.minimum(least[:-step], least[step:])
+        width += step
+    picked = least[np.flatnonzero(np.diff(least, prepend=-1))] & 0x7FFFFFFF
+    for at, start in zip(picked.tolist(), _word_bounds(text)[0][picked].tolist()):
+        own = words[at:at + size]
+        if own.count(own[0]) < size:
+            yield start, own
+
+
+def unit_table(docs: DataFrame, min_words: int) -> DataFrame:
+    """``digest``, ``doc_id`` and ``place`` of each unit and window of every document with an id.
+
+    ``place`` is twice the start in bytes, plus one for a window.
+    """
     ship_package(docs.sparkSession)
 
     def run(batches):
         for part in slices(batches, max_bytes=2 << 20):
-            digests, ids, starts = [], [], []
+            digests, ids, places = [], [], []
             for doc_id, text in zip(part.column("doc_id").to_pylist(), as_bytes(part)):
                 for start, _, words in _spans(text):
                     digests.append(xxhash.xxh3_64_intdigest(b" ".join(words)))
-                    starts.append(start)
-                ids += [doc_id] * (len(starts) - len(ids))
+                    places.append(2 * start)
+                for start, words in _windows(text, min_words):
+                    # Seeded apart, as a window may hold the words of a whole unit at the same place.
+                    digests.append(xxhash.xxh3_64_intdigest(b" ".join(words), 1))
+                    places.append(2 * start + 1)
+                ids += [doc_id] * (len(places) - len(ids))
             yield record_batch(_UNITS, digest=pa.array(np.array(digests, np.uint64).view(np.int64)),
-                               doc_id=ids, start=starts)
+                               doc_id=ids, place=places)
 
     return id_and_text(docs).filter("doc_id IS NOT NULL").mapInArrow(
-        run, "digest bigint, doc_id bigint, start int")
+        run, "digest bigint, doc_id bigint, place bigint")
 
 
-def repeated_units(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``repeats``: where its units start that repeat an earlier one.
+def repeated_units(docs: DataFrame, min_words: int) -> DataFrame:
+    """``doc_id`` and ``repeats``: the places of its units and windows that repeat an earlier one.
 
     Documents without such a unit have no row. Units with the same 64-bit digest
     count as equal. The first occurrences are written out before the join, so that
     Spark can split the rows of a unit that very many documents hold.
     """
-    all_units = unit_table(docs)
+    all_units = unit_table(docs, min_words)
     firsts = stored(all_units.groupBy("digest")
-                    .agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count(F.lit(1)).alias("times"))
+                    .agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count(F.lit(1)).alias("times"))
                     .filter("times > 1").select("digest", "first"), "first-units")
-    return (all_units.join(firsts, "digest").filter(F.struct("doc_id", "start") > F.col("first"))
-            .groupBy("doc_id").agg(F.collect_set("start").alias("repeats")))
+    return (all_units.join(firsts, "digest").filter(F.struct("doc_id", "place") > F.col("first"))
+            .groupBy("doc_id").agg(F.collect_set("place").alias("repeats")))
 
 
 def passages(text: bytes, repeats: set[int], min_words: int) -> list[dict[str, int]]:
-    """Neighbouring repeated units joined; those of at least ``min_words`` words."""
-    runs, neighbours = [], False
-    for start, stop, words in _spans(text):
-        if start in repeats:
-            if not neighbours:
-                runs.append({"start": start, "stop": stop, "words": 0})
-            runs[-1]["stop"] = stop
-            runs[-1]["words"] += len(words)
-        neighbours = start in repeats
-    return [x for x in runs if x["words"] >= min_words]
+    """Neighbouring repeated units and windows joined; those of at least ``min_words`` words."""
+    starts, stops = _word_bounds(text)
+    found, at = [], 0  # first word and end of each repeat
+    for start, _, words in _spans(text):
+        if 2 * start in repeats:
+            found.append((at, at + len(words)))
+        at += len(words)
+    windows = np.searchsorted(starts, [x >> 1 for x in repeats if x & 1]).tolist()
+    runs: list[list[int]] = []
+    for first, end in sorted(found + [(x, x + min_words) for x in windows]):
+        if runs and first <= runs[-1][1]:
+            runs[-1][1] = max(runs[-1][1], end)
+        else:
+            runs.append([first, end])
+    return [{"start": int(starts[first]), "stop": int(stops[end - 1]), "words": end - first}
+            for first, end in runs if end - first >= min_words]
 
 
 def cut_passages(docs: DataFrame, min_words: int = 25) -> DataFrame:
@@ -143,5 +193,5 @@ def _cut(docs: DataFrame, min_words: int) -> DataFrame:
                 names=["doc_id", "text", "removed", "removed_words", "rest"])
 
     kind = docs.schema["rest"].dataType.simpleString()
-    return docs.join(repeated_units(docs), "doc_id", "left").mapInArrow(
+    return docs.join(repeated_units(docs, min_words), "doc_id", "left").mapInArrow(
         cut, f"doc_id bigint, text string, removed {_SPANS}, removed_words bigint, rest {kind}")

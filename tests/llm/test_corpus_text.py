@@ -157,6 +157,31 @@ def test_repeated_passages_go_from_later_documents(docs, rows, nothing):
     assert repeated_units.cut_passages(nothing).count() == 0
 
 
+@pytest.mark.parametrize("marks", [["", "", "", ".", ","], [""]])
+def test_passages_of_twice_the_floor_are_cut_inside_a_line(spark, marks):
+    r = random.Random(7)  # the texts are made up
+
+    def prose(n):
+        return ["".join(r.choices("abcdefghij", k=r.randint(3, 8))) + r.choice(marks) for _ in range(n)]
+
+    texts, pasted = [], {}
+    for i in range(300):
+        source, around = prose(150), prose(60)
+        at = r.randint(1, 99)
+        passage = source[at:at + 50]
+        texts += [(2 * i, " ".join(source)), (2 * i + 1, " ".join(around[:30] + passage + around[30:]))]
+        pasted[2 * i + 1] = around, passage
+    for row in repeated_units.cut_passages(spark.createDataFrame(texts, "doc_id bigint, text string")).collect():
+        if row["doc_id"] not in pasted:
+            assert not row["removed"]
+            continue
+        around, passage = pasted[row["doc_id"]]
+        left = row["text"].split()
+        assert 25 <= row["removed_words"] <= 50 and len(left) == 110 - row["removed_words"]
+        assert left[:30] == around[:30] and left[-30:] == around[30:]
+        assert set(left[30:-30]) <= set(passage)
+
+
 def test_nearest_codes_match_brute_force(spark):
     r = random.Random(4)
     codes = [r.getrandbits(64) for _ in range(150)] + [7] * 40
