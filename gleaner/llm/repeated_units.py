@@ -7,7 +7,8 @@ same places wherever they stand. Units are normalised (ASCII letters
 lowered, white space runs to one space) and hashed. Over the whole corpus, the
 first occurrence of each digest by document id and position is the original; every
 later one is a repeat. Short sentences repeat by chance, so a repeat is cut only
-where neighbouring repeats make a passage of at least ``min_words`` words.
+where neighbouring repeats make a passage of at least ``min_words`` words, or of as
+much text in a script written without spaces.
 
 The units at both ends of a passage that was pasted into other text take in words
 around it, so they don't match, and the whole ones between may be too short. Hence
@@ -36,6 +37,10 @@ from gleaner.session import ship_package
 # A unit: up to and with the marks that end a sentence before white space, or the line's end.
 _UNIT = re.compile(rb"[^\n]*?[.?!]+(?=[\x20\x09-\x0d])|[^\n]+")
 _WORD = re.compile(rb"[^\x20\x09-\x0d]+")
+# Scripts written without spaces (Han and kana; Thai to Myanmar, Khmer), and how many
+# of their characters stand for a word.
+_UNSPACED = ((re.compile("[\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]"), 2),
+             (re.compile("[\u0e00-\u109f\u1780-\u17ff]"), 4))
 # Sentences of more words are cut further.
 LONG_SENTENCE = 12
 _UNITS = pa.schema([("digest", pa.int64()), ("doc_id", pa.int64()), ("place", pa.int64())])
@@ -133,8 +138,16 @@ def repeated_units(docs: DataFrame, min_words: int) -> DataFrame:
             .groupBy("doc_id").agg(F.collect_set("place").alias("repeats")))
 
 
+def _unspaced_words(text: bytes) -> int:
+    """About how many words the characters of scripts without spaces make."""
+    if text.isascii():
+        return 0
+    decoded = text.decode("utf-8", "replace")
+    return sum(len(script.findall(decoded)) // n for script, n in _UNSPACED)
+
+
 def passages(text: bytes, repeats: set[int], min_words: int) -> list[dict[str, int]]:
-    """Neighbouring repeated units and windows joined; those of at least ``min_words`` words."""
+    """Neighbouring repeated units and windows joined; those as long as ``min_words`` words."""
     starts, stops = _word_bounds(text)
     found, at = [], 0  # first word and end of each repeat
     for start, _, words in _spans(text):
@@ -149,7 +162,8 @@ def passages(text: bytes, repeats: set[int], min_words: int) -> list[dict[str, i
         else:
             runs.append([first, end])
     return [{"start": int(starts[first]), "stop": int(stops[end - 1]), "words": end - first}
-            for first, end in runs if end - first >= min_words]
+            for first, end in runs
+            if end - first >= min_words or _unspaced_words(text[starts[first]:stops[end - 1]]) >= min_words]
 
 
 def cut_passages(docs: DataFrame, min_words: int = 25) -> DataFrame:

@@ -182,6 +182,16 @@ def test_passages_of_twice_the_floor_are_cut_inside_a_line(spark, marks):
         assert set(left[30:-30]) <= set(passage)
 
 
+@pytest.mark.parametrize("letters, n", [("天地玄黃宇宙洪荒日月盈昃", 60), ("กขคงจชซญดตถทนบ", 120)])
+def test_repeated_paragraphs_without_spaces_are_cut(spark, letters, n):
+    r = random.Random(8)  # made-up strings of letters, not real sentences
+    long, short, *own = ("".join(r.choices(letters, k=k)) for k in (n, n // 3, n, n))
+    texts = [(0, f"{own[0]}\n{long}\n{short}x"), (1, f"{long}\n{own[1]}\n{short}x")]
+    got = dict(repeated_units.cut_passages(spark.createDataFrame(texts, "doc_id bigint, text string"))
+               .select("doc_id", "text").collect())
+    assert got == {0: texts[0][1], 1: f"\n{own[1]}\n{short}x"}
+
+
 def test_nearest_codes_match_brute_force(spark):
     r = random.Random(4)
     codes = [r.getrandbits(64) for _ in range(150)] + [7] * 40
