@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gleaner.llm.store import stored
 from gleaner.llm.text import as_bytes, id_and_text, keep_rows, record_batch, slices
 from gleaner.session import ship_package
 
@@ -199,13 +200,23 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = 12_0
                                               "clean": [clean[k] for k in own]})
         yield pa.RecordBatch.from_pydict({"key": [""], "toxic": [n[1]], "clean": [n[0]]})
 
-    counted = (marked.filter("NOT calibrates").mapInArrow(count, "key string, toxic bigint, clean bigint")
-               .groupBy("key").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-               .filter("key = '' OR toxic > 2"))
-    counts = {r["key"]: (r["toxic"], r["clean"]) for r in counted.toLocalIterator()}
+    counted = stored(marked.filter("NOT calibrates").mapInArrow(count, "key string, toxic bigint, clean bigint")
+                     .groupBy("key").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")), "word-counts")
+    often = "key = '' OR toxic > 2"
+    counts = {r["key"]: (r["toxic"], r["clean"]) for r in counted.filter(often).toLocalIterator()}
     toxic, clean = counts.pop("", (0, 0))
     if not toxic or not clean:
         return None
+    # Rarer keys matter where they would else take a toxic prefix's score.
+    suspect = {k for k, odds in _lexicon(counts, toxic, clean).items() if odds > WORD_COST}
+
+    def below_suspects(batches):
+        for part in batches:
+            yield part.filter(pa.array([any(k[:n] in suspect for n in PREFIXES)
+                                        for k in part.column("key").to_pylist()], pa.bool_()))
+
+    rarer = counted.filter(f"NOT ({often})").mapInArrow(below_suspects, counted.schema)
+    counts |= {r["key"]: (r["toxic"], r["clean"]) for r in rarer.toLocalIterator()}
     model = ToxicityModel(_lexicon(counts, toxic, clean))
 
     def score(batches):

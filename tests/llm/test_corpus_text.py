@@ -192,6 +192,16 @@ def test_repeated_paragraphs_without_spaces_are_cut(spark, letters, n):
     assert got == {0: texts[0][1], 1: f"\n{own[1]}\n{short}x"}
 
 
+def test_words_of_clean_documents_outweigh_a_toxic_prefix(spark):
+    # Made-up documents: "grumble" and what follows it are toxic, but for one plant's name.
+    texts = [(i, words(30, i) + (" grumbler grumbled" if i % 10 == 0 else " grumblewort" if i % 100 == 1 else ""),
+              int(i % 10 == 0)) for i in range(1_000)]
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string, toxic int")
+    model = toxicity.train_toxicity(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
+    plant, insult, unseen = model.word_scores(b"grumblewort grumbled grumbles")
+    assert plant < 0 < min(insult, unseen)
+
+
 def test_nearest_codes_match_brute_force(spark):
     r = random.Random(4)
     codes = [r.getrandbits(64) for _ in range(150)] + [7] * 40
