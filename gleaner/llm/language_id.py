@@ -19,7 +19,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gleaner.llm.text import id_and_text, record_batch, slices
+from gleaner.llm.text import id_and_text, record_batch, sample_classes, slices
 from gleaner.session import ship_package
 
 UNDETERMINED = "und"
@@ -107,15 +107,16 @@ def _calibrate(model: LanguageModel, means: np.ndarray, target: np.ndarray, prec
 
 
 def train_language_model(docs: DataFrame, max_documents: int = 4_000, epochs: int = 4, rate: float = 0.5,
-                         precision: float = 0.99) -> LanguageModel | None:
+                         precision: float = 0.99, min_per_language: int = 200) -> LanguageModel | None:
     """A model from ``text`` and ``lang`` of documents; None if none has both.
 
-    At most ``max_documents`` are read, chosen by a hash of ``doc_id``; a fifth of them
-    calibrates. ``precision`` is how often accepted predictions must be right there.
+    About ``max_documents`` are read, chosen by a hash of ``doc_id``, and of each rarer
+    language ``min_per_language``, or all if it has fewer; a fifth of them calibrates. ``precision`` is how often accepted predictions must be right there.
     """
     ship_package(docs.sparkSession)
     usable = docs.filter("lang IS NOT NULL AND text IS NOT NULL AND doc_id IS NOT NULL")
-    chosen = (usable.select("doc_id", "lang").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents))
+    chosen = (sample_classes(usable.select("doc_id", "lang"), "lang", max_documents, min_per_language)
+              .select("doc_id", "lang").orderBy("doc_id", "lang"))
     chosen = docs.sparkSession.createDataFrame(chosen.collect(), chosen.schema).dropDuplicates(["doc_id"])
 
     def run(batches):

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleaner.llm.sequences import steps
-from gleaner.llm.text import as_bytes, id_and_text, keep_rows, record_batch, slices
+from gleaner.llm.text import as_bytes, id_and_text, keep_rows, record_batch, sample_classes, slices
 from gleaner.session import ship_package
 
 CONTENT, BOILERPLATE = 0, 1
@@ -140,17 +140,19 @@ def fit_lines(features: np.ndarray, lengths: np.ndarray, labels: np.ndarray, rou
     return LineField(weights[:-2], weights[-2:])
 
 
-def train_line_field(docs: DataFrame, labels: DataFrame, max_documents: int = 3_000) -> LineField | None:
+def train_line_field(docs: DataFrame, labels: DataFrame, max_documents: int = 3_000,
+                     min_per_class: int = 500) -> LineField | None:
     """A field from documents that ``labels`` (``doc_id``, ``quality`` 0 or 1) marks bad or good.
 
-    At most ``max_documents`` marked documents are read, chosen by a hash of their
-    id. None if either kind is missing.
+    About ``max_documents`` marked documents are read, chosen by a hash of their id, and
+    of a rarer kind ``min_per_class``, or all if there are fewer. None if either kind is
+    missing.
     """
     ship_package(docs.sparkSession)
-    chosen = (labels.filter("quality IN (0, 1) AND doc_id IS NOT NULL")
+    marked = (labels.filter("quality IN (0, 1) AND doc_id IS NOT NULL")
               .groupBy("doc_id").agg(F.min("quality").cast("int").alias("quality"))
-              .join(docs.filter("text IS NOT NULL").select("doc_id"), "doc_id", "left_semi")
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents))
+              .join(docs.filter("text IS NOT NULL").select("doc_id"), "doc_id", "left_semi"))
+    chosen = sample_classes(marked, "quality", max_documents, min_per_class).select("doc_id", "quality")
     chosen = docs.sparkSession.createDataFrame(chosen.collect(), chosen.schema)
 
     def run(batches):

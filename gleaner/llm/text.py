@@ -12,9 +12,11 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gleaner.llm.store import stored
+
 # Text that one slice of a batch holds; a slice with one longer text holds that text alone.
 SLICE_BYTES = 8 << 20
 
@@ -35,6 +37,19 @@ def fold(doc_id: Column, folds: int) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds, F.lit(0))
 
 
+def sample_classes(rows: DataFrame, column: str, size: int, least: int) -> DataFrame:
+    """About ``size`` of the rows, but of each value of ``column`` about ``least``, or all if there are fewer.
+
+    Rows are chosen by a hash of ``doc_id``. ``rate`` is the share taken of a row's class.
+    """
+    rows = stored(rows, "candidates")
+    counts = rows.groupBy(column).agg(F.count(F.lit(1)).alias("n"))
+    total = F.sum("n").over(Window.partitionBy())
+    rates = counts.select(column, F.least(F.lit(1.0), F.greatest(size / total, least / F.col("n"))).alias("rate"))
+    place = F.xxhash64("doc_id") / F.lit(2.0 ** 64) + 0.5
+    return rows.join(F.broadcast(rates), column).filter((F.col("rate") == 1) | (place < F.col("rate")))
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text",
            max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The rows of ``batches`` in order, in pieces of at most ``max_bytes`` of ``column``."""

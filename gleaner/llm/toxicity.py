@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleaner.llm.store import stored
-from gleaner.llm.text import as_bytes, id_and_text, keep_rows, record_batch, slices
+from gleaner.llm.text import as_bytes, id_and_text, keep_rows, record_batch, sample_classes, slices
 from gleaner.session import ship_package
 
 # A text that scores so much is toxic.
@@ -168,21 +168,24 @@ def _fit_calibration(model: ToxicityModel, best: np.ndarray, n_words: np.ndarray
     model.slope, model.offset = max(0.0, float(slope)), float(offset)
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = 12_000) -> ToxicityModel | None:
+def train_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = 12_000,
+                   min_per_class: int = 600) -> ToxicityModel | None:
     """A model from the documents that ``labels`` (``doc_id``, ``toxic`` 0 or 1) marks.
 
-    At most ``max_documents`` labelled documents are read, chosen by a hash of their
-    id; two thirds build the lexicon and the rest calibrates. Without documents of
-    both classes there is nothing to learn and the result is None.
+    About ``max_documents`` labelled documents are read, chosen by a hash of their id,
+    and of a rarer class ``min_per_class``, or all if there are fewer; two thirds build
+    the lexicon and the rest calibrates. Chances are those at the classes' true shares.
+    Without documents of both classes there is nothing to learn and the result is None.
     """
     ship_package(docs.sparkSession)
-    spread = F.xxhash64("doc_id")
-    chosen = (labels.filter("toxic IN (0, 1) AND doc_id IS NOT NULL")
-              .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-              .join(docs.filter("text IS NOT NULL").select("doc_id"), "doc_id", "left_semi")
-              .orderBy(spread, "doc_id").limit(max_documents)
-              .select("doc_id", "toxic", (F.pmod(spread, F.lit(3)) == 0).alias("calibrates")))
-    chosen = docs.sparkSession.createDataFrame(chosen.collect(), chosen.schema)
+    labelled = (labels.filter("toxic IN (0, 1) AND doc_id IS NOT NULL")
+                .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+                .join(docs.filter("text IS NOT NULL").select("doc_id"), "doc_id", "left_semi"))
+    chosen = (sample_classes(labelled, "toxic", max_documents, min_per_class)
+              .select("doc_id", "toxic", "rate", (F.pmod(F.xxhash64("doc_id"), F.lit(3)) == 0).alias("calibrates")))
+    sample = chosen.collect()
+    rates = {r["toxic"]: r["rate"] for r in sample}
+    chosen = docs.sparkSession.createDataFrame(sample, chosen.schema).drop("rate")
     marked = id_and_text(docs).join(F.broadcast(chosen), "doc_id")
 
     def count(batches):
@@ -234,6 +237,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = 12_0
                      np.array([r["n_words"] for r in rows]),
                      [[(0, 0, s, 0.0) for s in r["scores"]] for r in rows],
                      np.array([r["toxic"] for r in rows]))
+    model.offset -= math.log(rates[1] / rates[0])  # the rarer class is taken more often than it occurs
     return model
 
 

@@ -202,6 +202,20 @@ def test_words_of_clean_documents_outweigh_a_toxic_prefix(spark):
     assert plant < 0 < min(insult, unseen)
 
 
+def test_rare_classes_are_learned(spark):
+    # Made-up documents; one in a hundred is toxic, bad and in another language.
+    texts = [(i, "zukko vrazzik " * 40 if i % 100 == 0 else words(60, i), "xx" if i % 100 == 0 else "aa",
+              int(i % 100 == 0), int(i % 100 != 0)) for i in range(3_000)]
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string, lang string, toxic int, quality int")
+    languages = language_id.train_language_model(docs, max_documents=20)
+    assert languages.languages == ["aa", "xx"]
+    assert languages.chances(["zukko vrazzik zukko"]).argmax() == 1
+    assert line_quality.train_line_field(docs, docs, max_documents=20)
+    model = toxicity.train_toxicity(docs, docs, max_documents=20)
+    toxic, clean = (model.probability(model.passages(x)[1]) for x in (b"zukko vrazzik " * 40, words(60, 1).encode()))
+    assert clean < 0.1 < toxic
+
+
 def test_nearest_codes_match_brute_force(spark):
     r = random.Random(4)
     codes = [r.getrandbits(64) for _ in range(150)] + [7] * 40
