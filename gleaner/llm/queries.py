@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleaner.llm import (byte_tokens, hamming_search, language_id, line_quality, markov_score, packing,
-                         repeated_units, simhash, token_records, toxicity)
+from gleaner.llm import (byte_tokens, fill_in_middle, hamming_search, language_id, line_quality, markov_score, packing,
+                         piece_tokens, repeated_units, simhash, token_records, toxicity)
 from gleaner.llm.store import new_folder, stored
 from gleaner.llm.text import fold, read_table
 
@@ -87,3 +87,17 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's byte-level token ids and of the bytes they decode to."""
     return byte_tokens.encode_and_decode(read_table(spark, data_dir, "documents"))
+
+
+def piece_token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of each document's SentencePiece ids and of the text they decode to."""
+    return piece_tokens.encode_and_decode(read_table(spark, data_dir, "documents"))
+
+
+def middle_filling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document as a fill-in-the-middle example: its form, its cuts, and digests of the
+    example and of the text rebuilt from it."""
+    examples = fill_in_middle.fill_in_middle(read_table(spark, data_dir, "documents"))
+    return fill_in_middle.restored_texts(examples).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2("restored", 256).alias("restored_sha256"))
