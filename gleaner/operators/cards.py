@@ -1,20 +1,22 @@
 """Job-card extraction from archived search-result pages.
 
-Parsing HTML is the one step of the crawl that needs Python: it runs in
-``mapInPandas`` over Arrow batches of pages, one task per Spark partition, so
-the page set is spread over the cluster and no page crosses the driver.
+Parsing HTML is the one step of the crawl that needs Python: it runs in ``mapInPandas``
+over Arrow batches of pages, in the tasks that read them. A page that was fetched again
+is parsed again, and the fetch that counts is chosen among the parsed cards, which are
+far smaller: html is shuffled only for pages with different contents at one time.
 """
 
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, IntegerType, LongType, StringType, StructField,
                                StructType, TimestampType)
 
 from gleaner.functions import html as H
 from gleaner.session import ship_package
+from gleaner.sources.workspace import checkpoint_frame
 
 CARD_SCHEMA = StructType([
     StructField("crawl_id", LongType(), True),
@@ -29,12 +31,17 @@ CARD_SCHEMA = StructType([
 
 CARD_COLUMNS = [f.name for f in CARD_SCHEMA.fields]
 
-# Card rows with the page's search and fetch time carried next to them, plus one
-# row per parsed page (``is_page``) so that later steps know which pages had
-# html without reading it again.
+# The fetch that a row was parsed from; ``html_id`` is a hash of its html.
+FETCH_FIELDS = [StructField("search_id", LongType(), True), StructField("fetched_at", TimestampType(), True),
+                StructField("crawl_id", LongType(), True), StructField("page_start", IntegerType(), True),
+                StructField("html_id", LongType(), True)]
+FETCH_COLUMNS = [f.name for f in FETCH_FIELDS]
+PAGE_KEY = ["crawl_id", "page_start"]
+
+# Card rows with their fetch, plus one row per parsed page (``is_page``) so that later
+# steps know which pages had html without reading it again.
 PAGE_CARD_SCHEMA = StructType(
-    [StructField("search_id", LongType(), True), StructField("fetched_at", TimestampType(), True)]
-    + CARD_SCHEMA.fields + [StructField("is_page", BooleanType(), False)])
+    FETCH_FIELDS + CARD_SCHEMA.fields[2:] + [StructField("is_page", BooleanType(), False)])
 
 
 def task_partitions(spark) -> int:
@@ -44,82 +51,87 @@ def task_partitions(spark) -> int:
     return max(shuffle, spark.sparkContext.defaultParallelism)
 
 
-def chosen_fetches(search_pages: DataFrame) -> DataFrame:
-    """One fetch per ``(crawl_id, page_start)``: non-null html, latest ``fetched_at``,
-    ties broken by the smallest html.
+def spread(pages: DataFrame) -> DataFrame:
+    """``pages`` as they are read, or dealt out where their scan has fewer tasks than there are
+    cores (as with one small file), so that costly work on them isn't left to a few."""
+    spark = pages.sparkSession
+    few = pages.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism
+    return pages.repartition(task_partitions(spark)) if few else pages
+
 
-    The pages are hash-partitioned by page once, into a fixed number of
-    partitions so that the parsing that follows stays spread over all cores; the
-    window reuses that partitioning, and its row-number filter runs as a group
-    limit inside each partition.
+def parse_chosen(search_pages: DataFrame, parse, schema: StructType) -> DataFrame:
+    """What ``parse`` makes of one fetch per ``(crawl_id, page_start)``, checkpointed.
+
+    The fetch with html and the latest ``fetched_at`` counts; of several at that time, the one
+    with the smallest html. ``parse`` takes batches of ``FETCH_COLUMNS`` and ``html``, and gives
+    rows of ``schema``, which starts with ``FETCH_COLUMNS``; no two rows of a fetch may be equal.
     """
-    order = Window.partitionBy("crawl_id", "page_start").orderBy(
-        F.col("fetched_at").desc(), F.col("html").asc())
-    n = task_partitions(search_pages.sparkSession)
-    return (search_pages
-            .filter(F.col("html").isNotNull())
-            .repartition(n, "crawl_id", "page_start")
-            .withColumn("_rn", F.row_number().over(order))
-            .filter(F.col("_rn") == 1)
-            .drop("_rn"))
+    spark = search_pages.sparkSession
+    ship_package(spark)
+    fetches = search_pages.filter(F.col("html").isNotNull()).withColumn("html_id", F.xxhash64("html"))
+    parsed = checkpoint_frame(spark, spread(fetches.select(*FETCH_COLUMNS, "html")).mapInPandas(parse, schema))
+    latest = F.max("fetched_at").alias("fetched_at")
+    last = parsed.join(parsed.groupBy(*PAGE_KEY).agg(latest), [*PAGE_KEY, "fetched_at"], "left_semi")
+    ids = last.groupBy(*PAGE_KEY).agg(F.min("html_id").alias("html_id"), F.max("html_id").alias("_other"))
+    tied = checkpoint_frame(spark, ids.filter("html_id != _other").select(*PAGE_KEY))
+    ids = ids.filter("html_id = _other").drop("_other")
+    if not tied.isEmpty():
+        smallest = (fetches.join(tied, PAGE_KEY, "left_semi")
+                    .groupBy(*PAGE_KEY).agg(F.min(F.struct(-F.unix_micros("fetched_at"), "html")).alias("_best"))
+                    .select(*PAGE_KEY, F.xxhash64("_best.html").alias("html_id")))
+        ids = ids.unionByName(smallest)
+    # A fetch that is stored twice gave its rows twice.
+    return last.join(ids, [*PAGE_KEY, "html_id"], "left_semi").select(*schema.names).distinct()
 
 
 def _cards_of_batches(batches):
     columns = [f.name for f in PAGE_CARD_SCHEMA.fields]
     for pdf in batches:
         rows = []
-        for search_id, fetched_at, crawl_id, page_start, html in zip(
-                pdf["search_id"], pdf["fetched_at"], pdf["crawl_id"], pdf["page_start"],
-                pdf["html"]):
-            page = (search_id, fetched_at, crawl_id, page_start)
+        for *page, html in zip(*(pdf[c] for c in (*FETCH_COLUMNS, "html"))):
             error, cards = H.extract_cards(html)
-            rows.append(page + (None, None, None, None, None, None, True))
+            rows.append((*page, None, None, None, None, None, None, True))
             if error is not None:
-                rows.append(page + (None, None, None, None, None, error, False))
+                rows.append((*page, None, None, None, None, None, error, False))
             for card in cards:
-                rows.append(page + card + (False,))
+                rows.append((*page, *card, False))
         out = pd.DataFrame(rows, columns=columns)
         out["card_pos"] = out["card_pos"].astype("Int32")
         yield out
 
 
-def page_cards(pages: DataFrame) -> DataFrame:
-    """Cards of each page in ``pages``, with the page's crawl, search and fetch time, and
+def page_cards(search_pages: DataFrame) -> DataFrame:
+    """Cards of each page's chosen fetch, with the page's crawl, search and fetch time, and
     one row with ``is_page`` set for each page."""
-    ship_package(pages.sparkSession)
-    return (pages.select("search_id", "fetched_at", "crawl_id", "page_start", "html")
-            .mapInPandas(_cards_of_batches, PAGE_CARD_SCHEMA))
+    return parse_chosen(search_pages, _cards_of_batches, PAGE_CARD_SCHEMA)
 
 
-def extract_job_cards(pages: DataFrame) -> DataFrame:
-    """One row per job card of each page in ``pages``.
+def extract_job_cards(search_pages: DataFrame) -> DataFrame:
+    """One row per job card of each page's chosen fetch.
 
     A page without the card list gives one ``no_container`` row with null card
     columns; a card missing a part gives an ``incomplete_card`` row at its
     position. Text keeps its case and white space, entities decoded.
     """
-    return page_cards(pages).filter(~F.col("is_page")).select(*CARD_COLUMNS)
+    return page_cards(search_pages).filter(~F.col("is_page")).select(*CARD_COLUMNS)
 
 
-SALARY_SCHEMA = ("crawl_id bigint, page_start int, fetched_at timestamp, card_pos int, raw_title string, "
-                 "Company string, Location string, href string, salary_text string")
+SALARY_SCHEMA = StructType(FETCH_FIELDS + CARD_SCHEMA.fields[2:-1] + [StructField("salary_text", StringType())])
 
 
 def _salaries_of_batches(batches):
     for pdf in batches:
-        rows = [(crawl_id, page_start, fetched_at) + card
-                for crawl_id, page_start, fetched_at, html in zip(
-                    pdf["crawl_id"], pdf["page_start"], pdf["fetched_at"], pdf["html"])
-                for card in H.extract_salaries(html)]
-        yield pd.DataFrame(rows, columns=["crawl_id", "page_start", "fetched_at", "card_pos", "raw_title",
-                                          "Company", "Location", "href", "salary_text"])
-
-
-def salary_cards(pages: DataFrame) -> DataFrame:
-    """The complete cards of each page in ``pages`` that state a salary, with its text."""
-    ship_package(pages.sparkSession)
-    return (pages.select("crawl_id", "page_start", "fetched_at", "html")
-            .mapInPandas(_salaries_of_batches, SALARY_SCHEMA))
+        rows = [(*page, *card) for *page, html in zip(*(pdf[c] for c in (*FETCH_COLUMNS, "html")))
+                for card in H.extract_salaries(html) or [(None,) * 6]]
+        out = pd.DataFrame(rows, columns=SALARY_SCHEMA.names)
+        out["card_pos"] = out["card_pos"].astype("Int32")
+        yield out
+
+
+def salary_cards(search_pages: DataFrame) -> DataFrame:
+    """The complete cards of each page's chosen fetch that state a salary, with its text."""
+    # A page without such cards has a row of nulls, so that an older fetch doesn't count instead.
+    return parse_chosen(search_pages, _salaries_of_batches, SALARY_SCHEMA).filter("card_pos IS NOT NULL")
 
 
 def _has_container(html: pd.Series) -> pd.Series:

@@ -12,12 +12,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gleaner.functions import records as R
-from gleaner.operators.cards import (chosen_fetches, has_cards_container, page_cards,
-                                     salary_cards, task_partitions)
+from gleaner.operators.cards import PAGE_KEY, has_cards_container, page_cards, salary_cards, spread
 from gleaner.operators.ordered import with_previous
 from gleaner.sources.workspace import checkpoint_frame
 
-PAGE_KEY = ["crawl_id", "page_start"]
 LISTING_OUT = ["crawl_id", "page_start", "card_pos", "JobTitle", "Company", "Location", "Url",
                "FingerPrint", "error"]
 
@@ -58,12 +56,11 @@ def parse_archive(search_pages: DataFrame,
     html, that is every page that was parsed.
 
     Parsing is the costly step and its output is far smaller than the pages, so
-    the parsed cards are checkpointed at once: every report that reads the
-    listings several times parses each page only once, and a lost executor's
+    the cards are checkpointed at once: every report that reads the listings
+    several times parses each page only once, and a lost executor's
     cards are read back rather than parsed again.
     """
-    spark = search_pages.sparkSession
-    parsed = checkpoint_frame(spark, page_cards(chosen_fetches(search_pages)))
+    parsed = checkpoint_frame(search_pages.sparkSession, page_cards(search_pages))
     pages = parsed.filter(F.col("is_page")).select(*PAGE_KEY)
     cards = parsed.filter(~F.col("is_page"))
     listed = fingerprinted(cards.filter(F.col("error").isNull()), origin)
@@ -102,7 +99,7 @@ def listing_salaries(search_pages: DataFrame, origin: str = R.SITE_ORIGIN) -> Da
     clear it. ``low`` and ``high`` are the smallest and greatest dollar amounts of the
     text, and ``period`` is the word behind a final "a" or "an".
     """
-    cards = fingerprinted(salary_cards(chosen_fetches(search_pages)), origin)
+    cards = fingerprinted(salary_cards(search_pages), origin)
     last = (cards.groupBy("FingerPrint")
             .agg(F.max(F.struct("fetched_at", "crawl_id", "page_start", "card_pos", "salary_text")).alias("last"))
             .select("FingerPrint", F.col("last.fetched_at").alias("shown_at"), "last.salary_text"))
@@ -168,20 +165,16 @@ def broken_search_pages(search_pages: DataFrame) -> DataFrame:
     Only fetches with html and a 200 status are parsed, and only to look for the
     card list.
     """
-    n = task_partitions(search_pages.sparkSession)
-    # Partitioning by page spreads the parsing over all cores and also serves the
-    # de-duplication of stored rows, which needs no shuffle of its own.
-    fetches = (search_pages.select("crawl_id", "page_start", "fetched_at", "http_status", "html")
-               .repartition(n, "crawl_id", "page_start")
-               .dropDuplicates())
     reason = (F.when(F.col("html").isNull(), F.lit("no_response"))
               .when(F.col("http_status").isNull() | (F.col("http_status") != 200),
                     F.lit("status"))
               .when(~has_cards_container(F.when(F.col("http_status") == 200, F.col("html"))),
                     F.lit("no_container")))
-    return (fetches.select("crawl_id", "page_start", "fetched_at", "http_status",
-                           reason.alias("reason"))
-            .filter(F.col("reason").isNotNull()))
+    columns = ["crawl_id", "page_start", "fetched_at", "http_status"]
+    # Stored rows that are equal, html included, are one fetch.
+    return (spread(search_pages.select(*columns, "html"))
+            .select(*columns, F.xxhash64("html").alias("html_id"), reason.alias("reason"))
+            .filter(F.col("reason").isNotNull()).distinct().drop("html_id"))
 
 
 def missing_search_pages(search_pages: DataFrame, searches: DataFrame) -> DataFrame:
@@ -201,7 +194,8 @@ def missing_search_pages(search_pages: DataFrame, searches: DataFrame) -> DataFr
                              F.col("page_start").cast("string")).alias("url")))
 
 
-def _crawl_starts(search_pages: DataFrame) -> DataFrame:
+def crawl_starts(search_pages: DataFrame) -> DataFrame:
+    """Per crawl its search and when its first page was fetched."""
     return search_pages.groupBy("crawl_id").agg(
         F.min("search_id").alias("search_id"), F.min("fetched_at").alias("started_at"))
 
@@ -215,7 +209,7 @@ def crawl_summary(search_pages: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("pages"),
         F.count(F.when(F.col("keep"), 1)).alias("kept"),
         F.count(F.when(F.col("broken"), 1)).alias("broken"))
-    starts = _crawl_starts(search_pages)
+    starts = crawl_starts(search_pages)
     crawl_fps = (listings.filter(F.col("error").isNull())
                  .select("crawl_id", "FingerPrint").distinct())
     n_listings = crawl_fps.groupBy("crawl_id").agg(F.count(F.lit(1)).alias("listings"))
@@ -252,7 +246,7 @@ def listing_sightings(search_pages: DataFrame) -> DataFrame:
 def _previous_crawls(search_pages: DataFrame) -> DataFrame:
     """``(crawl_id, prev_crawl_id)`` for each crawl with an earlier crawl of its search,
     crawls ordered by start time, then id, day by day within each search."""
-    starts = _crawl_starts(search_pages)
+    starts = crawl_starts(search_pages)
     return (with_previous(starts, ["search_id"], ["started_at", "crawl_id"],
                           R.utc_day(F.col("started_at")), ["crawl_id"])
             .filter(F.col("prev_crawl_id").isNotNull())

@@ -39,15 +39,20 @@ def decoded_requests(requests: DataFrame) -> DataFrame:
                            R.utf8_text(F.col("value")).alias("url"))
 
 
+def is_usable() -> Column:
+    """Whether a stored fetch has a page (null where the status is unknown)."""
+    return (F.col("http_status") == OK_STATUS) & F.col("html").isNotNull()
+
+
 def fetch_log(posting_pages: DataFrame) -> DataFrame:
     """Every stored fetch without its page: ``url, fetch_id, fetched_at, usable``.
 
-    Telling whether a page is null reads the html column, so a job that needs the
-    log more than once should store it (see :func:`stored_fetch_log`).
+    Telling whether a page is null reads the html column. Pages that come with a column
+    ``usable``, as a page store's do, spare that; otherwise a job that needs the log more
+    than once should store it (see :func:`stored_fetch_log`).
     """
-    usable = (F.col("http_status") == OK_STATUS) & F.col("html").isNotNull()
-    return posting_pages.select("url", "fetch_id", "fetched_at",
-                                F.coalesce(usable, F.lit(False)).alias("usable"))
+    usable = F.col("usable") if "usable" in posting_pages.columns else F.coalesce(is_usable(), F.lit(False))
+    return posting_pages.select("url", "fetch_id", "fetched_at", usable.alias("usable"))
 
 
 def stored_fetch_log(posting_pages: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from gleaner.functions import records as R
 from gleaner.operators import cards, crawl, live_crawl, trace
-from gleaner.sources.listing_files import holds_listing_files, scan_listing_files, write_listing_files
+from gleaner.sources.listing_files import (exported_pages, note_exported_pages, scan_listing_files,
+                                           write_listing_files)
 from gleaner.sources.tables import read_table
 from gleaner.sources.topic import append_to_topic, read_topic
 from gleaner.sources.workspace import run_folder
@@ -28,7 +29,7 @@ def search_page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_job_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job cards of each archived search page's chosen fetch, or an error row."""
-    return cards.extract_job_cards(cards.chosen_fetches(_pages(spark, data_dir)))
+    return cards.extract_job_cards(_pages(spark, data_dir))
 
 
 def crawl_extract_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,14 +105,17 @@ def export_listing_files(spark: SparkSession, search_pages: DataFrame,
     The lines come from the checkpointed parse of the pages and are numbered by
     card position, so the files and the returned rows are the same lines.
 
-    ``folder`` must not hold listing files yet: those of an earlier export may be of
-    pages that are no longer kept, and would be published again.
+    An export into the same folder replaces the files of earlier ones. A page of these crawls
+    that an earlier export wrote and that is no longer kept gets an empty file, so that its
+    listings aren't published again. Other files in the folder stay as they are.
     """
-    if holds_listing_files(spark, folder):
-        raise FileExistsError(f"{folder} already holds listing files")
     lines, kept = crawl.export_lines(search_pages)
     lines = lines.select("crawl_id", "page_start", "line_no", "value")
-    written = write_listing_files(spark, lines, kept, folder)
+    kept = kept.select("crawl_id", "page_start")
+    earlier = exported_pages(spark, folder).join(search_pages.select("crawl_id").distinct(), "crawl_id", "left_semi")
+    pages = kept.union(earlier).distinct()
+    note_exported_pages(kept, folder)
+    written = write_listing_files(spark, lines, pages, folder)
     written.agg(F.count(F.lit(1))).collect()
     return lines
 

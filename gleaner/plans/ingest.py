@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from gleaner.operators.merge import listing_candidates, merge_insert_new, pending_requests
 from gleaner.plans.archive import export_listing_files, publish_listing_files_from
 from gleaner.sources.jobs_table import JobsTable
+from gleaner.sources.page_store import PageStore
 from gleaner.sources.tables import read_table, table_path
 from gleaner.sources.topic import append_to_topic, in_small_files, read_topic, read_topic_stream
 from gleaner.sources.workspace import run_folder
@@ -144,6 +145,7 @@ def enrich_postings_stream(spark: SparkSession, data_dir: str,
     source = read_topic_stream(spark, in_small_files(
         spark, read_table(spark, data_dir, "posting_requests"), os.path.join(work, "requests"),
         max_requests), max_per_trigger=1)
-    streams.enrich_stream(spark, source, table, read_table(spark, data_dir, "posting_pages"),
+    pages = PageStore.create(os.path.join(work, "pages"), read_table(spark, data_dir, "posting_pages"))
+    streams.enrich_stream(spark, source, table, pages,
                           os.path.join(work, "checkpoint"), os.path.join(work, "failed_fetches"))
     return table.read()

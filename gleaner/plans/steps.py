@@ -66,8 +66,7 @@ def merge_insert_new(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def strip_title_badge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each job card's raw title and its title without a leading ``new`` badge."""
-    found = cards.extract_job_cards(cards.chosen_fetches(
-        read_table(spark, data_dir, "search_pages")))
+    found = cards.extract_job_cards(read_table(spark, data_dir, "search_pages"))
     return (found.filter(F.col("error").isNull())
             .select("crawl_id", "page_start", "card_pos", "raw_title",
                     R.strip_title_badge(F.col("raw_title")).alias("JobTitle")))
@@ -75,8 +74,7 @@ def strip_title_badge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def absolute_link(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each job card's link and the absolute URL made from it."""
-    found = cards.extract_job_cards(cards.chosen_fetches(
-        read_table(spark, data_dir, "search_pages")))
+    found = cards.extract_job_cards(read_table(spark, data_dir, "search_pages"))
     return (found.filter(F.col("error").isNull())
             .select("crawl_id", "page_start", "card_pos", "href",
                     R.absolute_link(F.col("href")).alias("Url")))
@@ -137,8 +135,16 @@ def _topic_source(spark: SparkSession, data_dir: str, name: str,
 
 
 def read_table_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The jobs table's listings read as a stream: existing rows first, later ones after."""
+    """The jobs table's listings read as a stream: existing rows first, later ones after.
+
+    The stream carries the numbers of the appends; each batch looks up their listings.
+    """
     work = run_folder(spark, "read_table_stream")
     table = seeded_table(spark, read_table(spark, data_dir, "jobs"), os.path.join(work, "jobs"))
-    source = spark.readStream.schema(table.listings().schema).parquet(table.listings_path)
-    return _stream_into(spark, source, "read_table_stream_rows")
+    out = os.path.join(work, "rows")
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        table.appended(batch).write.mode("append").parquet(out)
+
+    drain(table.appends_stream(), append, os.path.join(work, "checkpoint"))
+    return spark.read.schema(table.listings().schema).parquet(out)

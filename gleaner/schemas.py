@@ -14,7 +14,9 @@ JOBS_SCHEMA = StructType(
     + [StructField(c, StringType(), True) for c in POSTING_COLUMNS]
 )
 
-LISTINGS_SCHEMA = StructType([StructField(c, StringType(), False) for c in LISTING_COLUMNS])
+# Listings as the table stores them, each with the number of the append that brought it.
+LISTINGS_SCHEMA = StructType([StructField(c, StringType(), False) for c in LISTING_COLUMNS]
+                             + [StructField("append", LongType(), False)])
 
 # Posting versions: one row per stored posting; the highest rank per key wins.
 # ``has_posting`` repeats whether ``Posting`` is set, so that finding the pending

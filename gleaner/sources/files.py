@@ -3,6 +3,10 @@ shared storage (HDFS, object stores) behave like local ones."""
 
 from __future__ import annotations
 
+import os
+import uuid
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -45,3 +49,45 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file at ``path`` (and its parent folders)."""
     fs, hpath = _fs_path(spark, path)
     fs.create(hpath, True).close()
+
+
+
+def put(spark: SparkSession, path: str, text: str) -> bool:
+    """Write a small text file that appears whole or not at all; False if ``path`` exists already.
+
+    The text goes to a hidden file first, which is then renamed.
+    """
+    fs, target = _fs_path(spark, path)
+    if fs.exists(target):
+        return False
+    make_folder(spark, os.path.dirname(path))
+    _, hidden = _fs_path(spark, os.path.join(os.path.dirname(path), f"_{uuid.uuid4().hex}"))
+    stream = fs.create(hidden, False)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+    return bool(fs.rename(hidden, target))
+
+
+def claim(spark: SparkSession, path: str) -> bool:
+    """Create an empty file at ``path``; False if it exists, also if another process was faster."""
+    fs, target = _fs_path(spark, path)
+    try:
+        fs.create(target, False).close()
+    except Py4JJavaError:
+        if not fs.exists(target):
+            raise
+        return False
+    return True
+
+
+def numbers(spark: SparkSession, folder: str) -> list[int]:
+    """The names in ``folder`` that are numbers, ascending."""
+    if not exists(spark, folder):
+        return []
+    return sorted(int(name) for name in child_names(spark, folder) if name.isdigit())
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller made itself, with all that is in it."""
+    fs, hpath = _fs_path(spark, path)
+    fs.delete(hpath, True)

@@ -9,6 +9,8 @@ options passed through.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,10 +20,13 @@ from gleaner.sources.tables import stream_path
 
 MESSAGE_COLUMNS = [f.name for f in MESSAGE_SCHEMA.fields]
 
-# monotonically_increasing_id() numbers the rows of a task in its lowest 33 bits; ordered
-# appends keep the task's number too, which leaves room for 32,768 appends of 32,768 tasks.
-_ROW_BITS = 33
-_ORDERED_BITS = 48
+# An offset is made of the number of its append to the topic, the task that wrote the message
+# (in ordered appends) and the message's number in the task, in so many bits: room for
+# 8 million appends of 4,096 tasks.
+_TASK_BITS = 12
+_ROW_BITS = 28
+# Files in this folder of a topic are named by the appends whose numbers are taken.
+_APPENDS = "_appends"
 
 
 def read_topic(spark: SparkSession, path: str, fmt: str = "parquet", **options) -> DataFrame:
@@ -52,34 +57,61 @@ def read_topic_stream(spark: SparkSession, path: str, max_per_trigger: int | Non
     return reader.parquet(stream_path(path))
 
 
+def _claim_append(spark: SparkSession, path: str) -> int:
+    """A number for a new append to a topic, above those of all earlier ones."""
+    folder = os.path.join(path, _APPENDS)
+    taken = files.numbers(spark, folder)
+    if taken:
+        number = taken[-1] + 1
+    else:  # a topic may hold messages of another origin
+        last = read_topic(spark, path).agg(F.max("offset")).first()[0]
+        number = 0 if last is None else (last >> (_TASK_BITS + _ROW_BITS)) + 1
+        files.make_folder(spark, folder)
+    while not files.claim(spark, os.path.join(folder, str(number))):
+        number += 1
+    return number
+
+
+def _fits(number: Column, bits: int, what: str) -> Column:
+    """``number``, or an error where it needs more bits than there are."""
+    return F.when(number < (1 << bits), number).otherwise(
+        F.raise_error(F.lit(f"an append to a topic has room for {1 << bits} {what}")).cast("bigint"))
+
+
 def append_to_topic(spark: SparkSession, messages: DataFrame, path: str, topic: str,
-                    append: int = 0, order: list[Column] | None = None, fmt: str = "parquet",
-                    **options) -> None:
+                    order: list[Column] | None = None, max_per_file: int = 0,
+                    fmt: str = "parquet", **options) -> None:
     """Publish ``(key, value)`` rows (binary or string) as messages on ``topic``.
 
     The tasks that hold the rows write them, each its own topic partition, whose
-    offsets rise. ``append`` numbers the appends to one topic: messages of a higher
-    one have higher offsets than all earlier ones. With ``order`` the messages are
-    sorted by it and lie in one topic partition, still written in parallel. Delivery
-    is at least once: a retried write may publish a batch again.
+    offsets rise. Every append takes a number of its own, whoever makes it, so its
+    offsets are above those of all earlier appends and none is used twice. With ``order``
+    the messages are sorted by it and lie in one topic partition, still written in
+    parallel. Delivery is at least once: a retried write may publish a batch again, at
+    new offsets.
+
+    A stream over the topic that reads one file at a time (``max_per_trigger=1``) gets at
+    most ``max_per_file`` messages in a micro-batch, however the topic grows (0: no limit).
     """
     if order:
-        messages = messages.repartitionByRange(*order).sortWithinPartitions(*order)
+        wide = int(spark.conf.get("spark.sql.shuffle.partitions")) > 1 << _TASK_BITS
+        messages = (messages.repartitionByRange(1 << _TASK_BITS, *order) if wide
+                    else messages.repartitionByRange(*order)).sortWithinPartitions(*order)
     msgs = messages.select(F.col("key").cast("binary").alias("key"),
                            F.col("value").cast("binary").alias("value"))
     if fmt == "kafka":
         (msgs.write.format("kafka").option("topic", topic).options(**options).save())
         return
-    row = F.monotonically_increasing_id()
-    if order:
-        partition, offset = F.lit(0), F.lit(append << _ORDERED_BITS) + row
-    else:
-        partition = F.spark_partition_id()
-        offset = F.lit(append << _ROW_BITS) + row.bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
+    # monotonically_increasing_id() numbers the rows of a task in its lowest 33 bits.
+    row = _fits(F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)), _ROW_BITS, "messages a task")
+    task = _fits(F.spark_partition_id().cast("bigint"), _TASK_BITS, "tasks") if order else F.lit(0)
+    start = _claim_append(spark, path) << (_TASK_BITS + _ROW_BITS)
+    offset = F.lit(start) + task * (1 << _ROW_BITS) + row
+    partition = F.lit(0) if order else F.spark_partition_id()
     (msgs.select(F.lit(topic).alias("topic"), partition.alias("partition"),
                  offset.cast("bigint").alias("offset"), F.current_timestamp().alias("timestamp"),
                  F.lit(0).alias("timestampType"), "key", "value")
-     .write.mode("append").parquet(path))
+     .write.mode("append").option("maxRecordsPerFile", max_per_file).parquet(path))
 
 
 def in_small_files(spark: SparkSession, topic: DataFrame, path: str, max_messages: int) -> str:

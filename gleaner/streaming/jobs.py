@@ -3,9 +3,10 @@
 Each job is a Structured Streaming query whose micro-batches are merged into
 the jobs table in ``foreachBatch``. Progress is committed in a checkpoint, so a
 restarted job resumes after its last committed batch, and a fresh checkpoint
-replays the source from its earliest message. Jobs run with the
-``availableNow`` trigger: they work off the backlog present at start, then
-stop; data arriving later waits for the next run.
+replays the source from its earliest message. By default (``run=drain``) a job
+works off the backlog present at its start, then stops; data arriving later waits for
+the next run. With a :class:`Live` as ``run``, several jobs run at once on data that
+keeps growing, until nothing new has come for a while.
 
 Every batch merge is idempotent on the table (inserts anti-join on the key,
 posting versions are ranked by their request), so a batch replayed after a
@@ -17,17 +18,21 @@ only a failure between a write and its mark repeats it.
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from gleaner.functions import records as R
 from gleaner.operators.merge import listing_candidates
 from gleaner.operators.messages import quarantine_malformed_messages
-from gleaner.operators.postings import failed_requests, normalized_updates, stored_fetch_log
+from gleaner.operators.postings import (decoded_requests, failed_requests, fetch_log, normalized_updates,
+                                        stored_fetch_log)
 from gleaner.sources import files
 from gleaner.sources.jobs_table import JobsTable
+from gleaner.sources.page_store import PageStore
 from gleaner.sources.topic import append_to_topic
 
 POSTING_REQUEST_TOPIC = "get-posting"
@@ -41,26 +46,63 @@ class RunReport:
     batch_rows: list[int] = field(default_factory=list)
 
 
-def drain(source: DataFrame, handler, checkpoint: str) -> RunReport:
-    """Work off the backlog of ``source`` batch by batch and stop.
+def _counted(handler, report: RunReport):
+    """``handler`` for foreachBatch, with its batches and rows counted.
 
     Rows are counted as each batch is handled, since a query keeps the progress of
     its latest batches only.
     """
-    report = RunReport()
-
     def handle(batch: DataFrame, batch_id: int) -> None:
         handler(batch, batch_id)
         if rows := batch.count():
             report.batches += 1
             report.rows_read += rows
             report.batch_rows.append(rows)
+    return handle
+
 
-    (source.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+def drain(source: DataFrame, handler, checkpoint: str) -> RunReport:
+    """Work off the backlog of ``source`` batch by batch and stop."""
+    report = RunReport()
+    (source.writeStream.foreachBatch(_counted(handler, report)).option("checkpointLocation", checkpoint)
      .trigger(availableNow=True).start().awaitTermination())
     return report
 
 
+class Live:
+    """Runs streaming jobs side by side until none of them has had new data for ``idle_seconds``.
+
+    Pass it as ``run`` to the jobs, which then return at once with reports that fill up while
+    their streams run, and call :meth:`wait` at the end.
+    """
+
+    def __init__(self, idle_seconds: float = 3.0):
+        self.idle_seconds = idle_seconds
+        self.queries: list[StreamingQuery] = []
+
+    def __call__(self, source: DataFrame, handler, checkpoint: str) -> RunReport:
+        report = RunReport()
+        self.queries.append(source.writeStream.foreachBatch(_counted(handler, report))
+                            .option("checkpointLocation", checkpoint).start())
+        return report
+
+    def wait(self) -> None:
+        """Return when all streams are idle and stopped; raise what ended one of them early."""
+        quiet_since = time.monotonic()
+        try:
+            while time.monotonic() - quiet_since < self.idle_seconds:
+                time.sleep(min(0.1, self.idle_seconds))
+                for query in self.queries:
+                    if error := query.exception():
+                        raise error
+                    # A stream without new data only looks for some, which holds no trigger for long.
+                    if query.status["isDataAvailable"] or "Processing" in query.status["message"]:
+                        quiet_since = time.monotonic()
+        finally:
+            for query in self.queries:
+                query.stop()
+
+
 # Ingest -------------------------------------------------------------------
 
 def _once(spark: SparkSession, marker: str | None, write) -> None:
@@ -97,11 +139,11 @@ def ingest_batch(messages: DataFrame, table: JobsTable, quarantine_path: str | N
 
 
 def ingest_stream(spark: SparkSession, messages: DataFrame, table: JobsTable, checkpoint: str,
-                  quarantine_path: str | None = None) -> RunReport:
-    """Stream listing messages into the jobs table until the backlog is drained."""
+                  quarantine_path: str | None = None, run=drain) -> RunReport:
+    """Stream listing messages into the jobs table."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         ingest_batch(batch, table, quarantine_path, _marker(checkpoint, "quarantined", batch_id))
-    return drain(messages, handle, checkpoint)
+    return run(messages, handle, checkpoint)
 
 
 # Dispatch -----------------------------------------------------------------
@@ -114,27 +156,27 @@ def pending_of(listings: DataFrame, table: JobsTable) -> DataFrame:
 
 
 def dispatch_stream(spark: SparkSession, table: JobsTable, requests_path: str, checkpoint: str,
-                    topic: str = POSTING_REQUEST_TOPIC,
-                    fmt: str = "parquet", **options) -> RunReport:
-    """Stream the table's listings and publish one posting request per pending job.
-
-    The listings dataset is append-only, so each listing is streamed exactly
-    once and a pending job is requested once, however its posting changes later.
+                    topic: str = POSTING_REQUEST_TOPIC, max_per_file: int = 0,
+                    fmt: str = "parquet", run=drain, **options) -> RunReport:
+    """Stream the table's appends of listings and publish one posting request per pending job.
+
+    Each listing belongs to one append, which is streamed once, also after the table was
+    compacted: a pending job is requested once, however its posting changes later.
+    ``max_per_file`` bounds the micro-batches of those who read the requests as a stream
+    (see :func:`append_to_topic`). The report counts appends.
     """
-    listings = spark.readStream.schema(table.listings().schema).parquet(table.listings_path)
-
     def handle(batch: DataFrame, batch_id: int) -> None:
         # A batch replayed after it was published but before it was committed
         # finds its marker and publishes nothing again.
         _once(spark, _marker(checkpoint, "published", batch_id),
-              lambda: append_to_topic(spark, pending_of(batch, table), requests_path, topic,
-                                      append=batch_id, fmt=fmt, **options))
-    return drain(listings, handle, checkpoint)
+              lambda: append_to_topic(spark, pending_of(table.appended(batch), table), requests_path, topic,
+                                      max_per_file=max_per_file, fmt=fmt, **options))
+    return run(table.appends_stream(), handle, checkpoint)
 
 
 # Enrich -------------------------------------------------------------------
 
-def enrich_batch(requests: DataFrame, table: JobsTable, posting_pages: DataFrame,
+def enrich_batch(requests: DataFrame, table: JobsTable, posting_pages: DataFrame | PageStore,
                  failures_path: str | None, marker: str | None = None,
                  run: int | None = None, log: DataFrame | None = None) -> None:
     """Store the normalized page and its hash on each requested job with a page.
@@ -144,13 +186,19 @@ def enrich_batch(requests: DataFrame, table: JobsTable, posting_pages: DataFrame
     then by its request's offset and partition, then by its page's fetch: a later run
     replaces earlier postings, and within a run the latest request of a key wins in any
     order of batches. ``run`` is the run's number; by default the batch is a run of its own.
-    ``log`` is the pages' stored fetch log; by default it is made for the batch.
+    ``log`` is the pages' stored fetch log; by default it is made for the batch. From a
+    page store, only the files that may hold a requested URL are read.
     With a ``marker``, a batch run again does not report its failures twice.
     """
     spark = requests.sparkSession
-    log = stored_fetch_log(posting_pages) if log is None else log
     requests = requests.persist()
     try:
+        wanted = decoded_requests(requests).select(F.col("key").alias("FingerPrint"), "url")
+        if isinstance(posting_pages, PageStore):
+            posting_pages = posting_pages.near(wanted)
+            log = fetch_log(posting_pages)
+        elif log is None:
+            log = stored_fetch_log(posting_pages)
         if failures_path is not None:
             _once(spark, marker, lambda: failed_requests(requests, posting_pages, log)
                   .write.mode("append").parquet(failures_path))
@@ -161,7 +209,7 @@ def enrich_batch(requests: DataFrame, table: JobsTable, posting_pages: DataFrame
             F.lit(table.next_run() if run is None else run).cast("bigint").alias("rank_run"),
             F.col("offset").alias("rank_offset"), F.col("partition").alias("rank_partition"),
             F.unix_micros("fetched_at").alias("rank_fetched_us"),
-            F.col("fetch_id").alias("rank_fetch_id")))
+            F.col("fetch_id").alias("rank_fetch_id")), wanted)
     finally:
         requests.unpersist()
 
@@ -175,16 +223,17 @@ def _run_of(spark: SparkSession, table: JobsTable, checkpoint: str) -> int:
 
 
 def enrich_stream(spark: SparkSession, requests: DataFrame, table: JobsTable,
-                  posting_pages: DataFrame, checkpoint: str,
-                  failures_path: str | None = None) -> RunReport:
-    """Stream posting requests into the table until the backlog is drained.
+                  posting_pages: DataFrame | PageStore, checkpoint: str,
+                  failures_path: str | None = None, run=drain) -> RunReport:
+    """Stream posting requests into the table.
 
-    A checkpoint is one enrichment run, however often it is resumed.
+    A checkpoint is one enrichment run, however often it is resumed. Every micro-batch looks
+    its pages up: keep them in a page store where there are many batches.
     """
-    run = _run_of(spark, table, checkpoint)
-    log = stored_fetch_log(posting_pages)
+    number = _run_of(spark, table, checkpoint)
+    log = None if isinstance(posting_pages, PageStore) else stored_fetch_log(posting_pages)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         enrich_batch(batch, table, posting_pages, failures_path,
-                     _marker(checkpoint, "failures", batch_id), run, log)
-    return drain(requests, handle, checkpoint)
+                     _marker(checkpoint, "failures", batch_id), number, log)
+    return run(requests, handle, checkpoint)

@@ -132,7 +132,7 @@ def test_topic_append_numbers_offsets(spark):
     df = spark.createDataFrame([(None, "a"), (None, "b"), ("k", "c")], "key string, value string")
     append_to_topic(spark, df, path, "t")
     first = read_topic(spark, path).agg(F.max("offset")).first()[0]
-    append_to_topic(spark, df, path, "t", append=1)
+    append_to_topic(spark, df, path, "t")
     msgs = read_topic(spark, path)
     assert msgs.count() == 6
     assert msgs.filter(F.col("offset") > first).count() == 3
@@ -155,20 +155,6 @@ def test_refuses_a_table_with_other_columns(spark):
         create_jobs_table(spark, path)
 
 
-def test_snapshot_keeps_the_table_and_one_version_per_key(spark, odd):
-    from gleaner.sources.jobs_table import snapshot
-    jobs = read_table(spark, odd, "jobs")
-    requests = read_table(spark, odd, "posting_requests")
-    pages = read_table(spark, odd, "posting_pages")
-    table = ingest.seeded_table(spark, jobs, fresh("jobs"))
-    for _ in range(2):
-        streams.enrich_batch(requests, table, pages, None)
-    copy = snapshot(table, fresh("snapshot"))
-    assert_same(table.read(), copy.read())
-    versions = copy.postings()
-    assert versions.count() == versions.select("FingerPrint").distinct().count()
-
-
 def test_stream_ingest_from_a_published_topic(spark, sf001):
     messages = read_table(spark, sf001, "listing_messages")
     work = fresh("work")
@@ -176,8 +162,7 @@ def test_stream_ingest_from_a_published_topic(spark, sf001):
     values = messages.select(F.lit(None).cast("binary").alias("key"), "value")
     # Published in three appends, so the stream sees several files.
     for part in range(3):
-        append_to_topic(spark, values.filter(F.col("offset") % 3 == part), topic, "job-listing",
-                        append=part)
+        append_to_topic(spark, values.filter(F.col("offset") % 3 == part), topic, "job-listing")
     published = read_topic(spark, topic)
     assert published.count() == messages.count()
     table = ingest.seeded_table(spark, read_table(spark, sf001, "jobs"), os.path.join(work, "jobs"))
