@@ -34,7 +34,8 @@ SYMBOL_WORDS = 4_096
 HEAD_WORDS = 100_000
 CLASSES = 256
 END = b""
-# Baum-Welch reads texts in windows of so many tokens; scoring doesn't cut texts.
+# Baum-Welch reads texts in windows of so many moves from token to token; a window starts with
+# the last token of the one before. Scoring doesn't cut texts.
 WINDOW = 256
 _CHUNK_TOKENS = 200_000
 _FLUSH_WORDS = 200_000
@@ -69,13 +70,26 @@ class Markov:
             total[order[:n]] += np.log10(scale)
         return total
 
-    def expected_counts(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """One Baum-Welch pass: rows for every symbol, for each state's moves, and for the start."""
-        _, at = steps(lengths)
+    def usual_state(self) -> np.ndarray:
+        """The chances of the states far from a text's start."""
+        state = self.start
+        for _ in range(50):
+            state = state @ self.move
+        return state / state.sum()
+
+    def expected_counts(self, symbols: np.ndarray, lengths: np.ndarray, opens: np.ndarray) -> np.ndarray:
+        """One Baum-Welch pass: rows for every symbol, for each state's moves, and for the start.
+
+        ``opens`` tells which sequences are the start of a text. The first token of the others
+        was counted at the end of the sequence before; it only leads to the next one.
+        """
+        order, at = steps(lengths)
+        opens = opens[order]
+        before = np.where(opens[:, None], self.start, self.usual_state()).astype(self.start.dtype)
         seen = self.emit[symbols]
         forward, backward = np.empty_like(seen), np.ones_like(seen)
         for t, here in enumerate(at):
-            x = seen[here] * (forward[at[t - 1][:len(here)]] @ self.move if t else self.start)
+            x = seen[here] * (forward[at[t - 1][:len(here)]] @ self.move if t else before)
             forward[here] = x / x.sum(axis=1, keepdims=True)
         moves = np.zeros_like(self.move)
         for here, after in zip(at[-2::-1], at[:0:-1]):
@@ -88,6 +102,8 @@ class Markov:
             backward[own] = x / x.sum(axis=1, keepdims=True)
         chance = forward * backward
         chance /= chance.sum(axis=1, keepdims=True)
+        if at:
+            chance[at[0][~opens]] = 0
         emitted = np.stack([np.bincount(symbols, chance[:, k], len(self.emit)) for k in range(len(self.start))], 1)
         return np.vstack([emitted, moves * self.move, chance[at[0]].sum(axis=0)]) if at else \
             np.vstack([emitted, moves, self.start * 0])
@@ -104,9 +120,10 @@ class Markov:
                       (emit / emit.sum(axis=0)).astype(np.float32))
 
 
-def _windows(found: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    lengths = [min(WINDOW, len(x) - i) for x in found for i in range(0, len(x), WINDOW)]
-    return np.concatenate(found), np.array(lengths)
+def windows(found: list[np.ndarray], size: int = WINDOW) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The symbols of all windows, their lengths, and which ones start a text."""
+    cut = [(x[i:i + size + 1], i == 0) for x in found for i in range(0, max(1, len(x) - 1), size)]
+    return np.concatenate([x for x, _ in cut]), np.array([len(x) for x, _ in cut]), np.array([x for _, x in cut])
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -157,11 +174,11 @@ class LanguageModel:
 
 
 def train_markov_model(docs: DataFrame, passes: int = 2, first_documents: int = 1_000,
-                       first_passes: int = 15, seed: int = 3) -> LanguageModel:
+                       first_passes: int = 15, seed: int = 3, first_tokens: int = 20_000) -> LanguageModel:
     """Train on all texts of ``docs``; null texts are empty.
 
     ``first_documents`` texts, chosen by a hash of their id, give the states a start on the
-    Spark driver; then ``passes`` Baum-Welch passes go over all texts.
+    Spark driver, but for those of more than ``first_tokens`` tokens; then ``passes`` Baum-Welch passes go over all texts.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -201,14 +218,15 @@ def train_markov_model(docs: DataFrame, passes: int = 2, first_documents: int =
     def encode(batches):
         for part in slices(batches):
             yield pa.RecordBatch.from_arrays(
-                [pa.array([shared.value.symbols(x).astype("<u2").tobytes() for x in as_bytes(part)], pa.binary())],
+                [pa.array([shared.value.symbols(x).astype("<u2").tobytes() for x in as_bytes(part)
+                           if len(x) <= 2 * first_tokens or len(tokens(x)) <= first_tokens], pa.binary())],
                 names=["symbols"])
 
     first = [np.frombuffer(r[0], "<u2").astype(np.int32) for r in
              texts.join(F.broadcast(chosen), "doc_id").mapInArrow(encode, "symbols binary").collect()]
     for _ in range(first_passes if first else 0):
         chain = Markov.from_counts(
-            sum(chain.expected_counts(*_windows(own)) for own in chunks(first, list(map(len, first)), _CHUNK_TOKENS)),
+            sum(chain.expected_counts(*windows(own)) for own in chunks(first, list(map(len, first)), _CHUNK_TOKENS)),
             shares)
 
     names = [f"s{k}" for k in range(STATES)]
@@ -220,7 +238,7 @@ def train_markov_model(docs: DataFrame, passes: int = 2, first_documents: int =
             for part in slices(batches):
                 found = [shared.value.symbols(x) for x in as_bytes(part)]
                 for own in chunks(found, list(map(len, found)), _CHUNK_TOKENS):
-                    sums += now.value.expected_counts(*_windows(own))
+                    sums += now.value.expected_counts(*windows(own))
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(sums), dtype=np.int32)),
                                               *(pa.array(np.ascontiguousarray(c)) for c in sums.T)],
                                              names=["row", *names])
