@@ -141,12 +141,13 @@ def fit_lines(features: np.ndarray, lengths: np.ndarray, labels: np.ndarray, rou
 
 
 def train_line_field(docs: DataFrame, labels: DataFrame, max_documents: int = 3_000,
-                     min_per_class: int = 500) -> LineField | None:
+                     min_per_class: int = 500, max_lines: int = 1_000) -> LineField | None:
     """A field from documents that ``labels`` (``doc_id``, ``quality`` 0 or 1) marks bad or good.
 
     About ``max_documents`` marked documents are read, chosen by a hash of their id, and
-    of a rarer kind ``min_per_class``, or all if there are fewer. None if either kind is
-    missing.
+    of a rarer kind ``min_per_class``, or all if there are fewer. Those of more than ``max_lines``
+    lines are left out, since the field is fitted line by line on the Spark driver. None if
+    either kind is missing.
     """
     ship_package(docs.sparkSession)
     marked = (labels.filter("quality IN (0, 1) AND doc_id IS NOT NULL")
@@ -157,10 +158,10 @@ def train_line_field(docs: DataFrame, labels: DataFrame, max_documents: int = 3_
 
     def run(batches):
         for part in slices(batches):
-            found = [describe(x)[1].astype(np.float32) for x in as_bytes(part)]
-            yield pa.RecordBatch.from_pydict({
-                "doc_id": part.column("doc_id"), "quality": part.column("quality"),
-                "features": pa.array([x.tobytes() for x in found], pa.binary())})
+            found = [b"" if x.count(b"\n") >= max_lines else describe(x)[1].astype(np.float32).tobytes()
+                     for x in as_bytes(part)]
+            yield pa.RecordBatch.from_pydict({"doc_id": part.column("doc_id"), "quality": part.column("quality"),
+                                              "features": pa.array(found, pa.binary())})
 
     rows = (id_and_text(docs).join(F.broadcast(chosen), "doc_id")
             .mapInArrow(run, "doc_id bigint, quality int, features binary").collect())
