@@ -11,6 +11,8 @@ above which it is right often enough.
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,15 +30,28 @@ DIMENSIONS = 16
 _LETTER = regex.compile(r"\p{L}")
 _PLAIN = np.arange(256, dtype=np.uint32)
 _PLAIN[[b for b in range(128) if not chr(b).isalpha()]] = 32
+PART_BYTES = 1 << 20
 
 
 def subwords(text: bytes) -> np.ndarray:
     """The bucket of every run of three and of four bytes that isn't all blank."""
-    b = _PLAIN[np.frombuffer(b" " + text + b" ", np.uint8)]
-    if len(b) < 4:
-        return np.zeros(0, np.uint32)
+    return np.concatenate([*subword_parts(text, len(text) + 2)])
+
+
+def subword_parts(text: bytes, size: int = PART_BYTES) -> Iterator[np.ndarray]:
+    """The buckets of ``subwords`` in parts, those of runs that start in the same ``size`` bytes
+    together, so that long texts take little memory."""
+    text = b" " + text + b" "
+    if len(text) < 4:
+        yield np.zeros(0, np.uint32)
+        return
+    for at in range(0, len(text) - 2, size):
+        yield _buckets(_PLAIN[np.frombuffer(text[at:at + size + 3], np.uint8)], size)
+
+
+def _buckets(b: np.ndarray, size: int) -> np.ndarray:
     three = b[:-2] << 16 | b[1:-1] << 8 | b[2:]
-    four = three[:-1] << 8 | b[3:]
+    three, four = three[:size], (three[:-1] << 8 | b[3:])[:size]
     mixed = np.concatenate([three[three != 0x202020] * np.uint32(2654435761),
                             (four[four != 0x20202020] ^ np.uint32(0x5bd1e995)) * np.uint32(2246822519)])
     return mixed >> np.uint32(32 - 15)
@@ -62,8 +77,7 @@ class LanguageModel:
         for i, text in enumerate(texts):
             lower = text.lower().encode("utf-8", "replace")
             total, n = np.zeros(len(self.languages)), 0
-            for at in range(0, len(lower), 1 << 20):  # long texts in parts, so memory stays small
-                found = subwords(lower[at:at + (1 << 20)])
+            for found in subword_parts(lower):
                 counts = np.bincount(found, minlength=BUCKETS) if len(found) > BUCKETS else None
                 total += counts @ self.logits if counts is not None else self.logits[found].sum(axis=0)
                 n += len(found)
@@ -107,15 +121,21 @@ def _calibrate(model: LanguageModel, means: np.ndarray, target: np.ndarray, prec
 
 
 def train_language_model(docs: DataFrame, max_documents: int = 4_000, epochs: int = 4, rate: float = 0.5,
-                         precision: float = 0.99, min_per_language: int = 200) -> LanguageModel | None:
+                         precision: float = 0.99, min_per_language: int = 200,
+                         max_languages: int = 200) -> LanguageModel | None:
     """A model from ``text`` and ``lang`` of documents; None if none has both.
 
     About ``max_documents`` are read, chosen by a hash of ``doc_id``, and of each rarer
-    language ``min_per_language``, or all if it has fewer; a fifth of them calibrates. ``precision`` is how often accepted predictions must be right there.
+    language ``min_per_language``, or all if it has fewer; a fifth of each language's
+    calibrates. ``precision`` is how often accepted predictions must be right there. Only the
+    ``max_languages`` languages with the most documents are learned, which bounds the sample
+    where the column holds noise.
     """
     ship_package(docs.sparkSession)
-    usable = docs.filter("lang IS NOT NULL AND text IS NOT NULL AND doc_id IS NOT NULL")
-    chosen = (sample_classes(usable.select("doc_id", "lang"), "lang", max_documents, min_per_language)
+    usable = docs.filter("lang IS NOT NULL AND text IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "lang")
+    common = usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages)
+    usable = usable.join(F.broadcast(common.select("lang")), "lang")
+    chosen = (sample_classes(usable, "lang", max_documents, min_per_language)
               .select("doc_id", "lang").orderBy("doc_id", "lang"))
     chosen = docs.sparkSession.createDataFrame(chosen.collect(), chosen.schema).dropDuplicates(["doc_id"])
 
@@ -137,7 +157,11 @@ def train_language_model(docs: DataFrame, max_documents: int = 4_000, epochs: in
         return None
     bags = [(np.frombuffer(r["buckets"], "<u2").astype(np.int64), np.frombuffer(r["shares"], "<f4")) for r in rows]
     target = np.array([languages.index(r["lang"]) for r in rows])
-    apart = np.arange(len(rows)) % 5 == 4
+    seen: Counter = Counter()
+    apart = np.zeros(len(rows), bool)
+    for i, language in enumerate(target.tolist()):  # every fifth document of each language
+        seen[language] += 1
+        apart[i] = seen[language] % 5 == 0
     model = LanguageModel(languages, _fit([b for b, x in zip(bags, apart) if not x], target[~apart],
                                           len(languages), epochs, rate))
     if apart.any():
