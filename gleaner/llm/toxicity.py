@@ -205,11 +205,13 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = 12_0
 
     counted = stored(marked.filter("NOT calibrates").mapInArrow(count, "key string, toxic bigint, clean bigint")
                      .groupBy("key").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")), "word-counts")
-    often = "key = '' OR toxic > 2"
-    counts = {r["key"]: (r["toxic"], r["clean"]) for r in counted.filter(often).toLocalIterator()}
-    toxic, clean = counts.pop("", (0, 0))
+    toxic, clean = (counted.filter("key = ''").agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("toxic", "clean")])).first()
     if not toxic or not clean:
         return None
+    # In fewer toxic documents, a word without a telling prefix costs more than it adds.
+    least = PRIOR_DOCUMENTS * toxic / (toxic + clean) * (math.exp(WORD_COST) - 1)
+    often = f"key != '' AND toxic > {min(2.0, least)}"
+    counts = {r["key"]: (r["toxic"], r["clean"]) for r in counted.filter(often).toLocalIterator()}
     # Rarer keys matter where they would else take a toxic prefix's score.
     suspect = {k for k, odds in _lexicon(counts, toxic, clean).items() if odds > WORD_COST}
 
@@ -218,7 +220,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = 12_0
             yield part.filter(pa.array([any(k[:n] in suspect for n in PREFIXES)
                                         for k in part.column("key").to_pylist()], pa.bool_()))
 
-    rarer = counted.filter(f"NOT ({often})").mapInArrow(below_suspects, counted.schema)
+    rarer = counted.filter(f"key != '' AND NOT ({often})").mapInArrow(below_suspects, counted.schema)
     counts |= {r["key"]: (r["toxic"], r["clean"]) for r in rarer.toLocalIterator()}
     model = ToxicityModel(_lexicon(counts, toxic, clean))
 
