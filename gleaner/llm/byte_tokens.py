@@ -73,11 +73,19 @@ def text_pieces(docs: DataFrame, pattern: str = SPLIT_PATTERN, chunk_chars: int
     ``docs`` has ``row`` besides ``doc_id`` and ``text``, a number for each row.
     """
     ship_package(docs.sparkSession)
-    starts = F.sequence(F.lit(0), F.greatest(F.length("text") - 1, F.lit(0)), F.lit(chunk_chars))
-    chunks = (docs.select("row", "doc_id", F.length("text").alias("chars"), "text", F.explode(starts).alias("at"))
-              .select("row", "doc_id", "chars", "at",
-                      F.substring("text", F.col("at") + 1, F.lit(chunk_chars + overlap_chars)).alias("text"))
-              .repartition("row", "at"))
+
+    def cut(batches):
+        for part in slices(batches):
+            for row, doc_id, text in zip(*(part.column(c).to_pylist() for c in ("row", "doc_id", "text"))):
+                text = text or ""
+                for at in range(0, max(1, len(text)), chunk_chars):
+                    yield pa.RecordBatch.from_pydict({
+                        "row": pa.array([row], pa.int64()), "doc_id": pa.array([doc_id], pa.int64()),
+                        "chars": pa.array([len(text)], pa.int32()), "at": pa.array([at], pa.int32()),
+                        "text": [text[at:at + chunk_chars + overlap_chars]]})
+
+    chunks = (docs.select("row", "doc_id", "text")
+              .mapInArrow(cut, "row bigint, doc_id bigint, chars int, at int, text string").repartition("row", "at"))
 
     def split(batches):
         compiled = regex.compile(pattern)
