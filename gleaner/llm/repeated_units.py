@@ -16,6 +16,9 @@ windows of ``min_words`` words are hashed as well. Their places depend on the wo
 alone: of any ``min_words + 1`` neighbouring windows, the one whose first word has
 the least checksum is taken. A repeated passage of ``2 * min_words`` words or more
 so shares at least one window with its original, wherever it stands.
+
+With ``whole_lines`` the units are lines alone, and every repeated line of at least
+``min_words`` words is cut, whatever stands around it.
 """
 
 from __future__ import annotations
@@ -29,9 +32,10 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from gleaner.llm.store import stored
-from gleaner.llm.text import as_bytes, id_and_text, record_batch, slices
+from gleaner.llm.text import as_bytes, id_and_text, quoted, record_batch, slices
 from gleaner.session import ship_package
 
 # A unit: up to and with the marks that end a sentence before white space, or the line's end.
@@ -65,6 +69,14 @@ def _spans(text: bytes) -> Iterator[tuple[int, int, list[bytes]]]:
             yield start, unit.end(), own
 
 
+def _lines(text: bytes, min_words: int) -> Iterator[tuple[int, int, list[bytes]]]:
+    """Start, stop and lowered words of each line of at least ``min_words`` words (and one)."""
+    for line in re.finditer(rb"[^\n]+", text):
+        words = line.group().lower().split()
+        if words and len(words) >= min_words:
+            yield line.start(), line.end(), words
+
+
 def _word_bounds(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Where each word of a text starts and ends."""
     raw = np.frombuffer(text, np.uint8)
@@ -97,7 +109,7 @@ def _windows(text: bytes, size: int) -> Iterator[tuple[int, list[bytes]]]:
             yield start, own
 
 
-def unit_table(docs: DataFrame, min_words: int) -> DataFrame:
+def unit_table(docs: DataFrame, min_words: int, whole_lines: bool = False) -> DataFrame:
     """``digest``, ``doc_id`` and ``place`` of each unit and window of every document with an id.
 
     ``place`` is twice the start in bytes, plus one for a window.
@@ -108,10 +120,10 @@ def unit_table(docs: DataFrame, min_words: int) -> DataFrame:
         for part in slices(batches, max_bytes=2 << 20):
             digests, ids, places = [], [], []
             for doc_id, text in zip(part.column("doc_id").to_pylist(), as_bytes(part)):
-                for start, _, words in _spans(text):
+                for start, _, words in _lines(text, min_words) if whole_lines else _spans(text):
                     digests.append(xxhash.xxh3_64_intdigest(b" ".join(words)))
                     places.append(2 * start)
-                for start, words in _windows(text, min_words):
+                for start, words in () if whole_lines else _windows(text, min_words):
                     # Seeded apart, as a window may hold the words of a whole unit at the same place.
                     digests.append(xxhash.xxh3_64_intdigest(b" ".join(words), 1))
                     places.append(2 * start + 1)
@@ -123,14 +135,14 @@ def unit_table(docs: DataFrame, min_words: int) -> DataFrame:
         run, "digest bigint, doc_id bigint, place bigint")
 
 
-def repeated_units(docs: DataFrame, min_words: int) -> DataFrame:
+def repeated_units(docs: DataFrame, min_words: int, whole_lines: bool = False) -> DataFrame:
     """``doc_id`` and ``repeats``: the places of its units and windows that repeat an earlier one.
 
     Documents without such a unit have no row. Units with the same 64-bit digest
     count as equal. The first occurrences are written out before the join, so that
     Spark can split the rows of a unit that very many documents hold.
     """
-    all_units = unit_table(docs, min_words)
+    all_units = unit_table(docs, min_words, whole_lines)
     firsts = stored(all_units.groupBy("digest")
                     .agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count(F.lit(1)).alias("times"))
                     .filter("times > 1").select("digest", "first"), "first-units")
@@ -146,8 +158,22 @@ def _unspaced_words(text: bytes) -> int:
     return sum(len(script.findall(decoded)) // n for script, n in _UNSPACED)
 
 
+def _with_spaces(text: bytes, stop: int) -> int:
+    """``stop`` moved behind the spaces that follow there."""
+    return stop + len(text) - stop - len(text[stop:].lstrip(b" "))
+
+
+def repeated_lines(text: bytes, repeats: set[int], min_words: int) -> list[dict[str, int]]:
+    """The lines that start at one of the places ``repeats``."""
+    return [{"start": start, "stop": stop, "words": len(words)} for start, stop, words in _lines(text, min_words)
+            if 2 * start in repeats]
+
+
 def passages(text: bytes, repeats: set[int], min_words: int) -> list[dict[str, int]]:
-    """Neighbouring repeated units and windows joined; those as long as ``min_words`` words."""
+    """Neighbouring repeated units and windows joined; those as long as ``min_words`` words.
+
+    A passage takes the spaces behind it along.
+    """
     starts, stops = _word_bounds(text)
     found, at = [], 0  # first word and end of each repeat
     for start, _, words in _spans(text):
@@ -161,51 +187,54 @@ def passages(text: bytes, repeats: set[int], min_words: int) -> list[dict[str, i
             runs[-1][1] = max(runs[-1][1], end)
         else:
             runs.append([first, end])
-    return [{"start": int(starts[first]), "stop": int(stops[end - 1]), "words": end - first}
+    return [{"start": int(starts[first]), "stop": _with_spaces(text, int(stops[end - 1])), "words": end - first}
             for first, end in runs
             if end - first >= min_words or _unspaced_words(text[starts[first]:stops[end - 1]]) >= min_words]
 
 
-def cut_passages(docs: DataFrame, min_words: int = 25) -> DataFrame:
+def cut_passages(docs: DataFrame, min_words: int = 25, whole_lines: bool = False) -> DataFrame:
     """``doc_id``, ``text`` without repeated passages, ``removed`` and ``removed_words``.
 
-    ``removed`` keeps each cut passage's byte offsets in the original UTF-8 text. Of
+    ``removed`` keeps each cut passage's byte offsets in the original UTF-8 text, which is the
+    remaining text with the bytes between these offsets put back. Of
     equal passages the one with the smallest (``doc_id``, offset) stays. A null text
     stays null; a text of repeats alone becomes empty. Rows without an id are
     returned unchanged and never count as originals; rows that repeat an id and a
     text are treated alike. Other columns are ignored.
     """
-    return _cut(id_and_text(docs), min_words).drop("rest")
+    return _cut(id_and_text(docs), min_words, whole_lines).drop("rest")
 
 
-def without_repeated_passages(docs: DataFrame, min_words: int = 25) -> DataFrame:
+def without_repeated_passages(docs: DataFrame, min_words: int = 25, whole_lines: bool = False) -> DataFrame:
     """The documents, with all their columns, whose texts have lost their repeated passages."""
     rest = [c for c in docs.columns if c not in ("doc_id", "text")]
-    whole = docs.select("doc_id", "text", F.struct(*rest).alias("rest")) if rest else docs
-    cut = _cut(whole, min_words)
-    return cut.select(*[F.col(f"rest.`{c}`") if c in rest else F.col(c) for c in docs.columns])
+    whole = docs.select("doc_id", "text", F.struct(*map(quoted, rest)).alias("rest")) if rest else docs
+    cut = _cut(whole, min_words, whole_lines)
+    return cut.select(*[F.col("rest").getField(c).alias(c) if c in rest else F.col(c) for c in docs.columns])
 
 
-def _cut(docs: DataFrame, min_words: int) -> DataFrame:
+def _cut(docs: DataFrame, min_words: int, whole_lines: bool) -> DataFrame:
     """``docs`` (``doc_id``, ``text``, maybe ``rest``) after the cut, with what was removed."""
     ship_package(docs.sparkSession)
     if "rest" not in docs.columns:
         docs = docs.withColumn("rest", F.lit(None).cast("int"))
     spans = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32()), ("words", pa.int32())]))
 
+    find = repeated_lines if whole_lines else passages
+
     def cut(batches):
         for part in slices(batches):
             texts, removed = part.column("text").cast(pa.binary()).to_pylist(), []
             for i, repeats in enumerate(part.column("repeats").to_pylist()):
-                gone = passages(texts[i], set(repeats), min_words) if repeats and texts[i] else []
+                gone = find(texts[i], set(repeats), min_words) if repeats and texts[i] else []
                 for x in reversed(gone):
-                    texts[i] = texts[i][:x["start"]] + texts[i][x["stop"]:].lstrip(b" ")
+                    texts[i] = texts[i][:x["start"]] + texts[i][x["stop"]:]
                 removed.append(gone)
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), pa.array(texts, pa.binary()).cast(pa.string()), pa.array(removed, spans),
                  pa.array([sum(x["words"] for x in y) for y in removed], pa.int64()), part.column("rest")],
                 names=["doc_id", "text", "removed", "removed_words", "rest"])
 
-    kind = docs.schema["rest"].dataType.simpleString()
-    return docs.join(repeated_units(docs, min_words), "doc_id", "left").mapInArrow(
-        cut, f"doc_id bigint, text string, removed {_SPANS}, removed_words bigint, rest {kind}")
+    plain = docs.sparkSession.createDataFrame([], f"doc_id bigint, text string, removed {_SPANS}, removed_words bigint")
+    schema = StructType([*plain.schema, StructField("rest", docs.schema["rest"].dataType)])
+    return docs.join(repeated_units(docs, min_words, whole_lines), "doc_id", "left").mapInArrow(cut, schema)
