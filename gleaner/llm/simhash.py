@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from gleaner.llm.components import components
 from gleaner.llm.store import stored
-from gleaner.llm.text import as_bytes, id_and_text, record_batch, slices
+from gleaner.llm.text import as_bytes, id_and_text, quoted, record_batch, slices
 from gleaner.session import ship_package
 
 HASH_SEED = 42
@@ -143,4 +143,4 @@ def without_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: i
     """
     gone = (near_duplicate_groups(docs, shingle_words, max_bits)
             .filter("doc_id > component_id").select("doc_id").distinct())
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(gone, "doc_id", "left_anti").select(*map(quoted, docs.columns))

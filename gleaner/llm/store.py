@@ -6,12 +6,16 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gleaner.sources import files
 from gleaner.sources.workspace import checkpoint_root
 
 
 def new_folder(spark: SparkSession, name: str) -> str:
-    """The path of a folder that doesn't exist yet, under the session's checkpoint folder."""
-    return f"{checkpoint_root(spark).rstrip('/')}/llm/{name}-{uuid.uuid4().hex[:12]}"
+    """The path of a folder that doesn't exist yet, under the session's checkpoint folder.
+
+    It names its file system, so that code without Spark finds the same place on every machine.
+    """
+    return files.qualified(spark, f"{checkpoint_root(spark).rstrip('/')}/llm/{name}-{uuid.uuid4().hex[:12]}")
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:

@@ -32,6 +32,11 @@ def id_and_text(docs: DataFrame) -> DataFrame:
                        F.col("text").cast("string").alias("text"))
 
 
+def quoted(name: str) -> Column:
+    """The column of exactly this name, whatever characters it holds."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def fold(doc_id: Column, folds: int) -> Column:
     """The fold of a document: crc32 of its id as text, modulo ``folds`` (a null id: fold 0)."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds, F.lit(0))
@@ -84,4 +89,6 @@ def keep_rows(docs: DataFrame, keep) -> DataFrame:
         for part in slices(batches):
             yield part.filter(pa.array(np.asarray(keep(as_bytes(part)), bool)))
 
-    return docs.mapInArrow(run, docs.schema)
+    # Spark can't hand columns with dots in their names to Python.
+    plain = docs.toDF(*[c if c == "text" else f"c{i}" for i, c in enumerate(docs.columns)])
+    return plain.mapInArrow(run, plain.schema).toDF(*docs.columns)
