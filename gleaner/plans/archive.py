@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleaner.functions import records as R
-from gleaner.operators import cards, crawl, live_crawl, trace
+from gleaner.operators import cards, crawl, live_crawl, market, trace
 from gleaner.sources.listing_files import (exported_pages, note_exported_pages, scan_listing_files,
                                            write_listing_files)
 from gleaner.sources.tables import read_table
@@ -98,6 +98,21 @@ def trace_listings(spark: SparkSession, data_dir: str) -> DataFrame:
         "search_pages", "listing_messages", "jobs", "posting_requests", "posting_pages")])
 
 
+def pay_by_title_word(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What listings pay by the words in their titles."""
+    return market.pay_by_title_word(_pages(spark, data_dir))
+
+
+def listing_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long the listings of each search stay on display."""
+    return market.listing_lifetimes(_pages(spark, data_dir))
+
+
+def job_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One entry per actual job, with description, pay and time on display."""
+    return market.job_catalogue(*[read_table(spark, data_dir, x) for x in ("jobs", "search_pages", "posting_pages")])
+
+
 def export_listing_files(spark: SparkSession, search_pages: DataFrame,
                          folder: str) -> DataFrame:
     """Write the kept pages' listing files into ``folder`` and return the written lines.
