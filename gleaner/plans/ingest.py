@@ -16,7 +16,7 @@ from gleaner.plans.archive import export_listing_files, publish_listing_files_fr
 from gleaner.sources.jobs_table import JobsTable
 from gleaner.sources.page_store import PageStore
 from gleaner.sources.tables import read_table, table_path
-from gleaner.sources.topic import append_to_topic, in_small_files, read_topic, read_topic_stream
+from gleaner.sources.topic import append_to_topic, read_topic, read_topic_stream
 from gleaner.sources.workspace import run_folder
 from gleaner.streaming import jobs as streams
 
@@ -138,14 +138,13 @@ def enrich_postings_stream(spark: SparkSession, data_dir: str,
                            max_requests: int = MAX_REQUESTS) -> DataFrame:
     """Stream posting requests, store each requested job's normalized page, return the table.
 
-    A micro-batch reads at most ``max_requests`` requests.
+    At most ``max_requests`` requests are taken up at a time.
     """
     work = run_folder(spark, "enrich_postings_stream")
     table = seeded_table(spark, read_table(spark, data_dir, "jobs"), os.path.join(work, "jobs"))
-    source = read_topic_stream(spark, in_small_files(
-        spark, read_table(spark, data_dir, "posting_requests"), os.path.join(work, "requests"),
-        max_requests), max_per_trigger=1)
+    source = read_topic_stream(spark, table_path(data_dir, "posting_requests"))
     pages = PageStore.create(os.path.join(work, "pages"), read_table(spark, data_dir, "posting_pages"))
     streams.enrich_stream(spark, source, table, pages,
-                          os.path.join(work, "checkpoint"), os.path.join(work, "failed_fetches"))
+                          os.path.join(work, "checkpoint"), os.path.join(work, "failed_fetches"),
+                          max_requests=max_requests)
     return table.read()

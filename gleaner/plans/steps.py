@@ -101,7 +101,7 @@ def normalize_html(spark: SparkSession, data_dir: str) -> DataFrame:
     return ok.select("fetch_id", postings.normalize_html(F.col("html")).alias("Posting"))
 
 
-def _stream_into(spark: SparkSession, source: DataFrame, name: str) -> DataFrame:
+def _stream_into(spark: SparkSession, source: DataFrame, name: str, most: int | None = None) -> DataFrame:
     """Drain a stream into a new Parquet folder and read back what it delivered."""
     work = run_folder(spark, name)
     out = os.path.join(work, "rows")
@@ -109,7 +109,7 @@ def _stream_into(spark: SparkSession, source: DataFrame, name: str) -> DataFrame
     def append(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("append").parquet(out)
 
-    drain(source, append, os.path.join(work, "checkpoint"))
+    drain(source, append, os.path.join(work, "checkpoint"), most)
     if not files.exists(spark, out):
         return spark.createDataFrame([], source.schema)
     return spark.read.schema(source.schema).parquet(out)
@@ -122,16 +122,12 @@ def read_topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_topic_throttled(spark: SparkSession, data_dir: str, max_messages: int = 10_000) -> DataFrame:
-    """The request topic read as a stream of at most ``max_messages`` per micro-batch."""
-    folder = topics.in_small_files(spark, read_table(spark, data_dir, "posting_requests"),
-                                   os.path.join(run_folder(spark, "throttled_topic"), "topic"), max_messages)
-    source = topics.read_topic_stream(spark, folder, max_per_trigger=1)
-    return _stream_into(spark, source, "read_topic_throttled")
+    """The request topic read as a stream, at most ``max_messages`` at a time."""
+    return _stream_into(spark, _topic_source(spark, data_dir, "posting_requests"), "read_topic_throttled", max_messages)
 
 
-def _topic_source(spark: SparkSession, data_dir: str, name: str,
-                             max_per_trigger: int | None = None) -> DataFrame:
-    return topics.read_topic_stream(spark, table_path(data_dir, name), max_per_trigger)
+def _topic_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return topics.read_topic_stream(spark, table_path(data_dir, name))
 
 
 def read_table_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,7 +79,7 @@ def _fits(number: Column, bits: int, what: str) -> Column:
 
 
 def append_to_topic(spark: SparkSession, messages: DataFrame, path: str, topic: str,
-                    order: list[Column] | None = None, max_per_file: int = 0,
+                    order: list[Column] | None = None,
                     fmt: str = "parquet", **options) -> None:
     """Publish ``(key, value)`` rows (binary or string) as messages on ``topic``.
 
@@ -89,9 +89,6 @@ def append_to_topic(spark: SparkSession, messages: DataFrame, path: str, topic:
     the messages are sorted by it and lie in one topic partition, still written in
     parallel. Delivery is at least once: a retried write may publish a batch again, at
     new offsets.
-
-    A stream over the topic that reads one file at a time (``max_per_trigger=1``) gets at
-    most ``max_per_file`` messages in a micro-batch, however the topic grows (0: no limit).
     """
     if order:
         wide = int(spark.conf.get("spark.sql.shuffle.partitions")) > 1 << _TASK_BITS
@@ -111,15 +108,4 @@ def append_to_topic(spark: SparkSession, messages: DataFrame, path: str, topic:
     (msgs.select(F.lit(topic).alias("topic"), partition.alias("partition"),
                  offset.cast("bigint").alias("offset"), F.current_timestamp().alias("timestamp"),
                  F.lit(0).alias("timestampType"), "key", "value")
-     .write.mode("append").option("maxRecordsPerFile", max_per_file).parquet(path))
-
-
-def in_small_files(spark: SparkSession, topic: DataFrame, path: str, max_messages: int) -> str:
-    """Write a topic's messages to a new folder in offset order, ``max_messages`` a file at most.
-
-    A file is the least that a stream over a folder can read at once, so this bounds its
-    micro-batches: read the folder with ``max_per_trigger=1``.
-    """
-    (topic.select(*MESSAGE_COLUMNS).repartitionByRange("offset").sortWithinPartitions("offset")
-     .write.option("maxRecordsPerFile", max_messages).parquet(path))
-    return path
+     .write.mode("append").parquet(path))

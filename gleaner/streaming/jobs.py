@@ -19,6 +19,7 @@ only a failure between a write and its mark repeats it.
 from __future__ import annotations
 
 import time
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,10 +62,58 @@ def _counted(handler, report: RunReport):
     return handle
 
 
-def drain(source: DataFrame, handler, checkpoint: str) -> RunReport:
-    """Work off the backlog of ``source`` batch by batch and stop."""
+def offset_ranges(messages: DataFrame, most: int, buckets: int = 1_000) -> Iterator[tuple[int, int]]:
+    """Ranges of offsets, ascending, with at most ``most`` messages each.
+
+    Offsets are counted in buckets, and buckets that hold too many are counted more finely, so
+    that few numbers reach the Spark driver however many messages there are. Messages with one
+    offset (of several topic partitions) stay together. The ranges depend on the messages alone.
+    """
+    ends = messages.agg(F.min("offset"), F.max("offset")).first()
+    todo = [] if ends[0] is None else [(ends[0], ends[1] + 1)]
+    start, held = None, 0  # the range that still grows
+    while todo:
+        low, high = todo.pop()
+        width = max(1, -(-(high - low) // buckets))
+        counts = dict(messages.filter((F.col("offset") >= low) & (F.col("offset") < high))
+                      .groupBy(F.expr(f"(offset - {low}L) div {width}L")).count().collect())
+        own = [(low + i * width, min(high, low + (i + 1) * width), counts[i]) for i in sorted(counts)]
+        for at, (first, end, n) in enumerate(own):
+            if held and held + n > most:
+                yield start, first
+                start, held = None, 0
+            if n > most and end - first > 1:
+                todo += [(x[0], x[1]) for x in [(first, end), (end, high)][::-1] if x[0] < x[1]]
+                break
+            start, held = first if start is None else start, held + n
+    if held:
+        yield start, ends[1] + 1
+
+
+def _handled(handler, report: RunReport, most: int | None):
+    """``handler`` for foreachBatch, called for parts of at most ``most`` messages."""
+    handle = _counted(handler, report)
+    if most is None:
+        return handle
+
+    def in_parts(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            for low, high in offset_ranges(batch, most):
+                handle(batch.filter((F.col("offset") >= low) & (F.col("offset") < high)), f"{batch_id}-{low}")
+        finally:
+            batch.unpersist()
+    return in_parts
+
+
+def drain(source: DataFrame, handler, checkpoint: str, most: int | None = None) -> RunReport:
+    """Work off the backlog of ``source`` batch by batch and stop.
+
+    With ``most``, the handler gets at most so many messages at a time, also where a file of the
+    topic, which is the least that Spark takes up in a micro-batch, holds more.
+    """
     report = RunReport()
-    (source.writeStream.foreachBatch(_counted(handler, report)).option("checkpointLocation", checkpoint)
+    (source.writeStream.foreachBatch(_handled(handler, report, most)).option("checkpointLocation", checkpoint)
      .trigger(availableNow=True).start().awaitTermination())
     return report
 
@@ -80,9 +129,9 @@ class Live:
         self.idle_seconds = idle_seconds
         self.queries: list[StreamingQuery] = []
 
-    def __call__(self, source: DataFrame, handler, checkpoint: str) -> RunReport:
+    def __call__(self, source: DataFrame, handler, checkpoint: str, most: int | None = None) -> RunReport:
         report = RunReport()
-        self.queries.append(source.writeStream.foreachBatch(_counted(handler, report))
+        self.queries.append(source.writeStream.foreachBatch(_handled(handler, report, most))
                             .option("checkpointLocation", checkpoint).start())
         return report
 
@@ -114,7 +163,7 @@ def _once(spark: SparkSession, marker: str | None, write) -> None:
         files.touch(spark, marker)
 
 
-def _marker(checkpoint: str, output: str, batch_id: int) -> str:
+def _marker(checkpoint: str, output: str, batch_id: int | str) -> str:
     return f"{checkpoint.rstrip('/')}/{output}/{batch_id}"
 
 
@@ -156,21 +205,20 @@ def pending_of(listings: DataFrame, table: JobsTable) -> DataFrame:
 
 
 def dispatch_stream(spark: SparkSession, table: JobsTable, requests_path: str, checkpoint: str,
-                    topic: str = POSTING_REQUEST_TOPIC, max_per_file: int = 0,
+                    topic: str = POSTING_REQUEST_TOPIC,
                     fmt: str = "parquet", run=drain, **options) -> RunReport:
     """Stream the table's appends of listings and publish one posting request per pending job.
 
     Each listing belongs to one append, which is streamed once, also after the table was
     compacted: a pending job is requested once, however its posting changes later.
-    ``max_per_file`` bounds the micro-batches of those who read the requests as a stream
-    (see :func:`append_to_topic`). The report counts appends.
+    The report counts appends.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         # A batch replayed after it was published but before it was committed
         # finds its marker and publishes nothing again.
         _once(spark, _marker(checkpoint, "published", batch_id),
               lambda: append_to_topic(spark, pending_of(table.appended(batch), table), requests_path, topic,
-                                      max_per_file=max_per_file, fmt=fmt, **options))
+                                      fmt=fmt, **options))
     return run(table.appends_stream(), handle, checkpoint)
 
 
@@ -224,8 +272,9 @@ def _run_of(spark: SparkSession, table: JobsTable, checkpoint: str) -> int:
 
 def enrich_stream(spark: SparkSession, requests: DataFrame, table: JobsTable,
                   posting_pages: DataFrame | PageStore, checkpoint: str,
-                  failures_path: str | None = None, run=drain) -> RunReport:
-    """Stream posting requests into the table.
+                  failures_path: str | None = None, run=drain,
+                  max_requests: int | None = None) -> RunReport:
+    """Stream posting requests into the table, at most ``max_requests`` at a time.
 
     A checkpoint is one enrichment run, however often it is resumed. Every micro-batch looks
     its pages up: keep them in a page store where there are many batches.
@@ -236,4 +285,4 @@ def enrich_stream(spark: SparkSession, requests: DataFrame, table: JobsTable,
     def handle(batch: DataFrame, batch_id: int) -> None:
         enrich_batch(batch, table, posting_pages, failures_path,
                      _marker(checkpoint, "failures", batch_id), number, log)
-    return run(requests, handle, checkpoint)
+    return run(requests, handle, checkpoint, max_requests)

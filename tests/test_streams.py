@@ -15,7 +15,7 @@ from gleaner.schemas import JOBS_COLUMNS
 from gleaner.sources.jobs_table import JobsTable, NotAJobsTable, create_jobs_table
 from gleaner.sources.tables import read_table, table_path
 from gleaner.schemas import JOBS_SCHEMA, MESSAGE_SCHEMA
-from gleaner.sources.topic import append_to_topic, in_small_files, read_topic, read_topic_stream
+from gleaner.sources.topic import append_to_topic, read_topic, read_topic_stream
 from gleaner.streaming import jobs as streams
 
 
@@ -211,14 +211,26 @@ def test_ordered_publishing_is_parallel_and_in_order(spark):
     assert found == list(range(999, -1, -1))
 
 
-def test_small_files_cap_the_messages_of_a_batch(spark, odd):
+def test_batches_are_capped_also_for_messages_that_arrive_later(spark, odd):
     requests = read_table(spark, odd, "posting_requests")
-    work = fresh("work")
-    source = in_small_files(spark, requests, os.path.join(work, "requests"), 50)
-    report = streams.drain(read_topic_stream(spark, source, max_per_trigger=1), lambda batch, number: None,
-                           os.path.join(work, "ck"))
-    assert report.rows_read == requests.count()
-    assert max(report.batch_rows) <= 50
+    source, checkpoint = os.path.join(work := fresh("work"), "requests"), os.path.join(work, "ck")
+    for part in (requests.filter("offset % 2 = 0"), requests.filter("offset % 2 = 1")):
+        part.write.mode("append").parquet(source)
+        report = streams.drain(read_topic_stream(spark, source), lambda batch, number: None, checkpoint, most=50)
+        assert report.rows_read == part.count()
+        assert max(report.batch_rows) <= 50 < 4 * min(report.batch_rows[:-1])
+
+
+def test_offset_ranges_hold_each_message_once(spark):
+    # Made-up offsets: dense, far apart, and one offset in many topic partitions.
+    offsets = [*range(40), *range(1 << 41, (1 << 41) + 35), *[7 << 50] * 25, (7 << 50) + 1]
+    messages = spark.createDataFrame([(x,) for x in offsets], "offset bigint").persist()
+    for buckets in (40, 1_000):
+        ranges = list(streams.offset_ranges(messages, 10, buckets))
+        held = [[x for x in offsets if low <= x < high] for low, high in ranges]
+        assert sorted(sum(held, [])) == offsets and ranges == sorted(ranges)
+        assert all(len(x) <= 10 or len(set(x)) == 1 for x in held)
+    assert list(streams.offset_ranges(messages.filter("false"), 10)) == []
 
 
 def test_a_later_run_replaces_postings_of_higher_offsets(spark):
