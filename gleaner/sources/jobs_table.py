@@ -105,6 +105,8 @@ class JobsTable:
         if not is_jobs_table(self.spark, self.path):
             raise NotAJobsTable(f"{self.path} holds no jobs table")
         for dataset in self._datasets():
+            if dataset.is_empty():
+                continue
             try:
                 found = self.spark.read.parquet(dataset.path).drop("shelf").schema
             except Exception as exc:

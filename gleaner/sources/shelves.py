@@ -57,6 +57,10 @@ class Shelves:
         wanted = [row[0] for row in keys.select(_shelf(F.col(self.key), int(*counts))).distinct().collect()]
         return self._stored().filter(F.col(SHELF).isin(NEW, *wanted)).drop(SHELF)
 
+    def is_empty(self) -> bool:
+        """Whether nothing was ever written; files without rows count as written."""
+        return not any(name.startswith(SHELF) for name in files.child_names(self.spark, self.path))
+
     def appended_files(self) -> list[str]:
         """The names of the files appended since the dataset was laid out."""
         folder = os.path.join(self.path, f"{SHELF}={NEW}")

@@ -77,13 +77,13 @@ def offset_ranges(messages: DataFrame, most: int, buckets: int = 1_000) -> Itera
         width = max(1, -(-(high - low) // buckets))
         counts = dict(messages.filter((F.col("offset") >= low) & (F.col("offset") < high))
                       .groupBy(F.expr(f"(offset - {low}L) div {width}L")).count().collect())
-        own = [(low + i * width, min(high, low + (i + 1) * width), counts[i]) for i in sorted(counts)]
-        for at, (first, end, n) in enumerate(own):
+        for i in sorted(counts):
+            first, end, n = low + i * width, min(high, low + (i + 1) * width), counts[i]
             if held and held + n > most:
                 yield start, first
                 start, held = None, 0
-            if n > most and end - first > 1:
-                todo += [(x[0], x[1]) for x in [(first, end), (end, high)][::-1] if x[0] < x[1]]
+            if n > most and end - first > 1:  # count this bucket more finely, then go on behind it
+                todo += [(end, high), (first, end)] if end < high else [(first, end)]
                 break
             start, held = first if start is None else start, held + n
     if held:
@@ -145,7 +145,8 @@ class Live:
                     if error := query.exception():
                         raise error
                     # A stream without new data only looks for some, which holds no trigger for long.
-                    if query.status["isDataAvailable"] or "Processing" in query.status["message"]:
+                    status = query.status
+                    if status["isDataAvailable"] or status["message"].startswith(("Processing", "Initializing")):
                         quiet_since = time.monotonic()
         finally:
             for query in self.queries:

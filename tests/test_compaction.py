@@ -109,6 +109,15 @@ def test_a_write_during_a_compaction_is_not_lost(spark, fragmented, odd, monkeyp
     assert table.read().filter("FingerPrint = 'made-up key'").count() == 1
 
 
+def test_an_empty_table_can_be_compacted_and_opened(spark, tmp_path):
+    path = str(tmp_path / "jobs")
+    JobsTable.open_or_create(spark, path).compact()
+    table = JobsTable.open_or_create(spark, path)
+    assert table.read().count() == 0
+    table.insert_new(spark.createDataFrame([("t", "c", "l", "u", "made-up key")], jobs_table.LISTING_COLUMNS))
+    assert table.read().count() == 1
+
+
 def test_runs_go_on_after_a_compaction(spark, odd, tmp_path):
     jobs, messages = (read_table(spark, odd, x) for x in ("jobs", "listing_messages"))
     requests, pages = (read_table(spark, odd, x) for x in ("posting_requests", "posting_pages"))
