@@ -139,10 +139,11 @@ def repeated_units(docs: DataFrame, min_words: int, whole_lines: bool = False) -
     """``doc_id`` and ``repeats``: the places of its units and windows that repeat an earlier one.
 
     Documents without such a unit have no row. Units with the same 64-bit digest
-    count as equal. The first occurrences are written out before the join, so that
-    Spark can split the rows of a unit that very many documents hold.
+    count as equal. The units are written out, so texts are hashed only once; so are the
+    first occurrences before the join, so that Spark can split the rows of a unit that very
+    many documents hold.
     """
-    all_units = unit_table(docs, min_words, whole_lines)
+    all_units = stored(unit_table(docs, min_words, whole_lines), "units")
     firsts = stored(all_units.groupBy("digest")
                     .agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count(F.lit(1)).alias("times"))
                     .filter("times > 1").select("digest", "first"), "first-units")
