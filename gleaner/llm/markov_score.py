@@ -37,7 +37,7 @@ END = b""
 # Baum-Welch reads texts in windows of so many moves from token to token; a window starts with
 # the last token of the one before. Scoring doesn't cut texts.
 WINDOW = 256
-_CHUNK_TOKENS = 200_000
+_CHUNK_TOKENS = 400_000
 _FLUSH_WORDS = 200_000
 
 
