@@ -1,21 +1,20 @@
 """Job-card extraction from archived search-result pages.
 
-Parsing HTML is the one step of the crawl that needs Python: it runs in ``mapInPandas``
-over Arrow batches of pages, in the tasks that read them. A page that was fetched again
+Parsing HTML is the one step of the crawl that needs Python: it runs page by page, in the
+tasks that read them (see :func:`gleaner.session.page_function`). A page that was fetched again
 is parsed again, and the fetch that counts is chosen among the parsed cards, which are
 far smaller: html is shuffled only for pages with different contents at one time.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (BooleanType, IntegerType, LongType, StringType, StructField,
+from pyspark.sql.types import (ArrayType, BooleanType, IntegerType, LongType, StringType, StructField,
                                StructType, TimestampType)
 
 from gleaner.functions import html as H
-from gleaner.session import ship_package
+from gleaner.session import page_function
 from gleaner.sources.workspace import checkpoint_frame
 
 CARD_SCHEMA = StructType([
@@ -63,13 +62,15 @@ def parse_chosen(search_pages: DataFrame, parse, schema: StructType) -> DataFram
     """What ``parse`` makes of one fetch per ``(crawl_id, page_start)``, checkpointed.
 
     The fetch with html and the latest ``fetched_at`` counts; of several at that time, the one
-    with the smallest html. ``parse`` takes batches of ``FETCH_COLUMNS`` and ``html``, and gives
-    rows of ``schema``, which starts with ``FETCH_COLUMNS``; no two rows of a fetch may be equal.
+    with the smallest html. ``parse`` takes a page's html and gives rows of ``schema`` without
+    ``FETCH_COLUMNS``, with which it starts; no two rows of a fetch may be equal.
     """
     spark = search_pages.sparkSession
-    ship_package(spark)
+    found = page_function(parse, ArrayType(StructType(schema.fields[len(FETCH_COLUMNS):])))
     fetches = search_pages.filter(F.col("html").isNotNull()).withColumn("html_id", F.xxhash64("html"))
-    parsed = checkpoint_frame(spark, spread(fetches.select(*FETCH_COLUMNS, "html")).mapInPandas(parse, schema))
+    parsed = checkpoint_frame(spark, spread(fetches.select(*FETCH_COLUMNS, "html"))
+                              .select(*FETCH_COLUMNS, found("html").alias("_found"))
+                              .select(*FETCH_COLUMNS, F.inline("_found")))
     latest = F.max("fetched_at").alias("fetched_at")
     last = parsed.join(parsed.groupBy(*PAGE_KEY).agg(latest), [*PAGE_KEY, "fetched_at"], "left_semi")
     ids = last.groupBy(*PAGE_KEY).agg(F.min("html_id").alias("html_id"), F.max("html_id").alias("_other"))
@@ -84,26 +85,18 @@ def parse_chosen(search_pages: DataFrame, parse, schema: StructType) -> DataFram
     return last.join(ids, [*PAGE_KEY, "html_id"], "left_semi").select(*schema.names).distinct()
 
 
-def _cards_of_batches(batches):
-    columns = [f.name for f in PAGE_CARD_SCHEMA.fields]
-    for pdf in batches:
-        rows = []
-        for *page, html in zip(*(pdf[c] for c in (*FETCH_COLUMNS, "html"))):
-            error, cards = H.extract_cards(html)
-            rows.append((*page, None, None, None, None, None, None, True))
-            if error is not None:
-                rows.append((*page, None, None, None, None, None, error, False))
-            for card in cards:
-                rows.append((*page, *card, False))
-        out = pd.DataFrame(rows, columns=columns)
-        out["card_pos"] = out["card_pos"].astype("Int32")
-        yield out
+def _card_rows(html: str) -> list[tuple]:
+    error, cards = H.extract_cards(html)
+    rows = [(None,) * 6 + (True,)]
+    if error is not None:
+        rows.append((None,) * 5 + (error, False))
+    return rows + [(*card, False) for card in cards]
 
 
 def page_cards(search_pages: DataFrame) -> DataFrame:
     """Cards of each page's chosen fetch, with the page's crawl, search and fetch time, and
     one row with ``is_page`` set for each page."""
-    return parse_chosen(search_pages, _cards_of_batches, PAGE_CARD_SCHEMA)
+    return parse_chosen(search_pages, _card_rows, PAGE_CARD_SCHEMA)
 
 
 def extract_job_cards(search_pages: DataFrame) -> DataFrame:
@@ -119,31 +112,20 @@ def extract_job_cards(search_pages: DataFrame) -> DataFrame:
 SALARY_SCHEMA = StructType(FETCH_FIELDS + CARD_SCHEMA.fields[2:-1] + [StructField("salary_text", StringType())])
 
 
-def _salaries_of_batches(batches):
-    for pdf in batches:
-        rows = [(*page, *card) for *page, html in zip(*(pdf[c] for c in (*FETCH_COLUMNS, "html")))
-                for card in H.extract_salaries(html) or [(None,) * 6]]
-        out = pd.DataFrame(rows, columns=SALARY_SCHEMA.names)
-        out["card_pos"] = out["card_pos"].astype("Int32")
-        yield out
+def _salary_rows(html: str) -> list[tuple]:
+    # A page without such cards has a row of nulls, so that an older fetch doesn't count instead.
+    return H.extract_salaries(html) or [(None,) * 6]
 
 
 def salary_cards(search_pages: DataFrame) -> DataFrame:
     """The complete cards of each page's chosen fetch that state a salary, with its text."""
-    # A page without such cards has a row of nulls, so that an older fetch doesn't count instead.
-    return parse_chosen(search_pages, _salaries_of_batches, SALARY_SCHEMA).filter("card_pos IS NOT NULL")
+    return parse_chosen(search_pages, _salary_rows, SALARY_SCHEMA).filter("card_pos IS NOT NULL")
 
 
-def _has_container(html: pd.Series) -> pd.Series:
-    return html.map(lambda h: None if h is None else H.find_results_list(H.parse(h)) is not None)
+def _has_container(html: str | None) -> bool | None:
+    return None if html is None else H.find_results_list(H.parse(html)) is not None
 
 
 def has_cards_container(html: Column) -> Column:
-    """Whether a page holds the card list (null for a null page).
-
-    Parsing is costly, so the function is marked non-deterministic: that keeps
-    the optimizer from copying a filter on it below a shuffle, which would parse
-    every page twice and the first time before the work is spread out.
-    """
-    ship_package()
-    return F.pandas_udf(_has_container, "boolean").asNondeterministic()(html)
+    """Whether a page holds the card list (null for a null page)."""
+    return page_function(_has_container, "boolean")(html)

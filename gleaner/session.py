@@ -6,8 +6,10 @@ import os
 import tempfile
 import threading
 import zipfile
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 # Adaptive execution re-plans joins and shuffle partitions from runtime sizes and
 # splits skewed join partitions; UTC keeps timestamps readable as stored. Arrow
@@ -61,6 +63,20 @@ def ship_package(spark: SparkSession | None = None) -> None:
             _SHIPPED.add(app)
 
 
+def page_function(function: Callable, returns) -> Callable:
+    """``function`` of a page's html as a function of a column, of type ``returns``.
+
+    Pages go to Python a hundred at a time, whatever the session's settings for Arrow are: an
+    Arrow batch holds 10,000 rows, which are hundreds of megabytes of html, and several times
+    that as Python's objects. Parsing takes far longer than handing a page over.
+
+    The function is marked non-deterministic, which keeps the optimizer from copying it into
+    filters: these would parse every page twice.
+    """
+    ship_package()
+    return F.udf(function, returns, useArrow=False).asNondeterministic()
+
+
 def _ship(sc) -> None:
     package_dir = os.path.dirname(os.path.abspath(__file__))
     archive = os.path.join(tempfile.mkdtemp(prefix="gleaner-py-"), "gleaner.zip")
