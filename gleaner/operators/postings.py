@@ -7,7 +7,6 @@ page HTML is normalized once per chosen page, not once per request.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,21 +14,20 @@ from gleaner.functions import html as H
 from gleaner.functions import records as R
 from gleaner.operators.merge import merge_update_postings
 from gleaner.operators.ordered import with_next_match, with_previous
-from gleaner.session import ship_package
+from gleaner.session import page_function
 from gleaner.sources.workspace import checkpoint_frame
 
 OK_STATUS = 200
 GONE_STATUS = 410
 
 
-def _normalize(html: pd.Series) -> pd.Series:
-    return html.map(lambda h: None if h is None else H.normalize_html(h))
+def _normalize(html: str | None) -> str | None:
+    return None if html is None else H.normalize_html(html)
 
 
 def normalize_html(html: Column) -> Column:
     """A page rewritten one node per line, indented by depth; a function of the html alone."""
-    ship_package()
-    return F.pandas_udf(_normalize, "string")(html)
+    return page_function(_normalize, "string")(html)
 
 
 def decoded_requests(requests: DataFrame) -> DataFrame:
@@ -127,6 +125,16 @@ def request_pages(requests: DataFrame, posting_pages: DataFrame, with_html: bool
         "key", "url", "partition", "offset", "fetch_id", "html", _error_of_request())
 
 
+def resolved_requests(requests: DataFrame, posting_pages: DataFrame,
+                      log: DataFrame | None = None) -> DataFrame:
+    """Every request message with the chosen fetch of its URL, without the page, or an error:
+    ``key, url, partition, offset, fetch_id, fetched_at, error``."""
+    reqs = decoded_requests(requests)
+    resolved = resolve_urls(reqs.select("url").distinct(), posting_pages, False, log)
+    return reqs.join(resolved, "url", "left").select(
+        "key", "url", "partition", "offset", "fetch_id", "fetched_at", _error_of_request())
+
+
 def winning_fetches(requests: DataFrame, posting_pages: DataFrame,
                     log: DataFrame | None = None) -> DataFrame:
     """Per requested key with a usable page: the fetch of its winning request, the one
@@ -188,15 +196,13 @@ def normalize_posting_pages(posting_pages: DataFrame) -> DataFrame:
     return normalized.withColumn("PostingFingerPrint", R.posting_fingerprint(F.col("Posting")))
 
 
-def _details(html: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame([(None,) * 3 if h is None else H.posting_details(h) for h in html],
-                        columns=["heading", "description", "posted"], dtype=object)
+def _details(html: str | None) -> tuple:
+    return (None,) * 3 if html is None else H.posting_details(html)
 
 
 def posting_details(posting: Column) -> Column:
     """``heading``, ``description`` and ``posted`` of a posting as plain text, in a struct."""
-    ship_package()
-    return F.pandas_udf(_details, "heading string, description string, posted string")(posting)
+    return page_function(_details, "heading string, description string, posted string")(posting)
 
 
 def extract_posting_details(jobs: DataFrame) -> DataFrame:

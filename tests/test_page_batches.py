@@ -3,7 +3,8 @@
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from gleaner.operators.cards import FETCH_FIELDS, parse_chosen
+from gleaner.operators.cards import FETCH_FIELDS, has_cards_container, parse_chosen
+from gleaner.operators.postings import normalize_html
 
 
 def _memory(html):
@@ -11,6 +12,10 @@ def _memory(html):
         return [(int(stat.read().split()[1]) * 4096,)]
 
 
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def test_parsing_holds_few_pages_in_memory(spark):
     tasks = spark.sparkContext.defaultParallelism
     # 100 MB of made-up pages a task.
@@ -22,3 +27,13 @@ def test_parsing_holds_few_pages_in_memory(spark):
     count, least, most = parsed.agg(F.count("*"), F.min("memory"), F.max("memory")).first()
     assert count == 1000 * tasks
     assert most < 200 << 20, (least >> 20, most >> 20)
+
+
+def test_normalizing_takes_few_pages_at_a_time(spark):
+    pages = spark.createDataFrame([("<p>",)], "html string").select(normalize_html(F.col("html")))
+    assert "BatchEvalPython" in plan_of(pages) and "Arrow" not in plan_of(pages)
+
+
+def test_looking_for_the_card_list_takes_few_pages_at_a_time(spark):
+    pages = spark.createDataFrame([("<p>",)], "html string").select(has_cards_container(F.col("html")))
+    assert "BatchEvalPython" in plan_of(pages) and "Arrow" not in plan_of(pages)
