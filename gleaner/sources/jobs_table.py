@@ -201,10 +201,13 @@ class JobsTable:
         ``keys`` holds their keys, if they are at hand without making the postings; only the
         files that may hold one of them are then read.
         """
-        listings, postings = self._datasets()
+        listings = self._datasets()[0]
         known = listings.read() if keys is None else listings.near(keys)
-        postings.append(updates.join(known.select("FingerPrint"), "FingerPrint", "left_semi")
-                        .withColumn("has_posting", F.col("Posting").isNotNull()))
+        self.append_known_postings(updates.join(known.select("FingerPrint"), "FingerPrint", "left_semi"))
+
+    def append_known_postings(self, updates: DataFrame) -> None:
+        """Append posting versions whose keys were all found in the table already."""
+        self._datasets()[1].append(updates.withColumn("has_posting", F.col("Posting").isNotNull()))
 
     def import_rows(self, jobs: DataFrame) -> None:
         """Load the rows of an existing jobs table (7 columns) into this table as they are."""

@@ -19,7 +19,9 @@ only a failure between a write and its mark repeats it.
 from __future__ import annotations
 
 import time
+import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,8 +31,8 @@ from pyspark.sql.streaming import StreamingQuery
 from gleaner.functions import records as R
 from gleaner.operators.merge import listing_candidates
 from gleaner.operators.messages import quarantine_malformed_messages
-from gleaner.operators.postings import (decoded_requests, failed_requests, fetch_log, normalized_updates,
-                                        stored_fetch_log)
+from gleaner.operators.postings import (decoded_requests, failed_requests, fetch_log, normalize_html,
+                                        normalized_updates, resolved_requests, stored_fetch_log)
 from gleaner.sources import files
 from gleaner.sources.jobs_table import JobsTable
 from gleaner.sources.page_store import PageStore
@@ -91,16 +93,22 @@ def offset_ranges(messages: DataFrame, most: int, buckets: int = 1_000) -> Itera
 
 
 def _handled(handler, report: RunReport, most: int | None):
-    """``handler`` for foreachBatch, called for parts of at most ``most`` messages."""
-    handle = _counted(handler, report)
+    """``handler`` for foreachBatch, called for parts of at most ``most`` messages.
+
+    A handler with a method ``parts`` prepares all parts of a micro-batch together: it is a context
+    that gives the handler of the parts.
+    """
     if most is None:
-        return handle
+        return _counted(handler, report)
 
     def in_parts(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            for low, high in offset_ranges(batch, most):
-                handle(batch.filter((F.col("offset") >= low) & (F.col("offset") < high)), f"{batch_id}-{low}")
+            ranges = list(offset_ranges(batch, most))
+            with handler.parts(batch, ranges) if hasattr(handler, "parts") else nullcontext(handler) as handle_part:
+                handle = _counted(handle_part, report)
+                for low, high in ranges:
+                    handle(batch.filter((F.col("offset") >= low) & (F.col("offset") < high)), f"{batch_id}-{low}")
         finally:
             batch.unpersist()
     return in_parts
@@ -252,17 +260,101 @@ def enrich_batch(requests: DataFrame, table: JobsTable, posting_pages: DataFrame
             _once(spark, marker, lambda: failed_requests(requests, posting_pages, log)
                   .write.mode("append").parquet(failures_path))
         updates = normalized_updates(requests, posting_pages, log)
-        table.append_postings(updates.select(
-            F.col("key").alias("FingerPrint"), "Posting",
-            R.posting_fingerprint(F.col("Posting")).alias("PostingFingerPrint"),
-            F.lit(table.next_run() if run is None else run).cast("bigint").alias("rank_run"),
-            F.col("offset").alias("rank_offset"), F.col("partition").alias("rank_partition"),
-            F.unix_micros("fetched_at").alias("rank_fetched_us"),
-            F.col("fetch_id").alias("rank_fetch_id")), wanted)
+        table.append_postings(_versions(updates, table.next_run() if run is None else run), wanted)
     finally:
         requests.unpersist()
 
 
+def _versions(updates: DataFrame, run: int) -> DataFrame:
+    """Normalized postings as ranked versions for the jobs table."""
+    return updates.select(
+        F.col("key").alias("FingerPrint"), "Posting",
+        R.posting_fingerprint(F.col("Posting")).alias("PostingFingerPrint"),
+        F.lit(run).cast("bigint").alias("rank_run"),
+        F.col("offset").alias("rank_offset"), F.col("partition").alias("rank_partition"),
+        F.unix_micros("fetched_at").alias("rank_fetched_us"),
+        F.col("fetch_id").alias("rank_fetch_id"))
+
+
+@dataclass
+class Enrichment:
+    """The handler of an enrichment stream: :func:`enrich_batch`, or the same work in parts.
+
+    A micro-batch may hold many parts, each with requests for pages from all over the page store.
+    So the pages are looked up for all of them together, in joins that read the store and the
+    table's keys once, and laid out part by part. Each part then reads its own pages only,
+    normalizes them and stores them; no part costs more because there are many.
+    """
+    table: JobsTable
+    posting_pages: DataFrame | PageStore
+    checkpoint: str
+    failures_path: str | None
+    run: int
+    log: DataFrame | None
+
+    def __call__(self, requests: DataFrame, batch_id: int | str) -> None:
+        enrich_batch(requests, self.table, self.posting_pages, self.failures_path,
+                     _marker(self.checkpoint, "failures", batch_id), self.run, self.log)
+
+    @contextmanager
+    def parts(self, requests: DataFrame, ranges: list[tuple[int, int]]):
+        """Handle the requests of each range of offsets, in this order, by calling what this gives."""
+        spark = self.table.spark
+        work = f"{self.checkpoint.rstrip('/')}/parts/{uuid.uuid4().hex}"
+        if ranges:
+            self._lay_out(requests, [low for low, _ in ranges], work)
+        numbers = iter(range(1, len(ranges) + 1))
+
+        def handle(part: DataFrame, batch_id: str) -> None:
+            number = next(numbers)
+            failed, found = (_stored_part(spark, f"{work}/{name}", number, schema)
+                             for name, schema in (("failed", _FAILED), ("found", _FOUND)))
+            if failed is not None and self.failures_path is not None:
+                _once(spark, _marker(self.checkpoint, "failures", batch_id),
+                      lambda: failed.write.mode("append").parquet(self.failures_path))
+            if found is not None:
+                # A part's pages lie in few files; all cores share the work on them.
+                pages = found.repartition(spark.sparkContext.defaultParallelism, "key")
+                updates = pages.withColumn("Posting", normalize_html(F.col("html")))
+                self.table.append_known_postings(_versions(updates, self.run))
+        try:
+            yield handle
+        finally:
+            files.remove_folder(spark, work)
+
+    def _lay_out(self, requests: DataFrame, starts: list[int], work: str) -> None:
+        """Store the failed requests, and the winning request of each key with its page, by part."""
+        pages = self.posting_pages.read() if isinstance(self.posting_pages, PageStore) else self.posting_pages
+        log = fetch_log(pages) if self.log is None else self.log
+        part = F.size(F.filter(F.lit(starts), lambda start: start <= F.col("offset"))).alias("part")
+        resolved_requests(requests, pages, log).select("*", part).write.parquet(f"{work}/resolved")
+        resolved = self.table.spark.read.parquet(f"{work}/resolved")
+        if self.failures_path is not None:
+            (resolved.filter(F.col("error").isNotNull()).select("part", *_names(_FAILED)).hint("rebalance", "part")
+             .write.partitionBy("part").parquet(f"{work}/failed"))
+        won = (resolved.filter(F.col("error").isNull()).groupBy("part", "key")
+               .agg(F.max(F.struct("offset", "partition", "fetched_at", "fetch_id")).alias("_best"))
+               .select("part", "key", "_best.*"))
+        known = self.table.listings().select(F.col("FingerPrint").alias("key"))
+        (won.join(known, "key", "left_semi").join(pages.select("fetch_id", "html"), "fetch_id")
+         .select("part", *_names(_FOUND)).hint("rebalance", "part")
+         .write.partitionBy("part").parquet(f"{work}/found"))
+
+
+_FAILED = "key string, url string, partition int, offset bigint, error string"
+_FOUND = "key string, html string, offset bigint, partition int, fetched_at timestamp, fetch_id bigint"
+
+
+def _names(schema: str) -> list[str]:
+    return [field.split()[0] for field in schema.split(", ")]
+
+
+def _stored_part(spark: SparkSession, path: str, number: int, schema: str) -> DataFrame | None:
+    """The rows of one part, or None where it has none."""
+    folder = f"{path}/part={number}"
+    return spark.read.schema(schema).parquet(folder) if files.exists(spark, folder) else None
+
+
 def _run_of(spark: SparkSession, table: JobsTable, checkpoint: str) -> int:
     """The number of the enrichment run that a checkpoint belongs to, noted beside it."""
     folder = f"{checkpoint.rstrip('/')}/enrichment-run"
@@ -278,12 +370,9 @@ def enrich_stream(spark: SparkSession, requests: DataFrame, table: JobsTable,
     """Stream posting requests into the table, at most ``max_requests`` at a time.
 
     A checkpoint is one enrichment run, however often it is resumed. Every micro-batch looks
-    its pages up: keep them in a page store where there are many batches.
+    its pages up, for all its parts at once: keep them in a page store where there are many batches.
     """
     number = _run_of(spark, table, checkpoint)
     log = None if isinstance(posting_pages, PageStore) else stored_fetch_log(posting_pages)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        enrich_batch(batch, table, posting_pages, failures_path,
-                     _marker(checkpoint, "failures", batch_id), number, log)
-    return run(requests, handle, checkpoint, max_requests)
+    handler = Enrichment(table, posting_pages, checkpoint, failures_path, number, log)
+    return run(requests, handler, checkpoint, max_requests)

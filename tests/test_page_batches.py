@@ -7,23 +7,22 @@ from gleaner.operators.cards import FETCH_FIELDS, has_cards_container, parse_cho
 from gleaner.operators.postings import normalize_html
 
 
-def _memory(html):
-    with open("/proc/self/statm") as stat:
-        return [(int(stat.read().split()[1]) * 4096,)]
-
-
 def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
 def test_parsing_holds_few_pages_in_memory(spark):
+    def memory(html):
+        with open("/proc/self/statm") as stat:
+            return [(int(stat.read().split()[1]) * 4096,)]
+
     tasks = spark.sparkContext.defaultParallelism
     # 100 MB of made-up pages a task.
     pages = spark.range(0, 1000 * tasks, 1, tasks).select(
         F.col("id").alias("crawl_id"), F.lit(0).alias("page_start"), F.lit(1).cast("bigint").alias("search_id"),
         F.timestamp_seconds("id").alias("fetched_at"),
         F.concat(F.col("id").cast("string"), F.repeat(F.lit("x"), 100_000)).alias("html"))
-    parsed = parse_chosen(pages, _memory, StructType([*FETCH_FIELDS, StructField("memory", LongType())]))
+    parsed = parse_chosen(pages, memory, StructType([*FETCH_FIELDS, StructField("memory", LongType())]))
     count, least, most = parsed.agg(F.count("*"), F.min("memory"), F.max("memory")).first()
     assert count == 1000 * tasks
     assert most < 200 << 20, (least >> 20, most >> 20)

@@ -1,7 +1,7 @@
 """The jobs table store and the streaming jobs that write it."""
 
 import os
-from datetime import datetime
+from datetime import datetime, timedelta
 import tempfile
 
 import pytest
@@ -268,3 +268,33 @@ def test_a_newer_fetch_wins_when_one_request_is_read_again_in_a_run(spark):
     for n in (2, 3, 1):
         streams.enrich_batch(requests, table, page(n), None, run=0)
     assert "3" in table.read().first().Posting
+
+
+def test_parts_of_a_batch_look_their_pages_up_together(spark, tmp_path):
+    jobs = spark.createDataFrame([("t", "c", "l", f"u{i}", f"k{i}", None, None) for i in range(40)], JOBS_SCHEMA)
+    table = JobsTable.create_from(spark, str(tmp_path / "jobs"), jobs)
+    at = datetime(2026, 1, 5)
+    # Pages made up for the test; u0 has a later one, and every fifth URL has none.
+    pages = [(i, f"u{i}", at, 200, f"<p>{i}</p>") for i in range(40) if i % 5 or not i]
+    pages = spark.createDataFrame(pages + [(99, "u0", at + timedelta(1), 200, "<p>late</p>")],
+                                  "fetch_id bigint, url string, fetched_at timestamp, http_status int, html string")
+    # k1 is requested twice, last with another URL; "x" is no job.
+    asked = [(f"k{i}", f"u{i}") for i in range(40)] + [("k1", "u2"), ("x", "u3")]
+    messages = [("t", 0, i, at, 0, key.encode(), url.encode()) for i, (key, url) in enumerate(asked)]
+    topic = str(tmp_path / "requests")
+    spark.createDataFrame(messages, MESSAGE_SCHEMA).coalesce(1).write.parquet(topic)
+    tracker = []
+    plain = streams.enrich_batch
+    streams.enrich_batch = lambda *a, **k: tracker.append(1) or plain(*a, **k)
+    try:
+        report = streams.enrich_stream(spark, read_topic_stream(spark, topic), table, pages, str(tmp_path / "checkpoint"),
+                                       str(tmp_path / "failed"), max_requests=10)
+    finally:
+        streams.enrich_batch = plain
+    assert not tracker and report.rows_read == 42 and max(report.batch_rows) <= 10
+    stored = {row["FingerPrint"]: row["Posting"] for row in table.read().collect()}
+    text = lambda i: f"<p>\n {i}\n</p>"
+    assert stored == {f"k{i}": text(i) if i % 5 else None for i in range(40)} | {"k0": text("late"), "k1": text(2)}
+    failed = spark.read.parquet(str(tmp_path / "failed")).collect()
+    assert sorted(row["url"] for row in failed) == sorted(f"u{i}" for i in range(5, 40, 5))
+    assert not list((tmp_path / "checkpoint" / "parts").iterdir())
