@@ -2,6 +2,8 @@
 
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
 from gleaner.operators import cards, crawl
 from gleaner.sources.tables import read_table
 
@@ -56,3 +58,16 @@ def test_pages_are_parsed_where_they_are_read(spark, sf0001, tmp_path):
             spark.read.parquet(str(tmp_path / "pages"))).count()
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", small)
+
+
+def test_pages_of_one_row_group_are_dealt_out(spark, sf0001, tmp_path):
+    read_table(spark, sf0001, "search_pages").coalesce(1).write.parquet(str(tmp_path / "pages"))
+    small = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        stored = spark.read.parquet(str(tmp_path / "pages"))
+        assert stored.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+        tasks = cards.spread(stored).select(F.spark_partition_id()).distinct().count()
+        assert tasks > 1
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", small)

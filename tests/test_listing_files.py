@@ -104,3 +104,13 @@ def test_scan_reads_only_listing_files_of_the_folder(spark, tmp_path):
     assert [r.value for r in scan_listing_files(spark, str(tmp_path)).collect()] == ["a", "b"]
     (tmp_path / "none").mkdir()
     assert scan_listing_files(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_a_scan_lists_the_folder_once(spark, tmp_path):
+    (tmp_path / "week=1").mkdir()
+    (tmp_path / "week=1" / "0.csv").write_text("nested\n")
+    for i in range(40):
+        (tmp_path / f"{i}.csv").write_text(f"{i}\n")
+    lines = scan_listing_files(spark, str(tmp_path))
+    assert sorted(int(r.value) for r in lines.collect()) == list(range(40))
+    assert "InMemoryFileIndex(1 paths)" in lines._jdf.queryExecution().toString()
