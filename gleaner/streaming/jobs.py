@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gleaner.functions import records as R
+from gleaner.operators.cards import spread
 from gleaner.operators.merge import listing_candidates
 from gleaner.operators.messages import quarantine_malformed_messages
 from gleaner.operators.postings import (decoded_requests, failed_requests, fetch_log, normalize_html,
@@ -184,9 +185,12 @@ def ingest_batch(messages: DataFrame, table: JobsTable, quarantine_path: str | N
     ones, the lowest-offset message per fingerprint is inserted as pending when
     the table lacks its key. The stated fingerprint is trusted. With a
     ``marker``, a batch run again does not quarantine its messages twice.
+
+    Matching the messages is the costly part. A range of offsets lies in few files of its topic,
+    so its messages are dealt out first.
     """
     spark = messages.sparkSession
-    messages = messages.persist()
+    messages = spread(messages).persist()
     try:
         if quarantine_path is not None:
             _once(spark, marker, lambda: quarantine_malformed_messages(messages)

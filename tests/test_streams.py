@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from compare import diff
 from gleaner.functions import records as R
 from gleaner.operators import merge, postings
+from gleaner.operators.merge import listing_candidates
 from gleaner.plans import ingest
 from gleaner.schemas import JOBS_COLUMNS
 from gleaner.sources.jobs_table import JobsTable, NotAJobsTable, create_jobs_table
@@ -298,3 +299,16 @@ def test_parts_of_a_batch_look_their_pages_up_together(spark, tmp_path):
     failed = spark.read.parquet(str(tmp_path / "failed")).collect()
     assert sorted(row["url"] for row in failed) == sorted(f"u{i}" for i in range(5, 40, 5))
     assert not list((tmp_path / "checkpoint" / "parts").iterdir())
+
+
+def test_messages_that_lie_in_one_file_are_dealt_out(spark, sf0001, tmp_path, monkeypatch):
+    tasks = []
+
+    def candidates(messages):
+        tasks.append(messages.select(F.spark_partition_id()).distinct().count())
+        return listing_candidates(messages)
+
+    monkeypatch.setattr(streams, "listing_candidates", candidates)
+    table = JobsTable.create_from(spark, str(tmp_path / "jobs"), read_table(spark, sf0001, "jobs"))
+    streams.ingest_batch(read_table(spark, sf0001, "listing_messages").coalesce(1), table, None)
+    assert tasks[0] > 1
