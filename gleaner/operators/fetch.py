@@ -105,7 +105,9 @@ def fetch_pages(requests: DataFrame, make_fetcher: Callable[[], Fetcher], folder
     todo = (requests.select("url").distinct()
             .join(stored, F.col("url").eqNullSafe(F.col("stored")), "left_anti")
             .select("url", host_of(F.col("url")).alias("host"), lane.alias("lane")))
-    todo = todo.repartition(max(tasks_per_host, spark.sparkContext.defaultParallelism), "host", "lane")
+    # The lanes of a host go to a task each; dealt by their hash, several would meet in one.
+    tasks = max(tasks_per_host, spark.sparkContext.defaultParallelism)
+    todo = todo.repartitionById(tasks, (F.pmod(F.xxhash64("host"), F.lit(tasks)) + F.col("lane")).cast("int"))
     todo.mapInPandas(_fetch_into(folder, make_fetcher, pause), "fetches bigint").agg(F.sum("fetches")).collect()
     fetched = fetched_pages(spark, folder)
     return (requests.select("key", "url").alias("r")

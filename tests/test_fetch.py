@@ -1,6 +1,9 @@
 """Fetching with a caller's fetch function: each distinct URL once, failures reported."""
 
 import time
+from collections import Counter
+
+from pyspark import TaskContext
 
 from gleaner.operators.fetch import fetch_pages, fetched_pages
 
@@ -66,3 +69,11 @@ def test_pause_between_fetches_from_one_host(spark, tmp_path):
     start = time.monotonic()
     fetch_pages(requests, fetcher_counting(calls), str(tmp_path / "pages"), pause=0.5, tasks_per_host=1)
     assert time.monotonic() - start > 1.5 and calls.value == 8
+
+
+def test_a_host_is_shared_evenly_by_its_tasks(spark, tmp_path):
+    requests = spark.range(1600).selectExpr("id AS key", "concat('https://one.test/', id) AS url")
+    fetched = fetch_pages(requests, lambda: lambda url: (200, str(TaskContext.get().partitionId())), str(tmp_path / "pages"),
+                          tasks_per_host=16)
+    pages = Counter(r["html"] for r in fetched.collect())
+    assert len(pages) == 16 and max(pages.values()) < 200
